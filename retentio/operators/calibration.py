@@ -75,6 +75,25 @@ def sigmoid_calibration(scores: DataFrame, keys=("model", "trial", "fold"), max_
                                  out_schema)
 
 
+def platt_fit(margins: DataFrame) -> tuple[float, float]:
+    """(a, b) of the Platt fit for one group of (margin, churn) rows.
+
+    The smoothed-target cross-entropy equals a weighted logistic regression in
+    which each row appears with label 1 (weight t) and label 0 (weight 1 - t);
+    MLlib's distributed solver finds the same unique optimum.
+    """
+    from pyspark.ml.classification import LogisticRegression
+
+    rows, _ = _with_targets(margins.withColumn("__g", F.lit(1)), ["__g"])
+    soft = rows.select(F.col("m"), F.explode(F.array(
+        F.struct(F.lit(1.0).alias("label"), F.col("t").alias("w")),
+        F.struct(F.lit(0.0).alias("label"), (F.lit(1.0) - F.col("t")).alias("w")))).alias("s"))
+    data = VectorAssembler(inputCols=["m"], outputCol="x").transform(soft.select("m", "s.label", "s.w"))
+    lr = LogisticRegression(featuresCol="x", labelCol="label", weightCol="w", regParam=0.0,
+                            standardization=False, maxIter=200, tol=1e-12).fit(data)
+    return -float(lr.coefficients[0]), -float(lr.intercept)
+
+
 def isotonic_calibration(scores: DataFrame, keys=("model", "trial", "fold")) -> DataFrame:
     """Per row with a margin: its isotonic (non-decreasing in margin) least-squares fit of churn."""
     keys = list(keys)

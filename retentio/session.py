@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,7 @@ def build_session(master: str = "local[*]", app: str = "retentio", shuffle_parti
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     for key, value in (extra or {}).items():
@@ -35,6 +38,9 @@ def checkpoint_location(spark: SparkSession) -> str | None:
         return sc_dir
     conf_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None)
+    if not conf_dir and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared folder: its own scratch folder is shared by all its tasks.
+        conf_dir = tempfile.mkdtemp(prefix="retentio-checkpoints-")
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
         return spark.sparkContext.getCheckpointDir()
