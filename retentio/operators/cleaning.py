@@ -90,14 +90,18 @@ def cancellation_times(log: DataFrame, null_ts_as_zero: bool = False) -> DataFra
             .groupBy("userId").agg(F.max("__ts").alias("cancel_ts")))
 
 
-def row_outcomes(log: DataFrame) -> DataFrame:
+def row_outcomes(log: DataFrame, cancellations: DataFrame | None = None) -> DataFrame:
     """Every log row with its columns plus `outcome` and `resolved_userId`.
 
     One output row per input row. The identified rows never move: only the
     blank-user rows and the segment starts are shuffled by session.
+    `cancellations` (userId, cancel_ts) defaults to the log's own, with a null
+    ts counted as 0; an incremental job passes the table kept over all input.
     """
     p = _prepared(log)
-    cancel = cancellation_times(log, null_ts_as_zero=True).withColumnRenamed("userId", "__u")
+    if cancellations is None:
+        cancellations = cancellation_times(log, null_ts_as_zero=True)
+    cancel = cancellations.withColumnRenamed("userId", "__u")
 
     guests = p.filter(F.col("__guest")).withColumn("outcome", F.lit("guest")) \
         .withColumn("resolved_userId", F.lit(None).cast("string"))

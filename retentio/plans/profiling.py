@@ -131,3 +131,10 @@ def daily_event_summary(spark, data_dir):
 def daily_cancel_summary(spark, data_dir):
     """Summary of daily cancellations."""
     return timeline.daily_cancel_summary(timeline.daily_activity(cleaning.clean_log(_log(spark, data_dir))))
+
+
+STREAM_DAILY_ACTIVITY_SQL = """
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day, count(DISTINCT seq) AS events,
+       count(DISTINCT seq) FILTER (WHERE auth = 'Cancelled') AS cancellations
+FROM listen_log WHERE ts IS NOT NULL AND ts <> 0 GROUP BY ALL
+"""
