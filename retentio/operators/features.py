@@ -21,6 +21,7 @@ feature group needs are built.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from retentio.config import (DAY_MS, HOUR_MS, PAGE_ADVERT, PAGE_CANCEL_CONFIRM,
 from retentio.functions.columns import day_number, div0, floor_div, location_code, utc_hour
 from retentio.functions.ordered import with_previous
 from retentio.operators.windows import observation_window
+from retentio.session import materialize
 
 KEYS = ("cutoff", "userId")
 
@@ -74,11 +76,11 @@ EXTENDED_FEATURES = tuple(c for g in EXTENDED_GROUPS for c in GROUPS[g])
 
 # Rollups each group reads besides the user rollup.
 _NEEDS = {
-    "feat_songs": (), "feat_devices": (), "feat_http": (), "feat_actions": (), "feat_profile": (),
-    "feat_navigation": (),
+    "feat_songs": (), "feat_devices": (), "feat_http": (), "feat_actions": (), "feat_navigation": (),
+    "feat_profile": ("edges", "levels"),
     "feat_sessions": ("session",), "feat_engagement": ("session",),
     "feat_diversity": ("artist", "song"),
-    "feat_recency": ("day", "gaps", "registration"),
+    "feat_recency": ("day", "gaps", "registration", "edges"),
     "feat_trends": ("halves", "session_halves", "day_halves"),
     "feat_time_patterns": ("hour", "day"),
 }
@@ -113,11 +115,11 @@ def _any_word(text: Column, words) -> Column:
 
 
 def _user_rollup(w: DataFrame) -> DataFrame:
+    """Counts and time bounds per pair; fixed-width buffers only, so it stays a hash aggregate."""
     page = F.col("page")
     agent = F.lower(F.col("userAgent"))
     mobile = _any_word(agent, _MOBILE_WORDS)
     desktop = ~mobile & _any_word(agent, _DESKTOP_WORDS)
-    order = F.struct("ts", "seq")
     weekday = F.pmod(day_number(F.col("ts")) + F.lit(3), F.lit(7))
     aggs = [F.count("*").alias("n_rows")]
     aggs += [F.count_if(page == F.lit(name)).alias(f"n_{key}") for key, name in _PAGE_COUNTS]
@@ -129,16 +131,35 @@ def _user_rollup(w: DataFrame) -> DataFrame:
         F.max(F.coalesce(mobile, F.lit(False))).alias("any_mobile"),
         F.max(F.coalesce(desktop, F.lit(False))).alias("any_desktop"),
         F.min("ts").alias("t0"), F.max("ts").alias("t1"),
-        F.min_by(F.struct("gender", "location"), order).alias("first_row"),
-        F.max_by(F.struct("level"), order).alias("last_row"),
-        F.min("level").alias("level_min"), F.max("level").alias("level_max"),
-        F.min(F.when(F.col("registration").isNotNull(), F.struct("ts", "seq", "registration"))).alias(
-            "first_registration"),
+        F.min(F.when(F.col("registration").isNotNull(), F.col("ts"))).alias("t_reg"),
         F.count_if(weekday >= 5).alias("n_weekend"),
     ]
     return w.groupBy(*KEYS).agg(*aggs)
 
 
+def _edge_values(w: DataFrame, user: DataFrame) -> DataFrame:
+    """Values of the first row, the last row and the first row with a registration, by (ts, seq).
+
+    Only rows at those instants are aggregated, so the string-valued
+    aggregates run over a handful of rows per pair, not the window.
+    """
+    bounds = user.select(*KEYS, "t0", "t1", "t_reg")
+    ts = F.col("ts")
+    at = (w.select(*KEYS, "ts", "seq", "gender", "location", "level", "registration")
+          .join(bounds, list(KEYS))
+          .filter((ts == F.col("t0")) | (ts == F.col("t1")) | (ts == F.col("t_reg"))))
+    return at.groupBy(*KEYS).agg(
+        F.min(F.when(ts == F.col("t0"), F.struct("seq", "gender", "location"))).alias("first_row"),
+        F.max(F.when(ts == F.col("t1"), F.struct("seq", "level"))).alias("last_row"),
+        F.min(F.when((ts == F.col("t_reg")) & F.col("registration").isNotNull(),
+                     F.struct("seq", "registration"))).alias("first_registration"))
+
+
+def _level_features(w: DataFrame) -> DataFrame:
+    levels = w.filter(F.col("level").isNotNull()).select(*KEYS, "level").distinct()
+    return levels.groupBy(*KEYS).agg(F.count("*").alias("n_levels"))
+
+
 def _midpoints(user: DataFrame) -> DataFrame:
     return user.select(*KEYS, (F.col("t0") + F.col("t1")).alias("mid2"))
 
@@ -334,7 +355,7 @@ def _feature_expressions() -> dict[str, Column]:
         "events_trend_ratio": _ratio_plus_one(_z("events_recent"), _z("events_early")),
         "thumbs_up_trend_ratio": _ratio_plus_one(_z("thumbs_recent"), _z("thumbs_early")),
         "is_paid_user": _flag(F.coalesce(c("last_row.level") == F.lit("paid"), F.lit(False))),
-        "level_changed": _flag(F.coalesce(c("level_min") != c("level_max"), F.lit(False))),
+        "level_changed": _flag(F.coalesce(c("n_levels"), F.lit(0)) > 1),
         "is_male": _flag(F.coalesce(first_gender == F.lit("M"), F.lit(False))),
         "is_female": _flag(F.coalesce(first_gender == F.lit("F"), F.lit(False))),
         "location_hash": location_code(c("first_row.location")),
@@ -365,9 +386,21 @@ FEATURE_EXPRESSIONS = _feature_expressions
 
 
 def build_features(clean: DataFrame, schedule, groups=EXTENDED_GROUPS,
-                   window_rows: DataFrame | None = None) -> DataFrame:
-    """Wide table: cutoff, userId, then the columns of `groups` in order, one row per active pair."""
+                   window_rows: DataFrame | None = None, materialized: bool = True) -> DataFrame:
+    """Wide table: cutoff, userId, then the columns of `groups` in order, one row per active pair.
+
+    The window rows feed every rollup, so they are persisted while the
+    snapshot is computed; the snapshot (one row per pair, far smaller than the
+    log) is then materialized and the window rows released. With
+    `materialized=False` the lazy plan is returned instead.
+    """
     w = window_rows if window_rows is not None else feature_window_rows(clean, schedule)
+    if materialized:
+        w = w.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return materialize(build_features(clean, schedule, groups, w, materialized=False))
+        finally:
+            w.unpersist()
     needs = {r for g in groups for r in _NEEDS[g]}
     user = _user_rollup(w)
     active = user.filter(F.col(f"n_cancel_confirm") == 0)
@@ -393,6 +426,10 @@ def build_features(clean: DataFrame, schedule, groups=EXTENDED_GROUPS,
         parts.append(_song_features(w).withColumnRenamed("n_songs", "n_songs_distinct"))
     if "halves" in needs:
         parts.append(_halves(w, mids))
+    if "edges" in needs:
+        parts.append(_edge_values(w, active))
+    if "levels" in needs:
+        parts.append(_level_features(w))
     table = active
     for part in parts:
         table = table.join(part, list(KEYS), "left")

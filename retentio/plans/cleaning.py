@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from retentio.functions.columns import utc_date
 from retentio.operators import cleaning
+from retentio.session import materialize
 from retentio.sources.tables import read_log
 
 # --- Reference SQL ------------------------------------------------------------------------------
@@ -120,6 +121,11 @@ SELECT DISTINCT ON (seq) * FROM listen_log
 # --- Queries ------------------------------------------------------------------------------------
 
 
+def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean log of `data_dir`, computed once and materialized for the steps that reuse it."""
+    return materialize(cleaning.clean_log(read_log(spark, data_dir)))
+
+
 def clean_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean activity log: guests and post-cancellation rows removed, blank ids recovered."""
     return cleaning.clean_log(read_log(spark, data_dir))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from retentio.config import TrainingConfig
 from retentio.operators import cleaning, features, splits, training, windows
+from retentio.plans.cleaning import clean_table
 from retentio.plans.features import FEATURES_CTE
 from retentio.plans.windows import SCHEDULE
+from retentio.session import materialize
 from retentio.sources.tables import read_log
 
 CONFIG = TrainingConfig()
@@ -89,7 +91,7 @@ class TrainingData:
     def __init__(self, log: DataFrame, config: TrainingConfig = CONFIG):
         self.config = config
         self.schedule = config.schedule
-        self.clean = cleaning.clean_log(log)
+        self.clean = materialize(cleaning.clean_log(log))
         self.labels = windows.churn_labels(self.clean, self.schedule)
         self.features_wide = features.build_features(self.clean, self.schedule, features.EXTENDED_GROUPS)
         self.split = splits.user_split(self.clean, config.test_size, config.seed)
@@ -118,13 +120,13 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permanent 70/30 split of the clean log's users by seeded hash order."""
-    clean = cleaning.clean_log(read_log(spark, data_dir))
+    clean = clean_table(spark, data_dir)
     return splits.user_split(clean, CONFIG.test_size, CONFIG.seed)
 
 
 def stable_user_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permanent, per-user 70/30 side from the hash of the id alone."""
-    clean = cleaning.clean_log(read_log(spark, data_dir))
+    clean = clean_table(spark, data_dir)
     return splits.stable_user_split(clean, 1.0 - CONFIG.test_size, CONFIG.seed)
 
 

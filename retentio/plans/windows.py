@@ -8,6 +8,7 @@ from retentio.config import Schedule
 from retentio.operators import cleaning, windows
 from retentio.plans.cleaning import PREPARED_LOG_CTE
 from retentio.sources.tables import read_log
+from retentio.plans.cleaning import clean_table
 
 SCHEDULE = Schedule()
 
@@ -61,7 +62,7 @@ SELECT cutoff, userId, churn FROM labels
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_log(read_log(spark, data_dir))
+    return clean_table(spark, data_dir)
 
 
 def cutoff_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
