@@ -146,7 +146,11 @@ class Family:
         merged.update({k: v for k, v in (params or {}).items()})
         return merged
 
-    def fit(self, train: DataFrame, params: dict | None = None) -> FittedModel:
+    def prepare(self, train: DataFrame) -> DataFrame:
+        """Trial-independent preparation of a fold's training rows (resampling); identity by default."""
+        return train
+
+    def fit(self, train: DataFrame, params: dict | None = None, prepared: bool = False) -> FittedModel:
         raise NotImplementedError
 
 
@@ -161,7 +165,7 @@ class BoostedWeighted(Family):
     name = "boosted_weighted"
     defaults = {"n_estimators": "50", "max_depth": "3", "learning_rate": "0.01", "min_child_weight": "5"}
 
-    def fit(self, train, params=None):
+    def fit(self, train, params=None, prepared=False):
         p = self.settings(params)
         n0, n1 = _class_counts(train)
         w1 = n0 / n1 if n1 else 1.0
@@ -178,13 +182,16 @@ class BoostedSmote(Family):
     name = "boosted_smote"
     defaults = {"n_estimators": "50", "max_depth": "3", "learning_rate": "0.01", "min_child_weight": "5"}
 
-    def fit(self, train, params=None):
-        p = self.settings(params)
+    def prepare(self, train):
         arrays = train.select(F.lit(1).alias("fold"), "userId", F.col("label").cast("int").alias("churn"),
                               vector_to_array("features").alias("x"))
         balanced = sampling.smote(arrays, seed=self.seed)
-        rows = balanced.select(F.col("churn").cast("double").alias("label"),
+        return balanced.select(F.col("churn").cast("double").alias("label"),
                                array_to_vector("features").alias("features"))
+
+    def fit(self, train, params=None, prepared=False):
+        p = self.settings(params)
+        rows = train if prepared else self.prepare(train)
         gbt = GBTClassifier(featuresCol="features", labelCol="label",
                             maxIter=int(float(p["n_estimators"])), maxDepth=int(float(p["max_depth"])),
                             stepSize=float(p["learning_rate"]),
@@ -201,7 +208,7 @@ class BoostedBalanced(Family):
     name = "boosted_balanced"
     defaults = {"n_estimators": "50", "max_depth": "3", "learning_rate": "0.01", "min_child_samples": "10"}
 
-    def fit(self, train, params=None):
+    def fit(self, train, params=None, prepared=False):
         p = self.settings(params)
         n0, n1 = _class_counts(train)
         n = n0 + n1
@@ -220,7 +227,7 @@ class BoostedAutoBalanced(Family):
     name = "boosted_auto_balanced"
     defaults = {"iterations": "50", "depth": "3", "learning_rate": "0.01", "min_data_in_leaf": "1"}
 
-    def fit(self, train, params=None):
+    def fit(self, train, params=None, prepared=False):
         p = self.settings(params)
         n0, n1 = _class_counts(train)
         nmax = max(n0, n1)
@@ -245,7 +252,7 @@ class RandomForest(Family):
     name = "random_forest"
     defaults = {"n_estimators": "50", "max_depth": "5", "min_samples_split": "10", "min_samples_leaf": "5"}
 
-    def fit(self, train, params=None):
+    def fit(self, train, params=None, prepared=False):
         p = self.settings(params)
         rf = RandomForestClassifier(featuresCol="features", labelCol="label",
                                     numTrees=int(float(p["n_estimators"])), maxDepth=int(float(p["max_depth"])),
@@ -260,7 +267,7 @@ class BalancedForest(Family):
     name = "balanced_forest"
     defaults = dict(RandomForest.defaults)
 
-    def fit(self, train, params=None):
+    def fit(self, train, params=None, prepared=False):
         p = self.settings(params)
         trees = int(float(p["n_estimators"]))
         keyed = train.withColumn("churn", F.col("label").cast("int"))
@@ -298,7 +305,7 @@ class LinearSvm(Family):
                         maxIter=int(float(p["max_iter"])), standardization=False, fitIntercept=True)
         return svc.fit(_weighted(rows, w0, w1))
 
-    def fit(self, train, params=None):
+    def fit(self, train, params=None, prepared=False):
         p = self.settings(params)
         stats = train.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("features")).alias("s")) \
             .collect()[0].s

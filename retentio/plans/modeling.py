@@ -21,7 +21,7 @@ from retentio.plans.training import CONFIG, TrainingData
 from retentio.session import materialize
 from retentio.sources.tables import read_log, read_table
 
-PARALLEL_FITS = 8
+PARALLEL_FITS = 16
 ROWS_PER_PARTITION = 200_000
 
 
@@ -45,6 +45,7 @@ class ModelRun:
         summary = training.fold_summary(self.data.pairs(), self.data.split, config.schedule.cutoffs)
         self.folds = summary.collect()  # one row per fold
         self._searches: dict = {}
+        self._prepared: dict = {}
 
     def usable(self):
         return [(r.fold, r.cutoff) for r in self.folds if r.usable]
@@ -52,8 +53,15 @@ class ModelRun:
     def side(self, fold: int, split: str) -> DataFrame:
         return self.design.filter((F.col("fold") == fold) & (F.col("split") == split))
 
+    def prepared(self, family: models.Family, fold: int) -> DataFrame:
+        """The fold's training side after the family's trial-independent resampling, built once."""
+        key = (family.name, fold)
+        if key not in self._prepared:
+            self._prepared[key] = materialize(family.prepare(self.side(fold, "train")))
+        return self._prepared[key]
+
     def score_fold(self, family: models.Family, params: dict, fold: int, cutoff: int) -> DataFrame:
-        model = family.fit(self.side(fold, "train"), params)
+        model = family.fit(self.prepared(family, fold), params, prepared=True)
         scored = model.transform(self.side(fold, "test"))
         return scored.select(F.lit(int(fold)).alias("fold"), F.lit(int(cutoff)).cast("bigint").alias("cutoff"),
                              "userId", "churn", "p")
@@ -64,6 +72,8 @@ class ModelRun:
         if key in self._searches:
             return self._searches[key]
         family = models.family(family_name, self.config.seed)
+        for f, _ in self.usable():
+            self.prepared(family, f)
         jobs = [(t, p, f, c) for t, p in trials for f, c in self.usable()]
 
         def run(job):
