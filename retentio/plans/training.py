@@ -93,8 +93,15 @@ class TrainingData:
         self.schedule = config.schedule
         self.clean = materialize(cleaning.clean_log(log))
         self.labels = windows.churn_labels(self.clean, self.schedule)
-        self.features_wide = features.build_features(self.clean, self.schedule, features.EXTENDED_GROUPS)
         self.split = splits.user_split(self.clean, config.test_size, config.seed)
+        self._features_wide = None
+
+    @property
+    def features_wide(self) -> DataFrame:
+        """The 90-feature snapshot of every cutoff, built on first use."""
+        if self._features_wide is None:
+            self._features_wide = features.build_features(self.clean, self.schedule, features.EXTENDED_GROUPS)
+        return self._features_wide
 
     def features_long(self) -> DataFrame:
         return features.to_long(self.features_wide, features.EXTENDED_FEATURES)
@@ -106,7 +113,10 @@ class TrainingData:
         return training.training_wide(self.features_wide, self.labels)
 
     def pairs(self) -> DataFrame:
-        return self.features_wide.select("cutoff", "userId").join(self.labels, ["cutoff", "userId"])
+        """(cutoff, userId, churn) of the training table: active users that have a label."""
+        window = windows.observation_window(self.clean, self.schedule, ("userId", "page"))
+        active = windows.active_users(window).select("cutoff", "userId")
+        return active.join(self.labels, ["cutoff", "userId"])
 
 
 def _data(spark: SparkSession, data_dir: str) -> TrainingData:
