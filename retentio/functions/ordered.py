@@ -2,9 +2,11 @@
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sorts every row of a key in
 one task, so a key that holds a third of the log becomes one huge task. These
-helpers window each key within time buckets instead; the first (or last) row
-of a bucket takes its neighbour from a tiny per-bucket summary of the nearest
-non-empty bucket. The result equals the unbucketed window for any data.
+helpers window each key within time buckets instead. The first (or last) row
+of each bucket, flagged inside the same window, forms a tiny per-bucket
+summary; a window over that summary (one row per non-empty bucket) hands each
+bucket its neighbour from the nearest non-empty bucket before or after. The
+result equals the unbucketed window for any data.
 
 Key columns must not be null.
 """
@@ -23,6 +25,12 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _carry_join(d: DataFrame, carry: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return (d.join(carry, [*keys, _B], "left")
+            .withColumn(name, F.coalesce(F.col(name), F.col("__carry")))
+            .drop("__carry", "__edge", _B))
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
                   bucket: Column, name: str) -> DataFrame:
     """Add struct column `name` holding `values` of the previous row by `order` within `keys`.
@@ -31,32 +39,26 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     rows. Null for the first row of a key.
     """
     vals = F.struct(*_cols(values))
-    key_order = F.struct(*_cols(order))
-    d = df.withColumn(_B, bucket)
     w = Window.partitionBy(*keys, _B).orderBy(*order)
-    d = d.withColumn(name, F.lag(vals).over(w))
-    last = d.groupBy(*keys, _B).agg(F.max_by(vals, key_order).alias("__last"))
-    carry = last.select(*keys, _B, F.lag("__last").over(
-        Window.partitionBy(*keys).orderBy(_B)).alias("__carry"))
-    return (d.join(carry, [*keys, _B], "left")
-            .withColumn(name, F.coalesce(F.col(name), F.col("__carry")))
-            .drop("__carry", _B))
+    d = (df.withColumn(_B, bucket)
+         .withColumn(name, F.lag(vals).over(w))
+         .withColumn("__edge", F.lead(F.lit(1)).over(w).isNull()))
+    last = d.filter(F.col("__edge")).select(*keys, _B, vals.alias("__last"))
+    carry = last.select(*keys, _B, F.lag("__last").over(Window.partitionBy(*keys).orderBy(_B)).alias("__carry"))
+    return _carry_join(d, carry, keys, name)
 
 
 def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
               bucket: Column, name: str) -> DataFrame:
     """Add struct column `name` holding `values` of the next row by `order` within `keys`."""
     vals = F.struct(*_cols(values))
-    key_order = F.struct(*_cols(order))
-    d = df.withColumn(_B, bucket)
     w = Window.partitionBy(*keys, _B).orderBy(*order)
-    d = d.withColumn(name, F.lead(vals).over(w))
-    first = d.groupBy(*keys, _B).agg(F.min_by(vals, key_order).alias("__first"))
-    carry = first.select(*keys, _B, F.lead("__first").over(
-        Window.partitionBy(*keys).orderBy(_B)).alias("__carry"))
-    return (d.join(carry, [*keys, _B], "left")
-            .withColumn(name, F.coalesce(F.col(name), F.col("__carry")))
-            .drop("__carry", _B))
+    d = (df.withColumn(_B, bucket)
+         .withColumn(name, F.lead(vals).over(w))
+         .withColumn("__edge", F.lag(F.lit(1)).over(w).isNull()))
+    first = d.filter(F.col("__edge")).select(*keys, _B, vals.alias("__first"))
+    carry = first.select(*keys, _B, F.lead("__first").over(Window.partitionBy(*keys).orderBy(_B)).alias("__carry"))
+    return _carry_join(d, carry, keys, name)
 
 
 def with_last_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
@@ -65,15 +67,13 @@ def with_last_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     This is an as-of join of every row to the latest earlier row carrying a value.
     """
-    d = df.withColumn(_B, bucket)
-    upto = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding,
-                                                                     Window.currentRow)
-    d = d.withColumn(name, F.last(F.col(value), ignorenulls=True).over(upto))
-    tagged = F.when(F.col(value).isNotNull(), F.struct(*_cols(order), F.col(value).alias("__v")))
-    summary = d.groupBy(*keys, _B).agg(F.max(tagged).alias("__lastv"))
+    w = Window.partitionBy(*keys, _B).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = (df.withColumn(_B, bucket)
+         .withColumn(name, F.last(F.col(value), ignorenulls=True).over(upto))
+         .withColumn("__edge", F.lead(F.lit(1)).over(w).isNull()))
+    # At a bucket's last row, `name` is the bucket's last non-null value (or null).
+    summary = d.filter(F.col("__edge")).select(*keys, _B, F.col(name).alias("__lastv"))
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, _B, F.last(F.col("__lastv.__v"), ignorenulls=True).over(
-        before).alias("__carry"))
-    return (d.join(carry, [*keys, _B], "left")
-            .withColumn(name, F.coalesce(F.col(name), F.col("__carry")))
-            .drop("__carry", _B))
+    carry = summary.select(*keys, _B, F.last("__lastv", ignorenulls=True).over(before).alias("__carry"))
+    return _carry_join(d, carry, keys, name)

@@ -151,33 +151,41 @@ def clean_log(log: DataFrame) -> DataFrame:
 
 
 def clean_audit(outcomes: DataFrame, segments: DataFrame, cancellations: DataFrame) -> DataFrame:
-    """One row of cleaning counters from the row outcomes, segments and cancellation table."""
-    o = outcomes.agg(
-        F.count("*").alias("total_lines"),
-        F.count_if(F.col("outcome") == "guest").alias("guest_removed"),
-        F.count_if((F.col("outcome") != "guest") & (user_key(F.col("userId")) == "")).alias(
-            "empty_userId_found"),
-        F.count_if(F.col("outcome") == "filled").alias("empty_userId_filled"),
-        F.count_if(F.col("outcome") == "unfillable").alias("empty_userId_unfillable"),
-        F.count_if(F.col("outcome") == "after_cancel").alias("records_after_cancellation"),
-        F.count_if(F.col("outcome").isin("kept", "filled")).alias("records_written"),
-    )
-    s = segments.agg(F.count("*").alias("segments_created"),
-                     F.count_if(F.col("segment_no") > 1).alias("resets_detected"),
-                     F.count_distinct("sessionId").alias("sessions_with_segments"))
-    c = cancellations.agg(F.count("*").alias("cancelled_users"))
-    one = F.lit(1).alias("__one")
-    # Three one-row aggregates side by side.
-    return (o.select("*", one).join(s.select("*", one), "__one").join(c.select("*", one), "__one")
-            .select(
-                "total_lines", "guest_removed", "empty_userId_found", "empty_userId_filled",
-                "empty_userId_unfillable", F.col("empty_userId_unfillable").alias("unfillable_removed"),
-                "records_written", "segments_created", "resets_detected", "cancelled_users",
-                "records_after_cancellation",
-                (F.col("total_lines") - F.col("records_written")).alias("total_removed"),
-                "sessions_with_segments",
-                F.when(F.col("total_lines") > 0, F.col("records_written") / F.col("total_lines"))
-                .otherwise(F.lit(0.0)).alias("retention")))
+    """One row of cleaning counters from the row outcomes, segments and cancellation table.
+
+    The three inputs are tagged and unioned, so every counter comes out of one
+    aggregation with no join.
+    """
+    o = outcomes.select(F.lit("o").alias("kind"), "outcome",
+                        (user_key(F.col("userId")) == "").alias("blank"), F.lit(None).cast("bigint").alias("sid"),
+                        F.lit(None).cast("int").alias("segment_no"))
+    s = segments.select(F.lit("s").alias("kind"), F.lit(None).cast("string").alias("outcome"),
+                        F.lit(None).cast("boolean").alias("blank"), F.col("sessionId").alias("sid"), "segment_no")
+    c = cancellations.select(F.lit("c").alias("kind"), F.lit(None).cast("string").alias("outcome"),
+                             F.lit(None).cast("boolean").alias("blank"), F.lit(None).cast("bigint").alias("sid"),
+                             F.lit(None).cast("int").alias("segment_no"))
+    kind, out = F.col("kind"), F.col("outcome")
+    counts = o.unionByName(s).unionByName(c).agg(
+        F.count_if(kind == "o").alias("total_lines"),
+        F.count_if(out == "guest").alias("guest_removed"),
+        F.count_if((kind == "o") & (out != "guest") & F.col("blank")).alias("empty_userId_found"),
+        F.count_if(out == "filled").alias("empty_userId_filled"),
+        F.count_if(out == "unfillable").alias("empty_userId_unfillable"),
+        F.count_if(out == "after_cancel").alias("records_after_cancellation"),
+        F.count_if(out.isin("kept", "filled")).alias("records_written"),
+        F.count_if(kind == "s").alias("segments_created"),
+        F.count_if((kind == "s") & (F.col("segment_no") > 1)).alias("resets_detected"),
+        F.count_distinct(F.when(kind == "s", F.col("sid"))).alias("sessions_with_segments"),
+        F.count_if(kind == "c").alias("cancelled_users"))
+    return counts.select(
+        "total_lines", "guest_removed", "empty_userId_found", "empty_userId_filled",
+        "empty_userId_unfillable", F.col("empty_userId_unfillable").alias("unfillable_removed"),
+        "records_written", "segments_created", "resets_detected", "cancelled_users",
+        "records_after_cancellation",
+        (F.col("total_lines") - F.col("records_written")).alias("total_removed"),
+        "sessions_with_segments",
+        F.when(F.col("total_lines") > 0, F.col("records_written") / F.col("total_lines"))
+        .otherwise(F.lit(0.0)).alias("retention"))
 
 
 def dedupe_replays(log: DataFrame) -> DataFrame:

@@ -116,7 +116,9 @@ def profile(lines: DataFrame, first_n: int = 25) -> DataFrame:
     most `first_n` texts per key.
     """
     c = classify(lines)
-    counts = c.agg(F.count("*").alias("lines_read"), F.count_if(F.col("reason").isNull()).alias("records"))
+    # Two numbers repeated on every row: read them once and add them as literals.
+    counts = c.agg(F.count("*").alias("lines_read"), F.count_if(F.col("reason").isNull()).alias("records")) \
+        .collect()[0]
     good = c.filter(F.col("reason").isNull())
     keys = F.json_object_keys("__text")
     unique_keys = F.size(keys) == F.size(F.array_distinct(keys))
@@ -130,11 +132,9 @@ def profile(lines: DataFrame, first_n: int = 25) -> DataFrame:
         F.array_sort(F.collect_list("text")).alias("first_values"))
     stats = pairs.groupBy("field").agg(F.count("*").alias("n_distinct"), F.max("is_null").alias("has_null"),
                                        F.count_if(~F.col("is_null")).alias("n_texts"))
-    one = F.lit(1).alias("__one")
-    return (stats.join(firsts, "field", "left").select("*", one)
-            .join(counts.select("*", one), "__one")
+    return (stats.join(firsts, "field", "left")
             .select("field", F.col("n_distinct").cast("bigint").alias("n_distinct"), "has_null",
                     F.coalesce("first_values", F.array().cast("array<string>")).alias("first_values"),
                     (F.col("n_texts") - F.coalesce(F.size("first_values"), F.lit(0))).cast("bigint").alias("n_more"),
-                    F.col("lines_read").cast("bigint").alias("lines_read"),
-                    F.col("records").cast("bigint").alias("records")))
+                    F.lit(int(counts.lines_read)).cast("bigint").alias("lines_read"),
+                    F.lit(int(counts.records)).cast("bigint").alias("records")))
