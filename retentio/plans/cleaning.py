@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from retentio.functions.columns import utc_date
 from retentio.operators import cleaning
 from retentio.session import materialize
+from retentio.sources.jsonl import write_jsonl
 from retentio.sources.tables import read_log
 
 # --- Reference SQL ------------------------------------------------------------------------------
@@ -161,12 +162,13 @@ def dedupe_replays(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Batch job ----------------------------------------------------------------------------------
 
 
-def run_cleaning_job(log: DataFrame, out_dir: str) -> DataFrame:
+def run_cleaning_job(log: DataFrame, out_dir: str, jsonl_dir: str | None = None) -> DataFrame:
     """Clean `log` and write the results under `out_dir`; returns the audit row.
 
     Writes ``clean_log`` (Parquet partitioned by UTC day), ``row_outcomes``,
-    ``session_segments`` and ``clean_audit``. Every write replaces its folder,
-    so a re-run never appends twice.
+    ``session_segments`` and ``clean_audit``, and with `jsonl_dir` the clean log
+    as JSON Lines in (ts, seq) order too. Every write replaces its folder, so a
+    re-run never appends twice.
     """
     outcomes = cleaning.row_outcomes(log)
     outcomes.write.mode("overwrite").parquet(f"{out_dir}/row_outcomes")
@@ -178,4 +180,6 @@ def run_cleaning_job(log: DataFrame, out_dir: str) -> DataFrame:
     audit = cleaning.clean_audit(stored, log.sparkSession.read.parquet(f"{out_dir}/session_segments"),
                                  cleaning.cancellation_times(log))
     audit.write.mode("overwrite").parquet(f"{out_dir}/clean_audit")
+    if jsonl_dir:
+        write_jsonl(cleaning.clean_from_outcomes(stored), jsonl_dir)
     return log.sparkSession.read.parquet(f"{out_dir}/clean_audit")

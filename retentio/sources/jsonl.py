@@ -138,3 +138,13 @@ def profile(lines: DataFrame, first_n: int = 25) -> DataFrame:
                     (F.col("n_texts") - F.coalesce(F.size("first_values"), F.lit(0))).cast("bigint").alias("n_more"),
                     F.lit(int(counts.lines_read)).cast("bigint").alias("lines_read"),
                     F.lit(int(counts.records)).cast("bigint").alias("records")))
+
+
+def write_jsonl(rows: DataFrame, path: str, order=("ts", "seq"), files: int | None = None) -> None:
+    """Write rows as JSON Lines, replacing `path`; files are range-split and sorted by `order`.
+
+    Null fields are left out of each object, as in the landing files.
+    """
+    n = files or rows.sparkSession.sparkContext.defaultParallelism
+    (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .write.mode("overwrite").option("ignoreNullFields", "true").json(path))

@@ -95,3 +95,14 @@ def test_cleaning_job_rerun_replaces(spark, sf_small, scratch_dir):
     written = spark.read.parquet(os.path.join(scratch_dir, "clean_log"))
     assert written.count() == audit.records_written
     assert written.select(F.col("day")).distinct().count() > 1
+
+
+def test_jsonl_round_trip(spark, sf_small, scratch_dir):
+    from retentio.config import LOG_DDL
+    from retentio.sources.tables import read_log
+    log = read_log(spark, sf_small)
+    audit = plans.run_cleaning_job(log, scratch_dir + "/t", jsonl_dir=scratch_dir + "/j").collect()[0]
+    back = spark.read.schema(LOG_DDL).json(scratch_dir + "/j")
+    want = cleaning.clean_log(log)
+    assert back.count() == audit.records_written
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in want.collect())

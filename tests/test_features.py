@@ -27,3 +27,38 @@ CASES = [
 def test_matches_reference_sql(spark, folder, name, query, sql):
     data_dir = os.path.join(data_root(), folder)
     assert_same(query(spark, data_dir), sql, data_dir)
+
+
+def test_refresh_replaces_only_its_cutoff(spark, sf_small, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from retentio.operators import cleaning, features
+    from retentio.sources.tables import read_log
+    clean = cleaning.clean_log(read_log(spark, sf_small))
+    table = os.path.join(scratch_dir, "features")
+    fplans.write_feature_snapshot(features.build_features(clean, fplans.SCHEDULE), table)
+    last = fplans.SCHEDULE.cutoffs[-1]
+
+    def rows(cond):
+        return sorted(tuple(r) for r in spark.read.parquet(table).filter(cond).select(
+            "cutoff", "userId", *features.EXTENDED_FEATURES).collect())
+
+    others = rows(F.col("cutoff") != last)
+    target = rows(F.col("cutoff") == last)
+    fplans.refresh_cutoff(clean, last, table)
+    fplans.refresh_cutoff(clean, last, table)
+    assert rows(F.col("cutoff") != last) == others
+    assert rows(F.col("cutoff") == last) == target
+    new = 1_745_712_000_000
+    long = fplans.refresh_cutoff(clean, new, table)
+    assert long.select("cutoff").distinct().collect() in ([], [(new,)])
+    assert rows(F.col("cutoff") != new) == others + target
+
+
+def test_experiment_log_dry_run_and_append(spark, sf_mid, scratch_dir):
+    from retentio.plans import evaluation as eplans
+    rows = eplans.experiment_log(spark, sf_mid)
+    assert eplans.append_experiment_log(rows, None) == 0
+    n = eplans.append_experiment_log(rows, os.path.join(scratch_dir, "log"))
+    eplans.append_experiment_log(rows, os.path.join(scratch_dir, "log"))
+    assert spark.read.parquet(os.path.join(scratch_dir, "log")).count() == 2 * n
