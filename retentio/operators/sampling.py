@@ -45,12 +45,20 @@ def lowest(rows: DataFrame, score: str, key: str, n: int, buckets: int = 4096) -
     Rows are ranked inside score buckets; bucket sizes give each bucket's offset.
     """
     b = rows.withColumn("__b", F.floor(F.col(score) * F.lit(buckets)).cast("int"))
-    sizes = b.groupBy("__b").agg(F.count("*").alias("__n"))
-    offsets = sizes.select("__b", F.coalesce(F.sum("__n").over(
-        Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"))
-    ranked = b.withColumn("__r", F.row_number().over(Window.partitionBy("__b").orderBy(score, key)))
-    return (ranked.join(F.broadcast(offsets), "__b")
-            .filter(F.col("__off") + F.col("__r") <= F.lit(n)).drop("__b", "__r", "__off"))
+    # At most `buckets` sizes: only the buckets up to the n-th row are kept, as a literal map.
+    sizes = sorted((r["__b"], r["__n"]) for r in b.groupBy("__b").agg(F.count("*").alias("__n")).collect())
+    offsets, total = [], 0
+    for bucket, size in sizes:
+        if total >= n:
+            break
+        offsets.append((bucket, total))
+        total += size
+    if not offsets:
+        return rows.limit(0)
+    off = F.element_at(F.create_map(*[F.lit(x) for pair in offsets for x in pair]), F.col("__b"))
+    ranked = (b.filter(F.col("__b") <= F.lit(offsets[-1][0]))
+              .withColumn("__r", F.row_number().over(Window.partitionBy("__b").orderBy(score, key))))
+    return ranked.filter(off + F.col("__r") <= F.lit(n)).drop("__b", "__r")
 
 
 def _squared_distance(a: str, b: str) -> F.Column:
