@@ -287,7 +287,7 @@ class BalancedForest(Family):
 class LinearSvm(Family):
     """Standardized features, linear SVM with balanced weights, cross-fitted calibration.
 
-    C maps to regParam = 1 / (C * n); `dual` selects a solver in the reference and
+    C maps to regParam = 1 / (C * n); `dual` only selects a solver and
     does not change the optimum, so it is accepted and recorded only.
     """
 

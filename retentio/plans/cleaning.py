@@ -16,7 +16,7 @@ from retentio.session import materialize
 from retentio.sources.jsonl import write_jsonl
 from retentio.sources.tables import read_log
 
-# --- Reference SQL ------------------------------------------------------------------------------
+# --- The same results in SQL (checked by the tests in DuckDB) ------------------------------------
 
 # Prepared log (u, ts0, guest, a row id) and the session segments, as CTE text.
 PREPARED_LOG_CTE = r"""

@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, query, sql):
+def test_matches_sql(spark, folder, name, query, sql):
     data_dir = os.path.join(data_root(), folder)
     assert_same(query(spark, data_dir), sql, data_dir)
 
