@@ -1,3 +1,4 @@
+import math
 import os
 
 import pytest
@@ -62,3 +63,48 @@ def test_experiment_log_dry_run_and_append(spark, sf_mid, scratch_dir):
     n = eplans.append_experiment_log(rows, os.path.join(scratch_dir, "log"))
     eplans.append_experiment_log(rows, os.path.join(scratch_dir, "log"))
     assert spark.read.parquet(os.path.join(scratch_dir, "log")).count() == 2 * n
+
+
+def test_one_user_by_hand(spark):
+    """Made-up single-user log with values worked out by hand (cutoff 2024-01-15, 14-day window)."""
+    import datetime as dt
+
+    from retentio.config import DAY_MS, ExplicitSchedule, LOG_DDL
+    from retentio.operators import features, windows
+
+    def ms(day, hour, minute=0):
+        return int(dt.datetime(2024, 1, day, hour, minute, tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+    events = [  # ts, session, page, artist, song, length, level, gender
+        (ms(6, 23), 1, "Home", None, None, None, "free", None),
+        (ms(6, 23, 30), 1, "NextSong", "A", "x", 200.0, "free", "M"),
+        (ms(7, 0, 30), 1, "NextSong", "A", "y", 100.0, "free", "M"),
+        (ms(8, 12), 2, "Thumbs Up", None, None, None, "paid", "M"),
+        (ms(12, 23), 3, "NextSong", "B", "x", 300.0, "paid", "M"),
+        (ms(15, 0), 4, "Cancellation Confirmation", None, None, None, "paid", "M"),
+    ]
+    rows = [(i + 1, ts, "u1", sid, page, "Logged In", level, i, song, artist, length, "Akron, OH",
+             "Mozilla (Windows NT)", gender, ms(1, 0) - 40 * DAY_MS, "F", "L", "GET", 200)
+            for i, (ts, sid, page, artist, song, length, level, gender) in enumerate(events)]
+    clean = spark.createDataFrame(rows, LOG_DDL)
+    schedule = ExplicitSchedule((ms(15, 0),), window_ms=14 * DAY_MS, label_ms=7 * DAY_MS)
+    got = features.build_features(clean, schedule).collect()[0].asDict()
+    want = {
+        "total_songs_played": 3, "thumbs_up_count": 1, "avg_song_length": 200.0,
+        "num_sessions": 3, "avg_songs_per_session": 1.0, "avg_session_length_minutes": 30.0,
+        "max_session_length_minutes": 90.0, "min_session_length_minutes": 0.0,
+        "avg_unique_artists_per_session": 2 / 3, "num_unique_artists": 2, "num_unique_songs": 2,
+        "days_since_last_activity": 2, "hours_since_last_activity": 49.0, "active_days_count": 4,
+        "observation_window_days": 7, "days_since_first_activity_in_window": 8,
+        "max_gap_between_sessions_hours": 107.0, "avg_gap_between_sessions_hours": 72.0,
+        "min_gap_between_sessions_hours": 37.0, "std_gap_between_sessions_hours": math.sqrt(2450.0),
+        "songs_early_period": 2, "songs_recent_period": 1, "events_early_period": 4, "events_recent_period": 1,
+        "is_paid_user": 1, "level_changed": 1, "is_male": 0, "is_female": 0, "location_hash": 225904,
+        "unique_hours_active": 3, "weekend_activity_count": 3, "weekday_activity_count": 2, "peak_hour": 23,
+        "peak_hour_activity_count": 3, "daily_activity_std": 0.5, "daily_activity_mean": 1.25,
+        "days_since_registration": 54, "is_desktop": 1, "is_mobile": 0,
+    }
+    for k, v in want.items():
+        assert math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-9), (k, got[k], v)
+    label = windows.churn_labels(clean, schedule).collect()
+    assert [(r.userId, r.churn) for r in label] == [("u1", 1)]
