@@ -84,29 +84,28 @@ def nearest_churners(churners: DataFrame, k: int) -> DataFrame:
                            F.col("fold"))
     proj = churners.withColumn("p", F.aggregate(F.zip_with("x", dir_col, lambda a, b: a * b), F.lit(0.0),
                                                 lambda acc, v: acc + v))
-    # First guess: exact distances to the k nearest along the projection order, on each side.
-    order = Window.partitionBy("fold").orderBy("p", "userId")
-    ranked = proj.withColumn("r", F.row_number().over(order))
-    near = ranked.select("fold", "r", F.col("userId").alias("n_user"), F.col("x").alias("n_x"))
-    offsets = F.array(*[F.lit(o) for o in range(-k, k + 1) if o != 0])
-    guesses = (ranked.select("fold", "userId", "x", "r", F.explode(offsets).alias("o"))
-               .withColumn("nr", F.col("r") + F.col("o"))
-               .join(near.withColumnRenamed("r", "nr"), ["fold", "nr"])
+    # Projection bins of about eight points each, per fold.
+    spread = proj.groupBy("fold").agg((F.max("p") - F.min("p")).alias("span"), F.count("*").alias("n"))
+    width = F.greatest(F.col("span") / F.greatest(F.col("n"), F.lit(1)) * F.lit(8.0), F.lit(1e-9))
+    binned = (proj.join(F.broadcast(spread), "fold").withColumn("w", width)
+              .withColumn("bin", F.floor(F.col("p") / F.col("w"))))
+    # First guess of each point's k-th neighbour distance: exact distances to the
+    # points of its own and the two adjacent bins; with fewer than k of them the
+    # guess is the fold's whole projection span, which bounds every pair.
+    near = binned.select("fold", F.col("bin").alias("nb"), F.col("userId").alias("n_user"), F.col("x").alias("n_x"))
+    guesses = (binned.select("fold", "userId", "x",
+                             F.explode(F.array(F.col("bin") - 1, F.col("bin"), F.col("bin") + 1)).alias("nb"))
+               .join(near, ["fold", "nb"]).filter(F.col("n_user") != F.col("userId"))
                .withColumn("d2", _squared_distance("x", "n_x"))
                .groupBy("fold", "userId").agg(F.array_sort(F.collect_list("d2")).alias("d2s")))
-    # Slightly widened so rounding never drops a neighbour at exactly the guessed distance.
-    bound = guesses.select("fold", "userId",
-                           (F.sqrt(F.element_at("d2s", k)) * F.lit(1.0 + 1e-9) + F.lit(1e-12)).alias("radius"))
+    guess = F.when(F.size("d2s") >= k, F.sqrt(F.element_at("d2s", k)) * F.lit(1.0 + 1e-9) + F.lit(1e-12))
     # Band join on the projection: |p(x) - p(y)| <= radius(x) holds for every true neighbour.
-    spread = proj.groupBy("fold").agg((F.max("p") - F.min("p")).alias("span"), F.count("*").alias("n"))
-    width = F.greatest(F.col("span") / F.greatest(F.col("n"), F.lit(1)) * F.lit(8.0), F.lit(1e-9))
-    left = (proj.join(bound, ["fold", "userId"]).join(F.broadcast(spread), "fold")
-            .withColumn("w", width)
+    left = (binned.join(guesses, ["fold", "userId"], "left")
+            .withColumn("radius", F.coalesce(guess, F.col("span") + F.lit(1e-9)))
             .withColumn("bin", F.explode(F.sequence(F.floor((F.col("p") - F.col("radius")) / F.col("w")),
                                                     F.floor((F.col("p") + F.col("radius")) / F.col("w"))))))
-    right = (proj.join(F.broadcast(spread), "fold").withColumn("w", width)
-             .select("fold", F.floor(F.col("p") / F.col("w")).alias("bin"), F.col("userId").alias("y_user"),
-                     F.col("x").alias("y_x"), F.col("p").alias("y_p")))
+    right = binned.select("fold", "bin", F.col("userId").alias("y_user"), F.col("x").alias("y_x"),
+                          F.col("p").alias("y_p"))
     cands = (left.join(right, ["fold", "bin"])
              .filter((F.col("y_user") != F.col("userId")) & (F.abs(F.col("y_p") - F.col("p")) <= F.col("radius")))
              .withColumn("d2", _squared_distance("x", "y_x")))

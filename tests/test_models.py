@@ -91,3 +91,17 @@ def test_undersample_is_exact_size(spark):
     assert counts == {1: 7, 0: 7}
     other = sampling.undersample_negatives(df, "userId", 4, 42)
     assert {r.userId for r in bag.collect()} != {r.userId for r in other.collect()}
+
+
+def test_nearest_churners_with_outliers_and_copies(spark):
+    # Made-up points: a tight cluster, far outliers (sparse projection bins) and exact copies.
+    rng = np.random.default_rng(11)
+    pts = [rng.normal(size=3).tolist() for _ in range(12)] + [[100.0, 0.0, 0.0], [-250.0, 3.0, 1.0], [1e4, 1.0, 1.0]]
+    pts += [pts[0], pts[0]]
+    rows = [(2, f"c{i:02d}", p) for i, p in enumerate(pts)]
+    churners = spark.createDataFrame(rows, "fold int, userId string, x array<double>")
+    got = {r.userId: r.neighbours for r in sampling.nearest_churners(churners, 5).collect()}
+    arr = {u: np.array(p) for _, u, p in rows}
+    for u, x in arr.items():
+        brute = sorted((float(np.sum((x - y) ** 2)), v) for v, y in arr.items() if v != u)[:5]
+        assert got[u] == [v for _, v in brute]
