@@ -132,10 +132,11 @@ def smote(train: DataFrame, seed: int = 42, k_max: int = 5) -> DataFrame:
             continue
         k = min(k_max, n1 - 1)
         churners = train.filter((F.col("fold") == fold) & (F.col("churn") == 1)).select("fold", "userId", "x")
-        # Each churner seeds floor(m / n1) rows, the first m mod n1 in hash order one more.
-        ranked = churners.withColumn("r", F.row_number().over(
-            Window.partitionBy("fold").orderBy(F.xxhash64(F.lit(seed), "userId"), "userId")) - 1)
-        per = ranked.withColumn("copies", F.lit(m // n1) + F.when(F.col("r") < F.lit(m % n1), 1).otherwise(0))
+        # Each churner seeds floor(m / n1) rows; the m mod n1 with the lowest seeded hash seed one more.
+        scored = churners.select("userId", _unit(seed, F.col("userId")).alias("__h"))
+        extra = lowest(scored, "__h", "userId", m % n1).select("userId", F.lit(1).alias("__plus"))
+        per = (churners.join(extra, "userId", "left")
+               .withColumn("copies", F.lit(m // n1) + F.coalesce(F.col("__plus"), F.lit(0))))
         draws = per.filter(F.col("copies") > 0).select(
             "fold", "userId", "x", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("j"))
         if k == 0:
