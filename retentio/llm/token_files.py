@@ -21,69 +21,73 @@ from retentio.llm.words import ragged, slices, words_of
 
 END_ID = 1
 CACHE_IDS = 8_000_000
+CHUNKS_AT_ONCE = 4_000
 ROWS_PER_FILE = 200_000
 
-# Texts are cut at ASCII white space only, which no token of a word tokenizer crosses.
+# Texts are cut at ASCII white space and between ASCII letters and signs, which no token of a word tokenizer
+# crosses. Signs of contractions and special tokens (' < | >) stay with their neighbours.
 _CHUNK_BYTES = np.arange(256, dtype=np.uint8)
 _CHUNK_BYTES[0] = 255
 _CHUNK_BYTES[[9, 10, 11, 12, 13, 32]] = 0
+_CHUNK_KINDS = np.zeros(256, np.uint8)
+_CHUNK_KINDS[[*range(65, 91), *range(97, 123)]] = 1
+_CHUNK_KINDS[list(b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~")] = 2
 
 
 class Encoder:
     """Encode texts with a tokenizer that drops white space and never merges across it.
 
     Each distinct stretch without white space is encoded once by the tokenizer
-    and remembered; the memory is emptied when it holds CACHE_IDS ids.
+    and remembered in flat arrays sorted by its hash; the memory is emptied when
+    it holds CACHE_IDS ids.
     """
 
     def __init__(self, file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
+        self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 65536 else np.int32
         self.clear()
 
     def clear(self) -> None:
-        self.place: dict[int, int] = {}
-        self.parts: list[np.ndarray] = []
-        self.starts = np.zeros(1 << 16, np.int64)
-        self.sizes = np.zeros(1 << 16, np.int64)
-        self.ids = np.zeros(1 << 18, np.uint16 if self.tokenizer.get_vocab_size() <= 65536 else np.int32)
-        self.used = 0
-
-    def learn(self, keys: list[int], chunks: list[str]) -> None:
-        codes = [x.ids for x in self.tokenizer.encode_batch(chunks, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, codes), np.int64, len(codes))
-        flat = np.fromiter((i for c in codes for i in c), np.int64, int(sizes.sum()))
-        while self.used + len(flat) > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        known = len(self.place)
-        while known + len(keys) > len(self.starts):
-            self.starts, self.sizes = (np.concatenate((x, np.zeros_like(x))) for x in (self.starts, self.sizes))
-        self.ids[self.used:self.used + len(flat)] = flat
-        self.starts[known:known + len(keys)] = self.used + np.cumsum(sizes) - sizes
-        self.sizes[known:known + len(keys)] = sizes
-        self.place.update(zip(keys, range(known, known + len(keys))))
-        self.used += len(flat)
+        self.keys = np.zeros(0, np.uint64)
+        self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, self.kind)
+
+    def learn(self, keys: np.ndarray, chunks: list[str]) -> None:
+        """Encode the chunks of new keys, in ascending order of key."""
+        sizes, ids = [], [self.ids]
+        for at in range(0, len(chunks), CHUNKS_AT_ONCE):
+            codes = [x.ids for x in self.tokenizer.encode_batch_fast(chunks[at:at + CHUNKS_AT_ONCE], add_special_tokens=False)]
+            sizes += map(len, codes)
+            ids.append(np.fromiter((i for c in codes for i in c), self.kind))
+        sizes = np.array(sizes, np.int32)
+        starts = (len(self.ids) + np.cumsum(sizes) - sizes).astype(np.int32)
+        place = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, place, keys)
+        self.starts, self.sizes = np.insert(self.starts, place, starts), np.insert(self.sizes, place, sizes)
+        self.ids = np.concatenate(ids)
 
     def encode(self, column: pa.Array) -> pa.Array:
         """Ids of every text, each followed by END_ID; null counts as empty."""
         lengths, values = [], []
         for _, data, rows in slices(column):
-            if self.used > CACHE_IDS:
+            if len(self.ids) > CACHE_IDS:
                 self.clear()
-            found = words_of(data, rows, _CHUNK_BYTES)
+            found = words_of(data, rows, _CHUNK_BYTES, _CHUNK_KINDS)
             keys, sample, inverse = np.unique(found.hashes, return_index=True, return_inverse=True)
-            listed = keys.tolist()
-            new = [i for i, k in enumerate(listed) if k not in self.place]
-            if new:
-                raw = data.tobytes()
-                at = sample[new]
-                self.learn([listed[i] for i in new], [raw[s:e].decode("utf-8") for s, e in
-                                                      zip(found.starts[at].tolist(), found.ends[at].tolist())])
-            slot = np.fromiter(map(self.place.__getitem__, listed), np.int64, len(listed))[inverse]
-            sizes = self.sizes[slot]
+            if len(keys):
+                place = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
+                new = self.keys[place] != keys if len(self.keys) else np.ones(len(keys), bool)
+                if new.any():
+                    raw, at = data.tobytes(), sample[new]
+                    self.learn(keys[new], [raw[s:e].decode("utf-8") for s, e in
+                                           zip(found.starts[at].tolist(), found.ends[at].tolist())])
+            slot = np.searchsorted(self.keys, keys)[inverse]
+            sizes = self.sizes[slot].astype(np.int64)
             ends = np.concatenate(([0], np.cumsum(sizes)))[found.first]
-            ids = self.ids[ragged(self.starts[slot], sizes)].astype(np.int32)
+            ids = self.ids[ragged(self.starts[slot].astype(np.int64), sizes)].astype(np.int32)
             values.append(np.insert(ids, ends[1:], END_ID))
             lengths.append(np.diff(ends) + 1)
         offsets = np.concatenate([[0], *lengths]).cumsum().astype(np.int32)
@@ -107,9 +111,11 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, rows_per_file:
         return _encoders[tokenizer].encode(column)
 
     ids = F.arrow_udf(encode, "array<int>")
-    keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), ids("text").alias("token_ids"))
     files = max(1, -(-documents.count() // rows_per_file), documents.sparkSession.sparkContext.defaultParallelism)
-    (keyed.repartitionByRange(files, "doc_id", "text_key").sortWithinPartitions("doc_id", "text_key")
+    # The texts are dealt before they are encoded: the search for range bounds reads its input once more.
+    dealt = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").repartitionByRange(
+        files, "doc_id", "text_key")
+    (dealt.select("doc_id", "text_key", ids("text").alias("token_ids")).sortWithinPartitions("doc_id", "text_key")
      .write.option("orc.bloom.filter.columns", "doc_id").option("orc.row.index.stride", "1000")
      .option("orc.compress", "ZSTD").orc(path))
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _RUN_BASE = 0xD1342543DE82EF95
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -38,7 +38,7 @@ def powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse modulo 2**64."""
     have = _powers.get(base)
     if have is None or len(have[0]) < count:
-        size = 1 << int(count).bit_length()
+        size = int(count * 1.25) + 1024
         have = tuple(
             np.concatenate(([np.uint64(1)], np.cumprod(np.full(size, b, dtype=np.uint64), dtype=np.uint64)))
             for b in (base, pow(base, -1, 2**64)))
@@ -84,14 +84,22 @@ class Words:
         return at, mix((total[at + length] - total[at]) * down[at])
 
 
-def words_of(data: np.ndarray, rows: np.ndarray, table: np.ndarray = WORD_BYTES) -> Words:
-    """Split rows of UTF-8 bytes at the bytes that `table` maps to 0."""
+def words_of(data: np.ndarray, rows: np.ndarray, table: np.ndarray = WORD_BYTES,
+             kinds: np.ndarray | None = None) -> Words:
+    """Split rows of UTF-8 bytes at the bytes that `table` maps to 0.
+
+    `kinds` gives some bytes a kind above 0; words are also cut between two
+    neighbouring bytes of different kinds above 0.
+    """
     low = table[data]
     inside = np.concatenate(([False], low > 0, [False]))
     edge = inside[1:] != inside[:-1]
     starts_at = edge & inside[1:]
     ends_at = edge & inside[:-1]
     cuts = rows[1:-1]
+    if kinds is not None:
+        kind = kinds[data]
+        cuts = np.union1d(cuts, np.flatnonzero((kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)) + 1)
     joined = cuts[inside[cuts] & inside[cuts + 1]]  # words that touch across two rows
     starts_at[joined] = True
     ends_at[joined] = True
