@@ -28,7 +28,7 @@ def stored(df: DataFrame, name: str = "stage", seen: Observation | None = None,
     schema = df.schema
     if seen is not None:
         df = df.observe(seen, *[c.alias(k) for k, c in metrics.items()])
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
 
 

@@ -22,7 +22,7 @@ from retentio.llm.words import ragged, slices, words_of
 END_ID = 1
 CACHE_IDS = 8_000_000
 CHUNKS_AT_ONCE = 4_000
-ROWS_PER_FILE = 200_000
+ROWS_PER_FILE = 50_000
 
 # Texts are cut at ASCII white space and between ASCII letters and signs, which no token of a word tokenizer
 # crosses. Signs of contractions and special tokens (' < | >) stay with their neighbours.
