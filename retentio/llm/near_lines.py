@@ -1,8 +1,8 @@
 """Lines that repeat across documents, exactly or within a few edits.
 
 Every distinct line is cut into one more segment than edits are allowed, so two
-similar lines share at least one segment. Segments are looked up by length,
-number and content at the few places where an alignment within the edits can
+similar lines share at least one segment. Segments are looked up by number,
+length and content at the few places where an alignment within the edits can
 put them. Pairs that meet are confirmed by the banded edit distance. Everything
 is plain DataFrame expressions.
 """
@@ -16,39 +16,59 @@ from retentio.llm.graphs import rekey, stored
 
 EDITS = 2
 LEAST_CHARS = 20   # shorter lines repeat only if they are equal
+BROADCAST_KEYS = 1_000_000  # most line keys that are broadcast; more are joined by a shuffle
 
 
-def _segment(line: Column, length: Column, number: int, shift: int, edits: int) -> Column:
-    """Hash of segment `number` (from 0) of a line of `length`, taken from `line` at its place plus `shift`."""
-    parts = edits + 1
-    size, rest = F.floor(length / parts).cast("int"), (length % parts).cast("int")
-    longer = F.greatest(F.lit(0), rest - (parts - number))      # longer segments before this one
-    start = 1 + number * size + longer + shift
-    return F.xxhash64(F.lit(number), length, F.substring(line, start, size + (rest >= parts - number).cast("int")))
+def _size(length: Column, edits: int) -> Column:
+    """Length of a segment: an even share of the line, rounded down to steps of about a tenth.
+
+    Lines within a few characters of each other then mostly have segments of
+    the same length.
+    """
+    share = F.floor(length / (edits + 1))
+    step = F.greatest(F.lit(edits + 1), F.floor(F.pow(F.lit(2.0), F.floor(F.log2(share)) - 3)))
+    return F.greatest(F.lit(1), share - F.pmod(share, step)).cast("int")
 
 
-def _probes(edits: int) -> list[tuple[int, int, int]]:
-    """(length difference, segment, shift) of all places that a line must probe.
+def _segments(line: Column, length: Column, size: Column, edits: int, shifted: bool) -> list[Column]:
+    """Hashes of the segments of a line, at their own places or at all places that edits can shift them to.
 
-    With d characters more than the indexed line, segment i can be shifted by at
-    most i edits from the left, and by at most edits - i from the right.
+    The first half of the segments is placed from the start of the line, the
+    rest from its end. If no segment before this one matches, each holds an
+    edit, so this one is shifted by at most as many; the same holds from the end.
     """
-    return [(d, i, shift) for d in range(edits + 1) for i in range(edits + 1)
-            for shift in range(max(-i, d - (edits - i)), min(i, d + edits - i) + 1)]
+    out = []
+    for i in range(edits + 1):
+        reach = min(i, edits - i) if shifted else 0
+        start = F.lit(1) + i * size if i <= edits // 2 else length - (edits + 1 - i) * size + 1
+        out += [F.xxhash64(F.lit(i), size, F.substring(line, start + shift, size)) for shift in range(-reach, reach + 1)]
+    return out
 
 
 def similar_lines(lines: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """Pairs (a, b) of keys of different lines within `edits` edits; needs the columns key and line."""
-    long = lines.where(F.length("line") >= least_chars).select("key", "line", F.length("line").alias("n"))
+    """Pairs (a, b) of keys of different lines within `edits` edits.
+
+    `lines` has the columns key and line and may repeat rows; it is read twice,
+    the second time only for lines that share a segment with another.
+    """
     line, n = F.col("line"), F.col("n")
-    entries = long.select(F.col("key").alias("a"), F.explode(F.array(
-        *[_segment(line, n, i, 0, edits) for i in range(edits + 1)])).alias("segment"))
-    probes = long.select(F.col("key").alias("b"), F.explode(F.array(
-        *[F.struct(_segment(line, n - d, i, shift, edits).alias("hash"), F.lit(d).alias("less"))
-          for d, i, shift in _probes(edits)])).alias("probe")).select("b", "probe.*")
-    pairs = entries.join(probes, (F.col("segment") == F.col("hash")) & (
-        (F.col("a") < F.col("b")) | ((F.col("less") > 0) & (F.col("a") != F.col("b"))))).select("a", "b").distinct()
-    side = lambda name: lines.select(F.col("key").alias(name), F.col("line").alias(f"line_{name}"))
+    size, smaller = _size(n, edits), _size(n - edits, edits)
+    shifted = F.array(*_segments(line, n, F.col("size"), edits, True))
+    others = F.array(*_segments(line, n, F.col("smaller"), edits, True))
+    cut = stored(lines.where(F.length("line") >= least_chars).distinct().withColumn("n", F.length("line"))
+                 .withColumns({"size": size, "smaller": smaller}).select(
+        "key", "n", F.array(*_segments(line, n, F.col("size"), edits, False)).alias("segments"),
+        F.when(F.col("size") == F.col("smaller"), shifted).otherwise(F.concat(shifted, others)).alias("probes")), "segments")
+    entries = cut.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.explode("segments").alias("segment"))
+    probes = cut.select(F.col("key").alias("b"), F.col("n").alias("n_b"), F.explode("probes").alias("probe"))
+    pairs = stored(entries.join(probes, (F.col("segment") == F.col("probe")) & (F.col("a") != F.col("b"))
+                                & F.col("n_a").between(F.col("n_b") - edits, F.col("n_b")))
+                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("_wanted")).distinct(), "wanted")
+    few = wanted.count() <= BROADCAST_KEYS
+    texts = stored(lines.join(F.broadcast(wanted) if few else wanted, F.col("key") == F.col("_wanted"), "left_semi")
+                   .select("key", "line").distinct(), "texts")
+    side = lambda name: texts.select(F.col("key").alias(name), F.col("line").alias(f"line_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(
         F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b")
 
@@ -64,17 +84,18 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS, least_chars: int =
         documents = documents.withColumn("_row", F.monotonically_increasing_id())
     split = documents.select("doc_id", "_row", F.posexplode_outer(F.split("text", "\n")).alias("at", "line"))
     blank = F.coalesce(F.trim("line") == "", F.lit(True))
-    placed = stored(split.select("doc_id", "_row", "at", "line", F.when(~blank, F.xxhash64("line")).alias("key")), "lines")
+    keyed = split.select("doc_id", "_row", "at", "line", F.when(~blank, F.xxhash64("line")).alias("key"))
+    placed = stored(keyed.drop("line"), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row", "at")
-    lines = stored(placed.where("key is not null").groupBy("key", "line").agg(F.min(place).alias("place")), "distinct")
-    pairs = similar_lines(lines, edits, least_chars)
+    lines = stored(placed.where("key is not null").groupBy("key").agg(F.min(place).alias("place")), "distinct")
+    pairs = stored(similar_lines(keyed.where("key is not null").select("key", "line"), edits, least_chars), "near")
     places = lambda name: lines.select(F.col("key").alias(name), F.col("place").alias(f"place_{name}"))
     later = pairs.join(places("a"), "a").join(places("b"), "b").select(
         F.when(F.col("place_a") > F.col("place_b"), F.col("a")).otherwise(F.col("b")).alias("near")).distinct()
     known = stored(lines.select("key", "place").join(later, F.col("key") == F.col("near"), "left").select(
         F.col("key").alias("_key"), F.col("near").isNotNull().alias("near"), F.col("place").alias("first")), "known")
     again = F.col("near") | (F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row", "at") != F.col("first"))
-    marked = placed.drop("line").join(known, F.col("key") == F.col("_key"), "left")
+    marked = placed.join(known, F.col("key") == F.col("_key"), "left")
     return marked.groupBy("_row", "doc_id").agg(
         F.count("at").alias("n_lines"), F.array_sort(F.collect_list(F.when(again, F.col("at")))).alias("removed"))
 
