@@ -45,32 +45,43 @@ def _segments(line: Column, length: Column, size: Column, edits: int, shifted: b
     return out
 
 
-def similar_lines(lines: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """Pairs (a, b) of keys of different lines within `edits` edits.
+def near_earlier_lines(lines: DataFrame, places: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
+    """Keys of the lines that have a different line within `edits` edits at an earlier place: column near.
 
-    `lines` has the columns key and line and may repeat rows; it is read twice,
-    the second time only for lines that share a segment with another.
+    `lines` has the columns key and line and may repeat rows; `places` has the
+    first place of each key. Lines are read twice, the second time only those
+    that share a segment with another. Whether an earlier line is near is a semi
+    join, so a group of similar lines never turns into all its pairs.
     """
     line, n = F.col("line"), F.col("n")
-    size, smaller = _size(n, edits), _size(n - edits, edits)
     shifted = F.array(*_segments(line, n, F.col("size"), edits, True))
     others = F.array(*_segments(line, n, F.col("smaller"), edits, True))
     cut = stored(lines.where(F.length("line") >= least_chars).distinct().withColumn("n", F.length("line"))
-                 .withColumns({"size": size, "smaller": smaller}).select(
-        "key", "n", F.array(*_segments(line, n, F.col("size"), edits, False)).alias("segments"),
+                 .withColumns({"size": _size(n, edits), "smaller": _size(n - edits, edits)}).select(
+        "key", F.array(*_segments(line, n, F.col("size"), edits, False)).alias("segments"),
         F.when(F.col("size") == F.col("smaller"), shifted).otherwise(F.concat(shifted, others)).alias("probes")), "segments")
-    entries = cut.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.explode("segments").alias("segment"))
-    probes = cut.select(F.col("key").alias("b"), F.col("n").alias("n_b"), F.explode("probes").alias("probe"))
-    pairs = stored(entries.join(probes, (F.col("segment") == F.col("probe")) & (F.col("a") != F.col("b"))
-                                & F.col("n_a").between(F.col("n_b") - edits, F.col("n_b")))
-                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("_wanted")).distinct(), "wanted")
+    entries = cut.select("key", F.explode("segments").alias("segment"))
+    probes = cut.select("key", F.explode("probes").alias("segment"))
+    owners = entries.groupBy("segment").agg(F.min("key").alias("low"), F.max("key").alias("high")).select(
+        rekey("segment").alias("_segment"), "low", "high")
+    probes = stored(probes.join(owners, F.col("segment") == F.col("_segment")).where(
+        (F.col("key") != F.col("low")) | (F.col("key") != F.col("high"))).select("key", "segment"), "probes")
+    met = probes.select("segment").distinct().select(rekey("segment").alias("_segment"))
+    entries = stored(entries.join(met, F.col("segment") == F.col("_segment"), "left_semi"), "entries")
+
+    wanted = stored(probes.select("key").union(entries.select("key")).distinct().select(F.col("key").alias("_wanted")), "wanted")
     few = wanted.count() <= BROADCAST_KEYS
-    texts = stored(lines.join(F.broadcast(wanted) if few else wanted, F.col("key") == F.col("_wanted"), "left_semi")
-                   .select("key", "line").distinct(), "texts")
-    side = lambda name: texts.select(F.col("key").alias(name), F.col("line").alias(f"line_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(
-        F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b")
+    texts = lines.join(F.broadcast(wanted) if few else wanted, F.col("key") == F.col("_wanted"), "left_semi").distinct()
+    texts = stored(texts.join(places.select(rekey("key").alias("_key"), "place"), F.col("key") == F.col("_key")).select(
+        rekey("key").alias("_key"), "line", "place"), "texts")
+    with_text = lambda rows, name: rows.join(texts, F.col("key") == F.col("_key")).select(
+        F.col("key").alias(f"key_{name}"), F.col("segment").alias(f"segment_{name}"), F.col("line").alias(f"line_{name}"),
+        F.col("place").alias(f"place_{name}"))
+    a, b = with_text(entries, "a"), with_text(probes, "b")
+    near = (F.col("segment_a") == F.col("segment_b")) & (F.abs(F.length("line_a") - F.length("line_b")) <= edits)
+    close = F.levenshtein("line_a", "line_b", edits) >= 0
+    later = a.join(b, near & (F.col("place_a") > F.col("place_b")) & close, "left_semi").select(F.col("key_a").alias("near"))
+    return later.union(b.join(a, near & (F.col("place_b") > F.col("place_a")) & close, "left_semi").select("key_b")).distinct()
 
 
 def repeated_lines(documents: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -88,10 +99,7 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS, least_chars: int =
     placed = stored(keyed.drop("line"), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row", "at")
     lines = stored(placed.where("key is not null").groupBy("key").agg(F.min(place).alias("place")), "distinct")
-    pairs = stored(similar_lines(keyed.where("key is not null").select("key", "line"), edits, least_chars), "near")
-    places = lambda name: lines.select(F.col("key").alias(name), F.col("place").alias(f"place_{name}"))
-    later = pairs.join(places("a"), "a").join(places("b"), "b").select(
-        F.when(F.col("place_a") > F.col("place_b"), F.col("a")).otherwise(F.col("b")).alias("near")).distinct()
+    later = near_earlier_lines(keyed.where("key is not null").select("key", "line"), lines, edits, least_chars)
     known = stored(lines.select("key", "place").join(later, F.col("key") == F.col("near"), "left").select(
         F.col("key").alias("_key"), F.col("near").isNotNull().alias("near"), F.col("place").alias("first")), "known")
     again = F.col("near") | (F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row", "at") != F.col("first"))
