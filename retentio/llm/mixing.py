@@ -21,7 +21,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK = 64
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 1_000_000
 SEED = 17
 
 
