@@ -150,13 +150,18 @@ def near_copy_links(nodes: DataFrame, sets_of, similarity: float = SIMILARITY, p
             pairs = members.where((F.col("component") != F.col("pivot.component")) & near(F.col("words"), F.col("pivot.words"))) \
                 .select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
             members = members.where("node <> pivot.node").drop("pivot")
+            pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            found = verified(pairs, sets, similarity)
         else:
-            other = members.select(F.col("key").alias("_key"), F.col("node").alias("b"), F.col("words").alias("_words"),
-                                   F.col("component").alias("_component"))
-            pairs = members.join(other, (F.col("key") == F.col("_key")) & (F.col("component") < F.col("_component"))
-                                 & near(F.col("words"), F.col("_words"))).select(F.col("node").alias("a"), "b")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        new = stored(verified(pairs, sets, similarity), "links")
+            # The sets are compared in the join itself, so that only links leave it.
+            full = members.join(sets, F.col("node") == F.col("set_key")).select("key", "node", "words", "component", "shingles")
+            other = full.select(*[F.col(c).alias(f"{c}_b") for c in full.columns])
+            common = F.size(F.array_intersect("shingles", "shingles_b"))
+            found = full.join(other, (F.col("key") == F.col("key_b")) & (F.col("component") < F.col("component_b"))
+                              & near(F.col("words"), F.col("words_b"))
+                              & (common * (1 + similarity) >= similarity * (F.col("words") + F.col("words_b")) - 1e-6)
+                              ).select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
+        new = stored(found, "links")
         links = new if links is None else links.unionByName(new)
     return links
 
