@@ -24,6 +24,7 @@ from retentio.llm.words import slices, words_of
 PRIOR = 0.1
 CLEAR = 3.0
 MOST_TOKENS = 100_000
+MOST_LABELS = 200_000  # labels to learn from; so many are broadcast to the texts
 PENALTY = 0.05
 TOXIC_FROM = 0.7
 SEGMENTS = "score double, segments array<struct<first:long,last:long,gain:double>>"
@@ -177,11 +178,17 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def some_labels(labels: DataFrame, most: int = MOST_LABELS) -> DataFrame:
+    """At most about `most` labels, chosen by a hash of doc_id."""
+    share = min(1.0, most / max(labels.count(), 1))
+    return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels outside the held-out third."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    known = documents.join(labels.where(~held_out(F.col("doc_id"))), "doc_id")
+    known = documents.join(F.broadcast(some_labels(labels.where(~held_out(F.col("doc_id"))))), "doc_id")
     found = find_toxic(documents, learn(known.select("text", "toxic")))
     score = F.col("toxicity.score")
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"),
