@@ -3,8 +3,8 @@
 Input rows are (line_id, file_name, line_no, line). A line is *good* when,
 ignoring surrounding white space, it is exactly one JSON object. Spark's JSON
 reader stops after the first value of a line, so "exactly one" is checked by
-parsing the line wrapped in brackets as an array: trailing text or a second
-object makes that array invalid or longer than one.
+parsing the line as the first element of an array whose second element is the
+line's MD5: only if the line is one value does the array end with that digest.
 
 Bad lines get a reason: 'empty', 'not_object' (valid JSON, not an object) or
 'unparsable'.
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from retentio.config import LOG_COLUMNS, REQUIRED_FIELDS
 
 LINE_KEYS = ("line_id", "file_name", "line_no")
-_STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+# What comes before a bare number, whole strings included, and the number.
+_BARE_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 _AS_TEXT = ", ".join(f"`{name}` string" for name, _ in LOG_COLUMNS)
 
 
@@ -29,7 +31,9 @@ def _trimmed() -> Column:
 def classify(lines: DataFrame) -> DataFrame:
     """Lines with `reason` (null for good lines) and the trimmed text `__text`."""
     text = _trimmed()
-    one_value = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)) == 1
+    digest = F.md5(text.cast("binary"))
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT)
+    one_value = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == digest)
     reason = (F.when(F.col("line").isNull() | (text == ""), F.lit("empty"))
               .when(~F.coalesce(one_value, F.lit(False)), F.lit("unparsable"))
               .when(~text.startswith("{"), F.lit("not_object")))
@@ -120,10 +124,11 @@ def profile(lines: DataFrame, first_n: int = 25) -> DataFrame:
     counts = c.agg(F.count("*").alias("lines_read"), F.count_if(F.col("reason").isNull()).alias("records")) \
         .collect()[0]
     good = c.filter(F.col("reason").isNull())
-    keys = F.json_object_keys("__text")
-    unique_keys = F.size(keys) == F.size(F.array_distinct(keys))
-    kv = good.select(F.explode(F.when(unique_keys, F.from_json("__text", "map<string,string>", _STRICT)))
-                     .alias("field", "text"))
+    quoted = F.regexp_replace("__text", _BARE_NUMBER, '$1"$2"')
+    entries = good.select(F.map_entries(F.from_json(quoted, "map<string,string>", _STRICT)).alias("all"))
+    # Of a repeated key the last value counts.
+    last = F.filter("all", lambda e, i: ~F.exists(F.slice("all", i + 2, F.size("all")), lambda x: x["key"] == e["key"]))
+    kv = entries.select(F.explode(last).alias("e")).select(F.col("e.key").alias("field"), F.col("e.value").alias("text"))
     pairs = kv.select("field", "text", F.col("text").isNull().alias("is_null")).distinct()
     ranked = pairs.filter(~F.col("is_null")).select(
         "field", "text",
