@@ -111,13 +111,13 @@ def mixture(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: f
         "_end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     count = F.greatest(F.ceil(F.col("_shard_size") / block), F.lit(1)).cast("long")
     placed = placed.withColumns({"_start": F.col("_end") - F.col("size"), "_count": count}).withColumns({
-        "_quota": F.least("_quota", most * F.col("_count")),
+        "_want": F.least(F.col("_quota") * block, most * F.col("_shard_size")),
+        "_all": F.greatest(F.col("_shard_size"), F.lit(1)),
         "_first": F.pmod(F.xxhash64(F.lit(seed), "_name", "_shard"), F.col("_count")) * block,
-    }).withColumns({"rounds": F.floor(F.col("_quota") / F.col("_count")),
-                    "_run": F.pmod("_quota", "_count") * block})
+    }).withColumns({"rounds": F.floor(F.col("_want") / F.col("_all")), "_run": F.pmod("_want", "_all")})
     span = lambda low, high: (F.greatest(F.lit(0), F.least(low - F.col("_start"), F.col("size"))),
                               F.greatest(F.lit(0), F.least(high - F.col("_start"), F.col("size"))))
-    wrapped = F.col("_first") + F.col("_run") - F.col("_count") * block
+    wrapped = F.col("_first") + F.col("_run") - F.col("_all")
     from_1, to_1 = span(F.col("_first"), F.col("_first") + F.col("_run"))
     from_2, to_2 = span(F.lit(0), F.greatest(F.lit(0), wrapped))
     return placed.withColumns({"from_1": from_1, "to_1": to_1, "from_2": from_2, "to_2": to_2}).withColumn(
