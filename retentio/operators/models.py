@@ -1,23 +1,21 @@
-"""Churn classifiers as MLlib estimators, with the settings of each model family.
+"""Churn classifiers: boosted trees, forests and a calibrated linear SVM, with the settings of each family.
 
-A family maps search-grid parameters (named as in the grids) onto an MLlib
-learner and knows how to rebalance classes. ``fit`` returns a fitted model
-that scores a DataFrame with a ``features`` vector column into ``p``, the
-churn probability. Fits are distributed Spark jobs; only class counts,
-scaling statistics and model parameters reach the driver.
-
-Parameters without an exact MLlib counterpart are mapped as documented on
-each family; none is silently dropped.
+A family maps search-grid parameters (named as in the grids) onto a learner and
+knows how to rebalance classes. ``fit_all`` fits many (fold, parameters) pairs
+in shared Spark jobs. A fitted model holds plain arrays and scores a DataFrame
+with a ``features`` vector column into ``p``, the churn probability, in one
+pass. Only class counts, splits and model parameters reach the driver.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClassifier
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.ml.stat import Summarizer
@@ -25,10 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.operators import calibration, sampling
-
-
-def _prob(model_out: DataFrame) -> DataFrame:
-    return model_out.withColumn("p", vector_to_array("probability")[1])
+from retentio.operators.trees import Chain, Trees, grow
 
 
 def _class_counts(train: DataFrame) -> tuple[int, int]:
@@ -40,95 +35,89 @@ def _weighted(train: DataFrame, w0: float, w1: float) -> DataFrame:
     return train.withColumn("w", F.when(F.col("label") == 1, F.lit(float(w1))).otherwise(F.lit(float(w0))))
 
 
+def _standardized(df: DataFrame, mean: list[float], std: list[float]) -> DataFrame:
+    m = F.array(*[F.lit(float(v)) for v in mean])
+    s = F.array(*[F.lit(float(v)) for v in std])
+    z = F.zip_with(F.zip_with(vector_to_array("features"), m, lambda a, b: F.struct(a.alias("a"), b.alias("b"))), s,
+                   lambda ab, d: F.when(d > 0, (ab["a"] - ab["b"]) / d).otherwise(F.lit(0.0)))
+    return df.withColumn("features", array_to_vector(z))
+
+
+def _logistic(x: np.ndarray) -> np.ndarray:
+    return 1.0 / (1.0 + np.exp(-np.clip(x, -500, 500)))
+
+
+@dataclass
+class Margin:
+    """A linear classifier with its calibration: sigmoid (slope, offset) or isotonic (margins, probabilities)."""
+
+    weights: list[float]
+    bias: float
+    method: str
+    first: float | list[float]
+    second: float | list[float]
+
+    def probability(self, x: np.ndarray) -> np.ndarray:
+        margin = x @ np.array(self.weights) + self.bias
+        if self.method == "sigmoid":
+            return _logistic(-(self.first * margin + self.second))
+        return np.interp(margin, self.first, self.second)
+
+
 @dataclass
 class FittedModel:
-    """A fitted family model: one or more MLlib models plus calibration, and how to score."""
+    """A fitted family model and how to score with it."""
 
     family: str
     params: dict
-    parts: list = field(default_factory=list)
-    calibrators: list = field(default_factory=list)
+    trees: list[Trees] = field(default_factory=list)
+    margins: list[Margin] = field(default_factory=list)
     scaler: tuple | None = None
     threshold: float | None = None
 
-    def _scaled(self, df: DataFrame) -> DataFrame:
-        if self.scaler is None:
-            return df
-        mean, std = self.scaler
-        m = F.array(*[F.lit(float(v)) for v in mean])
-        s = F.array(*[F.lit(float(v)) for v in std])
-        x = vector_to_array("features")
-        z = F.zip_with(F.zip_with(x, m, lambda a, b: F.struct(a.alias("a"), b.alias("b"))), s,
-                       lambda ab, d: F.when(d > 0, (ab["a"] - ab["b"]) / d).otherwise(F.lit(0.0)))
-        return df.withColumn("features", array_to_vector(z))
+    def probability(self, x: np.ndarray) -> np.ndarray:
+        """Churn probability of each row of a feature matrix."""
+        if self.margins:
+            mean, std = np.array(self.scaler[0]), np.array(self.scaler[1])
+            x = np.where(std > 0, (x - mean) / np.where(std > 0, std, 1.0), 0.0)
+            return np.clip(np.mean([m.probability(x) for m in self.margins], axis=0), 0.0, 1.0)
+        values = [t.values(x).sum(axis=0) for t in self.trees]
+        if FAMILIES[self.family].boosted:
+            return _logistic(values[0])
+        return np.clip(np.mean(values, axis=0), 0.0, 1.0)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """df (one row per userId) with `p`, the churn probability, and `predicted` (p > 0.5)."""
-        base = self._scaled(df)
-        if self.family in ("linear_svm", "balanced_forest"):
-            probs = []
-            for i, model in enumerate(self.parts):
-                scored = model.transform(base)
-                if self.family == "balanced_forest":
-                    probs.append(_prob(scored).select("userId", F.col("p").alias(f"__p{i}")))
-                    continue
-                scored = scored.withColumn("__m", vector_to_array("rawPrediction")[1])
-                cal = self.calibrators[i]
-                if cal[0] == "sigmoid":
-                    pc = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(cal[1]) * F.col("__m") + F.lit(cal[2])))
-                    probs.append(scored.select("userId", pc.alias(f"__p{i}")))
-                else:
-                    iso = cal[1].transform(scored.select("userId", array_to_vector(F.array("__m")).alias("__mv")))
-                    probs.append(iso.select("userId", F.col("__iso").alias(f"__p{i}")))
-            joined = probs[0]
-            for part in probs[1:]:
-                joined = joined.join(part, "userId")
-            mean = sum([F.col(f"__p{i}") for i in range(len(probs))], F.lit(0.0)) / F.lit(float(len(probs)))
-            res = df.join(joined.select("userId", mean.alias("p")), "userId")
-        else:
-            res = _prob(self.parts[0].transform(base)).drop("rawPrediction", "probability", "prediction")
-        res = res.withColumn("p", F.least(F.greatest(F.col("p"), F.lit(0.0)), F.lit(1.0)))
-        return res.withColumn("predicted", (F.col("p") > 0.5).cast("int"))
+        """df with `p`, the churn probability, and `predicted` (p > 0.5)."""
+        def score(x: pd.Series) -> pd.Series:
+            return pd.Series(self.probability(np.stack(x.to_numpy())) if len(x) else [], dtype=float)
+
+        p = F.pandas_udf(score, "double")(vector_to_array("features"))
+        return df.withColumn("p", p).withColumn("predicted", (F.col("p") > 0.5).cast("int"))
 
     def importances(self, names) -> list[tuple[str, float]]:
-        """(feature, importance) pairs: split importances of trees or |coefficients| of the first SVM."""
-        if not self.parts:
+        """(feature, importance) pairs: shares of the trees' split gains, or |coefficients| of the first SVM."""
+        if self.margins:
+            return [(n, abs(float(v))) for n, v in zip(names, self.margins[0].weights)]
+        if not self.trees:
             return []
-        if self.family == "linear_svm":
-            values = [abs(v) for v in self.parts[0].coefficients.toArray()]
-        elif self.family == "balanced_forest":
-            arrs = [m.featureImportances.toArray() for m in self.parts]
-            values = [sum(a[i] for a in arrs) / len(arrs) for i in range(len(names))]
-        else:
-            values = self.parts[0].featureImportances.toArray().tolist()
-        return list(zip(names, [float(v) for v in values]))
+        total = np.zeros(len(names))
+        for t in self.trees:
+            inner = t.feature >= 0
+            np.add.at(total, t.feature[inner], t.gain[inner])
+        return [(n, float(v)) for n, v in zip(names, total / (total.sum() or 1.0))]
 
     def save(self, path: str, spark) -> None:
-        """Save every MLlib part under `path` with a metadata table (family, params, threshold)."""
-        for i, model in enumerate(self.parts):
-            model.write().overwrite().save(f"{path}/part-{i}")
-        for i, cal in enumerate(self.calibrators):
-            if cal[0] == "isotonic":
-                cal[1].write().overwrite().save(f"{path}/calibrator-{i}")
-        meta = {"family": self.family, "params": self.params, "threshold": self.threshold,
-                "n_parts": len(self.parts), "scaler": self.scaler,
-                "calibrators": [c if c[0] == "sigmoid" else ["isotonic"] for c in self.calibrators]}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(f"{path}/metadata")
+        """Save the model with its parameters and threshold as one JSON row under `path`."""
+        meta = {"family": self.family, "params": self.params, "threshold": self.threshold, "scaler": self.scaler,
+                "margins": [asdict(m) for m in self.margins],
+                "trees": [{k: a.tolist() for k, a in vars(t).items()} for t in self.trees]}
+        spark.createDataFrame([(json.dumps(meta),)], "model string").write.mode("overwrite").parquet(path)
 
     @staticmethod
     def load(path: str, spark) -> "FittedModel":
-        from pyspark.ml.classification import (GBTClassificationModel, LinearSVCModel,
-                                               RandomForestClassificationModel)
-        from pyspark.ml.regression import IsotonicRegressionModel
-        meta = json.loads(spark.read.json(f"{path}/metadata").collect()[0].meta)
-        loader = {"linear_svm": LinearSVCModel, "random_forest": RandomForestClassificationModel,
-                  "balanced_forest": RandomForestClassificationModel}.get(meta["family"], GBTClassificationModel)
-        parts = [loader.load(f"{path}/part-{i}") for i in range(meta["n_parts"])]
-        cals = []
-        for i, c in enumerate(meta["calibrators"]):
-            cals.append(tuple(c) if c[0] == "sigmoid" else ("isotonic", IsotonicRegressionModel.load(f"{path}/calibrator-{i}")))
-        scaler = tuple(meta["scaler"]) if meta["scaler"] else None
-        return FittedModel(meta["family"], meta["params"], parts, cals, scaler, meta["threshold"])
+        meta = json.loads(spark.read.parquet(path).collect()[0].model)
+        return FittedModel(meta["family"], meta["params"], [Trees(**{k: np.array(a) for k, a in t.items()}) for t in meta["trees"]],
+                           [Margin(**m) for m in meta["margins"]], meta["scaler"], meta["threshold"])
 
 
 class Family:
@@ -136,89 +125,83 @@ class Family:
 
     name = ""
     defaults: dict = {}
+    boosted = False
 
-    def __init__(self, seed: int = 42, parallelism: int = 4):
+    def __init__(self, seed: int = 42):
         self.seed = seed
-        self.parallelism = parallelism
 
     def settings(self, params: dict | None) -> dict:
-        merged = dict(self.defaults)
-        merged.update({k: v for k, v in (params or {}).items()})
-        return merged
+        return self.defaults | (params or {})
 
     def prepare(self, train: DataFrame) -> DataFrame:
-        """Trial-independent preparation of a fold's training rows (resampling); identity by default."""
+        """Resampling of the training rows of all folds that no parameter changes; identity by default."""
         return train
 
-    def fit(self, train: DataFrame, params: dict | None = None, prepared: bool = False) -> FittedModel:
+    def chains(self, fold: int, n0: int, n1: int, p: dict) -> list[Chain]:
+        """The trees that the model needs on a fold with n0 other users and n1 churners."""
         raise NotImplementedError
 
+    def fit_all(self, train: DataFrame, jobs: list[tuple[int, dict]]) -> list[FittedModel]:
+        """One model per (fold, parameters) pair, fitted on that fold's rows of `train`.
 
-def _child_weight_rows(w: float) -> int:
-    # A minimum hessian sum w on log loss starts at 0.25 per row: about 4w rows per child.
-    return max(1, int(math.ceil(4.0 * float(w))))
+        Models that differ only in their number of trees share the trees they have in common.
+        """
+        counts = {r.fold: (r.n0, r.n1) for r in train.groupBy("fold").agg(
+            F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1")).collect()}
+        needed = [self.chains(fold, *counts.get(fold, (0, 0)), self.settings(params)) for fold, params in jobs]
+        longest: dict[Chain, int] = {}
+        for chain in (c for chains in needed for c in chains):
+            key = replace(chain, trees=0)
+            longest[key] = max(longest.get(key, 0), chain.trees)
+        grown = dict(zip(longest, grow(train, [replace(k, trees=n) for k, n in longest.items()])))
+        return [FittedModel(self.name, self.settings(params), [grown[replace(c, trees=0)].part(0, c.trees) for c in chains])
+                for (_, params), chains in zip(jobs, needed)]
+
+    def fit(self, train: DataFrame, params: dict | None = None) -> FittedModel:
+        """One model on all rows of `train`."""
+        return self.fit_all(self.prepare(train.withColumn("fold", F.lit(1))), [(1, params or {})])[0]
 
 
 class BoostedWeighted(Family):
-    """Gradient-boosted trees, churners weighted n0 / n1 (min child weight as rows)."""
+    """Gradient-boosted trees, churners weighted n0 / n1; children need a minimum weight (hessian)."""
 
     name = "boosted_weighted"
     defaults = {"n_estimators": "50", "max_depth": "3", "learning_rate": "0.01", "min_child_weight": "5"}
+    boosted = True
 
-    def fit(self, train, params=None, prepared=False):
-        p = self.settings(params)
-        n0, n1 = _class_counts(train)
-        w1 = n0 / n1 if n1 else 1.0
-        gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="w",
-                            maxIter=int(float(p["n_estimators"])), maxDepth=int(float(p["max_depth"])),
-                            stepSize=float(p["learning_rate"]),
-                            minInstancesPerNode=_child_weight_rows(p["min_child_weight"]), seed=self.seed)
-        return FittedModel(self.name, p, [gbt.fit(_weighted(train, 1.0, w1))])
+    def chains(self, fold, n0, n1, p):
+        return [Chain(fold, int(p["n_estimators"]), int(p["max_depth"]), rate=float(p["learning_rate"]), ridge=1.0,
+                      min_weight=float(p["min_child_weight"]), class_weights=(1.0, n0 / n1 if n0 and n1 else 1.0),
+                      seed=self.seed)]
 
 
-class BoostedSmote(Family):
+class BoostedSmote(BoostedWeighted):
     """SMOTE over-sampling of churners, then unweighted gradient-boosted trees."""
 
     name = "boosted_smote"
-    defaults = {"n_estimators": "50", "max_depth": "3", "learning_rate": "0.01", "min_child_weight": "5"}
 
     def prepare(self, train):
-        arrays = train.select(F.lit(1).alias("fold"), "userId", F.col("label").cast("int").alias("churn"),
+        arrays = train.select("fold", "userId", F.col("label").cast("int").alias("churn"),
                               vector_to_array("features").alias("x"))
-        balanced = sampling.smote(arrays, seed=self.seed)
-        return balanced.select(F.col("churn").cast("double").alias("label"),
-                               array_to_vector("features").alias("features"))
+        return sampling.smote(arrays, seed=self.seed).select(
+            "fold", F.col("churn").cast("double").alias("label"), array_to_vector("features").alias("features"))
 
-    def fit(self, train, params=None, prepared=False):
-        p = self.settings(params)
-        rows = train if prepared else self.prepare(train)
-        gbt = GBTClassifier(featuresCol="features", labelCol="label",
-                            maxIter=int(float(p["n_estimators"])), maxDepth=int(float(p["max_depth"])),
-                            stepSize=float(p["learning_rate"]),
-                            minInstancesPerNode=_child_weight_rows(p["min_child_weight"]), seed=self.seed)
-        return FittedModel(self.name, p, [gbt.fit(rows)])
+    def chains(self, fold, n0, n1, p):
+        return [replace(c, class_weights=(1.0, 1.0)) for c in super().chains(fold, n0, n1, p)]
 
 
 class BoostedBalanced(Family):
-    """Gradient-boosted trees with balanced weights n / (2 n_c); rows per leaf as min instances.
-
-    The leaf-count cap (7) has no MLlib counterpart; depth 3 allows at most 8 leaves.
-    """
+    """Gradient-boosted trees with balanced weights n / (2 n_c), at most 7 leaves a tree and a minimum of rows a leaf."""
 
     name = "boosted_balanced"
     defaults = {"n_estimators": "50", "max_depth": "3", "learning_rate": "0.01", "min_child_samples": "10"}
+    boosted = True
 
-    def fit(self, train, params=None, prepared=False):
-        p = self.settings(params)
-        n0, n1 = _class_counts(train)
+    def chains(self, fold, n0, n1, p):
         n = n0 + n1
-        gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="w",
-                            maxIter=int(float(p["n_estimators"])), maxDepth=int(float(p["max_depth"])),
-                            stepSize=float(p["learning_rate"]),
-                            minInstancesPerNode=max(1, int(float(p["min_child_samples"]))), seed=self.seed)
-        w0 = n / (2.0 * n0) if n0 else 1.0
-        w1 = n / (2.0 * n1) if n1 else 1.0
-        return FittedModel(self.name, p, [gbt.fit(_weighted(train, w0, w1))])
+        return [Chain(fold, int(p["n_estimators"]), int(p["max_depth"]), rate=float(p["learning_rate"]),
+                      min_rows=int(p["min_child_samples"]), max_leaves=7,
+                      class_weights=(n / (2 * n0) if n0 else 1.0, n / (2 * n1) if n1 else 1.0), seed=self.seed)]
 
 
 class BoostedAutoBalanced(Family):
@@ -226,62 +209,33 @@ class BoostedAutoBalanced(Family):
 
     name = "boosted_auto_balanced"
     defaults = {"iterations": "50", "depth": "3", "learning_rate": "0.01", "min_data_in_leaf": "1"}
+    boosted = True
 
-    def fit(self, train, params=None, prepared=False):
-        p = self.settings(params)
-        n0, n1 = _class_counts(train)
-        nmax = max(n0, n1)
-        gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="w",
-                            maxIter=int(float(p["iterations"])), maxDepth=int(float(p["depth"])),
-                            stepSize=float(p["learning_rate"]),
-                            minInstancesPerNode=max(1, int(float(p["min_data_in_leaf"]))), seed=self.seed)
-        w0 = nmax / n0 if n0 else 1.0
-        w1 = nmax / n1 if n1 else 1.0
-        return FittedModel(self.name, p, [gbt.fit(_weighted(train, w0, w1))])
-
-
-def _forest_leaf(p: dict) -> int:
-    # A node needs min_samples_split rows to split; with children of at least
-    # ceil(split / 2) rows a split node always had that many.
-    return max(int(float(p["min_samples_leaf"])), int(math.ceil(float(p["min_samples_split"]) / 2.0)))
+    def chains(self, fold, n0, n1, p):
+        most = max(n0, n1)
+        return [Chain(fold, int(p["iterations"]), int(p["depth"]), rate=float(p["learning_rate"]), ridge=3.0,
+                      min_rows=int(p["min_data_in_leaf"]),
+                      class_weights=(most / n0 if n0 else 1.0, most / n1 if n1 else 1.0), seed=self.seed)]
 
 
 class RandomForest(Family):
-    """Unweighted random forest (bootstrap, sqrt features per split)."""
+    """Unweighted random forest: every tree sees a bootstrap sample, every split the square root of the features."""
 
     name = "random_forest"
     defaults = {"n_estimators": "50", "max_depth": "5", "min_samples_split": "10", "min_samples_leaf": "5"}
+    bag = "bootstrap"
 
-    def fit(self, train, params=None, prepared=False):
-        p = self.settings(params)
-        rf = RandomForestClassifier(featuresCol="features", labelCol="label",
-                                    numTrees=int(float(p["n_estimators"])), maxDepth=int(float(p["max_depth"])),
-                                    minInstancesPerNode=_forest_leaf(p), featureSubsetStrategy="sqrt",
-                                    seed=self.seed)
-        return FittedModel(self.name, p, [rf.fit(train)])
+    def chains(self, fold, n0, n1, p):
+        return [Chain(fold, 1, int(p["max_depth"]), boosted=False, min_rows=int(p["min_samples_leaf"]),
+                      min_split=int(p["min_samples_split"]), some_features=True, bag=self.bag, seed=self.seed * 100_003 + t)
+                for t in range(int(p["n_estimators"]))]
 
 
-class BalancedForest(Family):
+class BalancedForest(RandomForest):
     """Random forest whose trees each see all churners and an equal fresh sample of non-churners."""
 
     name = "balanced_forest"
-    defaults = dict(RandomForest.defaults)
-
-    def fit(self, train, params=None, prepared=False):
-        p = self.settings(params)
-        trees = int(float(p["n_estimators"]))
-        keyed = train.withColumn("churn", F.col("label").cast("int"))
-
-        def one(t: int):
-            bag = sampling.undersample_negatives(keyed, "userId", t, self.seed).drop("churn")
-            rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=1, bootstrap=False,
-                                        maxDepth=int(float(p["max_depth"])), minInstancesPerNode=_forest_leaf(p),
-                                        featureSubsetStrategy="sqrt", seed=self.seed + t)
-            return rf.fit(bag)
-
-        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
-            parts = list(pool.map(one, range(trees)))
-        return FittedModel(self.name, p, parts)
+    bag = "balanced"
 
 
 class LinearSvm(Family):
@@ -305,7 +259,10 @@ class LinearSvm(Family):
                         maxIter=int(float(p["max_iter"])), standardization=False, fitIntercept=True)
         return svc.fit(_weighted(rows, w0, w1))
 
-    def fit(self, train, params=None, prepared=False):
+    def fit_all(self, train, jobs):
+        return [self._fit(train.filter(F.col("fold") == fold), params) for fold, params in jobs]
+
+    def _fit(self, train: DataFrame, params: dict) -> FittedModel:
         p = self.settings(params)
         stats = train.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("features")).alias("s")) \
             .collect()[0].s
@@ -313,7 +270,7 @@ class LinearSvm(Family):
         mean = stats["mean"].toArray().tolist()
         std = [math.sqrt(max(v, 0.0) * (n - 1) / n) if n > 0 else 0.0 for v in stats["variance"].toArray()]
         fm = FittedModel(self.name, p, scaler=(mean, std))
-        scaled = fm._scaled(train)
+        scaled = _standardized(train, mean, std)
         n0, n1 = _class_counts(train)
         # Stratified folds need every class in every fitting part: with fewer
         # members than folds, use as many folds as the smaller class allows; with
@@ -335,11 +292,10 @@ class LinearSvm(Family):
                 iso = IsotonicRegression(featuresCol="__mv", labelCol="label", predictionCol="__iso").fit(
                     margins.select(array_to_vector(F.array("margin")).alias("__mv"),
                                    F.col("churn").cast("double").alias("label")))
-                fm.calibrators.append(("isotonic", iso))
+                fitted = ("isotonic", iso.boundaries.toArray().tolist(), iso.predictions.toArray().tolist())
             else:
-                a, b = calibration.platt_fit(margins)
-                fm.calibrators.append(("sigmoid", a, b))
-            fm.parts.append(model)
+                fitted = ("sigmoid", *map(float, calibration.platt_fit(margins)))
+            fm.margins.append(Margin(model.coefficients.toArray().tolist(), float(model.intercept), *fitted))
         return fm
 
 
@@ -347,7 +303,7 @@ FAMILIES = {f.name: f for f in (BoostedSmote, BoostedWeighted, BoostedBalanced,
                                  RandomForest, BalancedForest, LinearSvm)}
 
 
-def family(name: str, seed: int = 42, parallelism: int = 4) -> Family:
+def family(name: str, seed: int = 42) -> Family:
     if name not in FAMILIES:
         raise ValueError(f"unknown model family {name!r}; choose one of {sorted(FAMILIES)}")
-    return FAMILIES[name](seed=seed, parallelism=parallelism)
+    return FAMILIES[name](seed=seed)

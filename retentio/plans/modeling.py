@@ -1,107 +1,73 @@
 """Model jobs: walk-forward scoring, grid search, final model, scoring, importances, projection.
 
 The training table is built once per run (features, labels and split for all
-folds), assembled into a vector column and materialized; every fit of a
-search reads that one table. Fits of different (trial, fold) pairs are
-independent Spark jobs and are submitted concurrently.
+folds), assembled into a vector column and materialized; every fit of a search
+reads that one table. A ModelRun holds it. Every job takes an existing run, so
+that several jobs can share one, or builds its own from the current tables.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import PCA, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.config import TrainingConfig
+from retentio.config import DEFAULT_THRESHOLD, TrainingConfig
 from retentio.operators import evaluation, features, models, sampling, training, windows
 from retentio.plans.training import CONFIG, TrainingData
 from retentio.session import materialize
 from retentio.sources.tables import read_log, read_table
 
-PARALLEL_FITS = 16
-ROWS_PER_PARTITION = 200_000
+Trials = list[tuple[int, dict]]
 
 
 class ModelRun:
-    """Design matrix of one data folder, built once and shared by every fit."""
+    """Design matrix of one data folder under one configuration, built once and shared by every fit."""
 
     def __init__(self, spark: SparkSession, data_dir: str, config: TrainingConfig = CONFIG):
         self.spark = spark
-        self.data_dir = data_dir
         self.config = config
         self.data = TrainingData(read_log(spark, data_dir), config)
         folds = windows.schedule_frame(spark, config.schedule.cutoffs)
         wide = training.training_wide(self.data.features_wide, self.data.labels).join(self.data.split, "userId")
         design = training.assemble(wide.join(F.broadcast(folds), "cutoff"), features.EXTENDED_FEATURES)
-        design = materialize(design.select("fold", "cutoff", "userId", "split", F.col("churn").cast("int"),
-                                           F.col("churn").cast("double").alias("label"), "features"))
-        # Iterative learners run one job per iteration over these rows: size the
-        # partitions by row count so small folds are not spread over idle tasks.
-        parts = max(1, -(-design.count() // ROWS_PER_PARTITION))
-        self.design = materialize(design.coalesce(parts)) if parts < design.rdd.getNumPartitions() else design
-        summary = training.fold_summary(self.data.pairs(), self.data.split, config.schedule.cutoffs)
-        self.folds = summary.collect()  # one row per fold
-        self._searches: dict = {}
-        self._prepared: dict = {}
-
-    def usable(self):
-        return [(r.fold, r.cutoff) for r in self.folds if r.usable]
-
-    def side(self, fold: int, split: str) -> DataFrame:
-        return self.design.filter((F.col("fold") == fold) & (F.col("split") == split))
-
-    def prepared(self, family: models.Family, fold: int) -> DataFrame:
-        """The fold's training side after the family's trial-independent resampling, built once."""
-        key = (family.name, fold)
-        if key not in self._prepared:
-            self._prepared[key] = materialize(family.prepare(self.side(fold, "train")))
-        return self._prepared[key]
-
-    def score_fold(self, family: models.Family, params: dict, fold: int, cutoff: int) -> DataFrame:
-        model = family.fit(self.prepared(family, fold), params, prepared=True)
-        scored = model.transform(self.side(fold, "test"))
-        return scored.select(F.lit(int(fold)).alias("fold"), F.lit(int(cutoff)).cast("bigint").alias("cutoff"),
-                             "userId", "churn", "p")
-
-    def walk_forward(self, family_name: str, trials: list[tuple[int, dict]]) -> DataFrame:
-        """(model, trial, fold, userId, churn, p) for every trial and usable fold."""
-        key = (family_name, tuple((t, tuple(sorted(p.items()))) for t, p in trials))
-        if key in self._searches:
-            return self._searches[key]
-        family = models.family(family_name, self.config.seed)
-        for f, _ in self.usable():
-            self.prepared(family, f)
-        jobs = [(t, p, f, c) for t, p in trials for f, c in self.usable()]
-
-        def run(job):
-            t, p, f, c = job
-            return materialize(self.score_fold(family, p, f, c).select(
-                F.lit(family_name).alias("model"), F.lit(int(t)).alias("trial"), "fold", "userId", "churn", "p"))
+        self.design = materialize(design.select(
+            "fold", "cutoff", "userId", "split", F.col("churn").cast("int"), F.col("churn").cast("double").alias("label"),
+            "features").hint("rebalance"))
+        self.folds = training.fold_summary(self.data.pairs(), self.data.split, config.schedule.cutoffs).collect()
 
-        with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-            parts = list(pool.map(run, jobs))
-        if parts:
-            out = parts[0]
-            for part in parts[1:]:
-                out = out.unionByName(part)
-        else:
-            out = self.spark.createDataFrame([], "model string, trial int, fold int, userId string, churn int, p double")
-        self._searches[key] = out
-        return out
+    def usable(self) -> list[int]:
+        return [r.fold for r in self.folds if r.usable]
 
+    def side(self, split: str) -> DataFrame:
+        """The training or the holdout rows of all usable folds."""
+        return self.design.filter(F.col("fold").isin(self.usable()) & (F.col("split") == split))
 
-_RUNS: dict = {}
+    def walk_forward(self, family_name: str, trials: Trials) -> DataFrame:
+        """(model, trial, fold, cutoff, userId, churn, p) for every trial and usable fold."""
+        family = models.family(family_name, self.config.seed)
+        jobs = [(fold, trial, params) for fold in self.usable() for trial, params in trials]
+        train = materialize(family.prepare(self.side("train")))
+        fitted = family.fit_all(train, [(fold, params) for fold, _, params in jobs])
+        of_fold: dict[int, list] = {}
+        for (fold, trial, _), model in zip(jobs, fitted):
+            of_fold.setdefault(fold, []).append((trial, model))
 
+        def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                for fold, rows in frame.groupby("fold"):
+                    x = np.stack(rows["x"].to_numpy())
+                    for trial, model in of_fold[fold]:
+                        yield rows[["fold", "cutoff", "userId", "churn"]].assign(trial=trial, p=model.probability(x))
 
-def model_run(spark: SparkSession, data_dir: str) -> ModelRun:
-    """The run of a data folder, reused by the queries of one session."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _RUNS:
-        _RUNS[key] = ModelRun(spark, data_dir)
-    return _RUNS[key]
+        return materialize(self.side("test").select("fold", "cutoff", "userId", "churn", vector_to_array("features").alias("x"))
+                           .mapInPandas(score, "fold int, cutoff bigint, userId string, churn int, trial int, p double")
+                           .select(F.lit(family_name).alias("model"), "trial", "fold", "cutoff", "userId", "churn", "p"))
 
 
 def grid_trials(spark: SparkSession, data_dir: str, family_name: str) -> list[tuple[int, dict]]:
@@ -111,136 +77,128 @@ def grid_trials(spark: SparkSession, data_dir: str, family_name: str) -> list[tu
     return [(r.trial, dict(r.params)) for r in rows]
 
 
-def _default_scores(spark, data_dir, family_name):
-    run = model_run(spark, data_dir)
-    family = models.family(family_name, run.config.seed)
-    parts = [run.score_fold(family, {}, f, c) for f, c in run.usable()]
-    if not parts:
-        return spark.createDataFrame([], "fold int, cutoff bigint, userId string, churn int, p double")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def _default_scores(spark, data_dir, family_name, run: ModelRun | None = None):
+    run = run or ModelRun(spark, data_dir)
+    return run.walk_forward(family_name, [(1, {})]).select("fold", "cutoff", "userId", "churn", "p")
 
 
-def random_forest(spark, data_dir):
+def random_forest(spark, data_dir, run: ModelRun | None = None):
     """Walk-forward holdout scores of the default unweighted random forest."""
-    return _default_scores(spark, data_dir, "random_forest")
+    return _default_scores(spark, data_dir, "random_forest", run)
 
 
-def balanced_forest(spark, data_dir):
+def balanced_forest(spark, data_dir, run: ModelRun | None = None):
     """Walk-forward holdout scores of the balanced (under-sampling) random forest."""
-    return _default_scores(spark, data_dir, "balanced_forest")
+    return _default_scores(spark, data_dir, "balanced_forest", run)
 
 
-def boosted_weighted(spark, data_dir):
+def boosted_weighted(spark, data_dir, run: ModelRun | None = None):
     """Walk-forward holdout scores of boosted trees with up-weighted churners."""
-    return _default_scores(spark, data_dir, "boosted_weighted")
+    return _default_scores(spark, data_dir, "boosted_weighted", run)
 
 
-def boosted_smote(spark, data_dir):
+def boosted_smote(spark, data_dir, run: ModelRun | None = None):
     """Walk-forward holdout scores of boosted trees after SMOTE over-sampling."""
-    return _default_scores(spark, data_dir, "boosted_smote")
+    return _default_scores(spark, data_dir, "boosted_smote", run)
 
 
-def boosted_balanced(spark, data_dir):
+def boosted_balanced(spark, data_dir, run: ModelRun | None = None):
     """Walk-forward holdout scores of boosted trees with balanced weights."""
-    return _default_scores(spark, data_dir, "boosted_balanced")
+    return _default_scores(spark, data_dir, "boosted_balanced", run)
 
 
-def boosted_auto_balanced(spark, data_dir):
+def boosted_auto_balanced(spark, data_dir, run: ModelRun | None = None):
     """Walk-forward holdout scores of boosted trees with majority-relative weights."""
-    return _default_scores(spark, data_dir, "boosted_auto_balanced")
+    return _default_scores(spark, data_dir, "boosted_auto_balanced", run)
 
 
-def linear_svm(spark, data_dir):
+def linear_svm(spark, data_dir, run: ModelRun | None = None):
     """Walk-forward holdout scores of the calibrated linear SVM."""
-    return _default_scores(spark, data_dir, "linear_svm")
+    return _default_scores(spark, data_dir, "linear_svm", run)
 
 
-def smote_oversample(spark, data_dir):
+def smote_oversample(spark, data_dir, run: ModelRun | None = None):
     """Each usable fold's training side plus synthetic churners balancing the classes."""
-    run = model_run(spark, data_dir)
-    usable = [f for f, _ in run.usable()]
-    train = run.design.filter(F.col("fold").isin(usable) & (F.col("split") == "train")).select(
-        "fold", "userId", "churn", vector_to_array("features").alias("x"))
+    run = run or ModelRun(spark, data_dir)
+    train = run.side("train").select("fold", "userId", "churn", vector_to_array("features").alias("x"))
     return sampling.smote(train, seed=run.config.seed)
 
 
-def walk_forward_scores(spark, data_dir, family_name: str | None = None):
+def walk_forward_scores(spark, data_dir, family_name: str | None = None, run: ModelRun | None = None):
     """Holdout scores of every trial of the family's grid over the usable folds."""
-    name = family_name or CONFIG.family
-    return model_run(spark, data_dir).walk_forward(name, grid_trials(spark, data_dir, name))
+    run = run or ModelRun(spark, data_dir)
+    name = family_name or run.config.family
+    return run.walk_forward(name, grid_trials(spark, data_dir, name)).drop("cutoff")
 
 
-def search(spark, data_dir, family_name: str | None = None):
+def search(spark, data_dir, family_name: str | None = None, run: ModelRun | None = None):
     """(scores, fold metrics, summary, leaderboard) of the family's walk-forward search."""
-    name = family_name or CONFIG.family
-    scores = walk_forward_scores(spark, data_dir, name)
+    run = run or ModelRun(spark, data_dir)
+    name = family_name or run.config.family
+    scores = walk_forward_scores(spark, data_dir, name, run)
     _, _, metrics, summary = evaluation.evaluate(scores)
     grid = evaluation.expand_param_grid(read_table(spark, data_dir, "param_grid"))
     board = evaluation.trial_leaderboard(summary, grid.filter(F.col("model") == name))
     return scores, metrics, summary, board
 
 
-def _best(spark, data_dir, family_name):
-    _, _, _, board = search(spark, data_dir, family_name)
+def fit_final(run: ModelRun, board: DataFrame, family_name: str | None = None) -> tuple[models.FittedModel, DataFrame]:
+    """The rank-1 trial of a leaderboard refitted on every labelled pair at the last cutoff, and those rows."""
     top = board.filter(F.col("rank") == 1).collect()
-    if top:
-        r = top[0]
-        return r, dict(r.params or {}), float(r.threshold)
-    return None, {}, 0.10
-
-
-def fit_final(spark, data_dir, family_name: str | None = None) -> tuple[models.FittedModel, DataFrame]:
-    """The rank-1 trial refitted on every labelled pair at the last cutoff, and those rows."""
-    name = family_name or CONFIG.family
-    run = model_run(spark, data_dir)
-    _, params, threshold = _best(spark, data_dir, name)
-    last = run.config.schedule.cutoffs[-1]
-    rows = run.design.filter(F.col("cutoff") == F.lit(last))
-    model = models.family(name, run.config.seed).fit(rows, params)
+    params, threshold = (dict(top[0].params or {}), float(top[0].threshold)) if top else ({}, DEFAULT_THRESHOLD)
+    rows = run.design.filter(F.col("cutoff") == F.lit(run.config.schedule.cutoffs[-1]))
+    model = models.family(family_name or run.config.family, run.config.seed).fit(rows, params)
     model.threshold = threshold
     return model, rows
 
 
-def final_model(spark, data_dir):
-    """In-sample scores of the final model at the last cutoff, predicted at the tuned threshold."""
-    model, rows = fit_final(spark, data_dir)
-    scored = model.transform(rows)
-    return scored.select("userId", "churn", "p", (F.col("p") >= F.lit(model.threshold)).cast("int").alias("predicted"))
+def _searched(spark, data_dir, family_name=None, run=None):
+    run = run or ModelRun(spark, data_dir)
+    return run, *fit_final(run, search(spark, data_dir, family_name, run)[3], family_name)
+
+
+def final_model(spark, data_dir, model_dir: str | None = None, family_name: str | None = None, run: ModelRun | None = None):
+    """In-sample scores of the final model at the last cutoff, predicted at the tuned threshold.
+
+    With `model_dir` the model is saved there with its parameters and threshold.
+    """
+    _, model, rows = _searched(spark, data_dir, family_name, run)
+    if model_dir:
+        model.save(model_dir, spark)
+    return decided(model, rows)
 
 
-def save_final_model(spark, data_dir, model_dir: str, family_name: str | None = None) -> models.FittedModel:
-    """Fit the final model and save it with its parameters and tuned threshold."""
-    model, _ = fit_final(spark, data_dir, family_name)
-    model.save(model_dir, spark)
-    return model
+def decided(model: models.FittedModel, rows: DataFrame) -> DataFrame:
+    """Scores of labelled rows; predicted is 1 from the model's tuned threshold on."""
+    return model.transform(rows).select("userId", "churn", "p", (F.col("p") >= F.lit(model.threshold)).cast("int").alias("predicted"))
 
 
-def score_users(spark, data_dir, model_dir: str | None = None):
-    """Churn probability of every active user at the last cutoff from the final model."""
-    run = model_run(spark, data_dir)
-    model = models.FittedModel.load(model_dir, spark) if model_dir else fit_final(spark, data_dir)[0]
-    last = run.config.schedule.cutoffs[-1]
-    wide = run.data.features_wide.filter(F.col("cutoff") == F.lit(last))
+def score_users(spark, data_dir, model_dir: str | None = None, run: ModelRun | None = None):
+    """Churn probability of every active user at the last cutoff from the saved or newly searched final model."""
+    run = run or ModelRun(spark, data_dir)
+    model = models.FittedModel.load(model_dir, spark) if model_dir else _searched(spark, data_dir, run=run)[1]
+    wide = run.data.features_wide.filter(F.col("cutoff") == F.lit(run.config.schedule.cutoffs[-1]))
     cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features.EXTENDED_FEATURES]
     rows = VectorAssembler(inputCols=list(features.EXTENDED_FEATURES), outputCol="features").transform(
         wide.select("cutoff", "userId", *cols))
     return model.transform(rows.select("cutoff", "userId", "features")).select("cutoff", "userId", "p", "predicted")
 
 
-def feature_importance(spark, data_dir, model: models.FittedModel | None = None, names=features.EXTENDED_FEATURES):
-    """The final model's 20 most important features."""
-    model = model or fit_final(spark, data_dir)[0]
+def top_features(spark, model: models.FittedModel, names=features.EXTENDED_FEATURES) -> DataFrame:
+    """A model's 20 most important features."""
     pairs = sorted(model.importances(list(names)), key=lambda x: (-x[1], x[0]))[:20]
     return spark.createDataFrame([(i + 1, f, float(v)) for i, (f, v) in enumerate(pairs)],
                                  "rank int, feature string, importance double")
 
 
-def pca_projection(spark, data_dir, config: TrainingConfig = CONFIG):
+def feature_importance(spark, data_dir, family_name: str | None = None, run: ModelRun | None = None):
+    """The final model's 20 most important features."""
+    return top_features(spark, _searched(spark, data_dir, family_name, run)[1])
+
+
+def pca_projection(spark, data_dir, config: TrainingConfig = CONFIG, data: TrainingData | None = None):
     """Labelled users at the first cutoff projected on two principal components of standardized base features."""
-    clean = model_run(spark, data_dir).data.clean
+    clean = (data or TrainingData(read_log(spark, data_dir), config)).clean
     first = config.schedule.cutoffs[0]
     one = config.schedule.__class__(start_ms=first, count=1, interval_ms=config.schedule.interval_ms,
                                     window_ms=config.schedule.window_ms, label_ms=config.schedule.label_ms)
@@ -271,38 +229,45 @@ def pca_projection(spark, data_dir, config: TrainingConfig = CONFIG):
 
 
 def tune_churn_model(spark, data_dir, family_name: str | None = None, log_location: str | None = None,
-                     model_dir: str | None = None, importance_dir: str | None = None):
-    """Full training job: search the family's grid, pick rank 1, fit (and optionally save) the final model."""
-    name = family_name or CONFIG.family
-    scores, metrics, summary, board = search(spark, data_dir, name)
+                     model_dir: str | None = None, importance_dir: str | None = None, run: ModelRun | None = None):
+    """Full training job: search the family's grid, pick rank 1, fit the final model.
+
+    The experiment log, the model and its feature importances are written where a location is given.
+    """
+    run = run or ModelRun(spark, data_dir)
+    name = family_name or run.config.family
+    _, metrics, summary, board = search(spark, data_dir, name, run)
     if log_location:
         grid = evaluation.expand_param_grid(read_table(spark, data_dir, "param_grid"))
         evaluation.experiment_log(summary, metrics, grid.filter(F.col("model") == name)).write.mode("append") \
             .parquet(log_location)
+    model, _ = fit_final(run, board, name)
     if model_dir:
-        model = save_final_model(spark, data_dir, model_dir, name)
-        if importance_dir:
-            feature_importance(spark, data_dir, model).write.mode("overwrite").parquet(importance_dir)
+        model.save(model_dir, spark)
+    if importance_dir:
+        top_features(spark, model).write.mode("overwrite").parquet(importance_dir)
     return board.filter(F.col("rank") == 1).join(
         summary.select("model", "trial", "n_folds"), ["model", "trial"]).select(
         "model", F.col("trial").alias("best_trial"), "params", "avg_f1", "avg_precision", "avg_recall",
         "avg_accuracy", "threshold", "n_folds")
 
 
-def explain_churn_model(spark, data_dir, family_name: str = "boosted_smote"):
-    """Fixed-setting model on base features at the first cutoff: top importances with projection shares."""
-    run = model_run(spark, data_dir)
-    first = run.config.schedule.cutoffs[0]
+def explain_churn_model(spark, data_dir, family_name: str = "boosted_smote", config: TrainingConfig = CONFIG):
+    """A fixed-setting model on base features at the first cutoff: its top features and a 2-D projection of the users.
+
+    Rows of kind "feature" carry rank, name and importance; rows of kind "user"
+    carry the user's id as name, churn, and the coordinates pc1 and pc2.
+    """
+    data = TrainingData(read_log(spark, data_dir), config)
     names = list(features.BASE_FEATURES)
-    base = features.build_features(run.data.clean, run.config.schedule, features.BASE_GROUPS) \
-        .filter(F.col("cutoff") == F.lit(first))
-    rows = training.training_wide(base, run.data.labels, names)
-    design = VectorAssembler(inputCols=names, outputCol="features").transform(rows) \
-        .withColumn("label", F.col("churn").cast("double"))
+    base = features.build_features(data.clean, config.schedule, features.BASE_GROUPS) \
+        .filter(F.col("cutoff") == F.lit(config.schedule.cutoffs[0]))
+    rows = training.training_wide(base, data.labels, names)
+    design = materialize(VectorAssembler(inputCols=names, outputCol="features").transform(rows).select(
+        "userId", F.col("churn").cast("double").alias("label"), "features"))
     fixed = {"n_estimators": "200", "max_depth": "5", "learning_rate": "0.05", "min_child_weight": "1"}
-    model = models.family(family_name, run.config.seed).fit(design, fixed)
-    imp = feature_importance(spark, data_dir, model, names)
-    shares = pca_projection(spark, data_dir).select("var_ratio1", "var_ratio2").limit(1).collect()
-    r1, r2 = (shares[0].var_ratio1, shares[0].var_ratio2) if shares else (None, None)
-    return imp.select("*", F.lit(r1).cast("double").alias("pca_var_ratio1"),
-                      F.lit(r2).cast("double").alias("pca_var_ratio2"))
+    top = top_features(spark, models.family(family_name, config.seed).fit(design, fixed), names)
+    users = pca_projection(spark, data_dir, config, data)
+    return top.select(F.lit("feature").alias("kind"), F.col("feature").alias("name"), "rank", "importance").unionByName(
+        users.select(F.lit("user").alias("kind"), F.col("userId").alias("name"), "churn", "pc1", "pc2", "var_ratio1",
+                     "var_ratio2"), allowMissingColumns=True)

@@ -2,10 +2,10 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from retentio.operators import models, sampling
+from retentio.operators import models, sampling, trees
 
 
 def _planted(spark, n=160, seed=7):
@@ -105,3 +105,48 @@ def test_nearest_churners_with_outliers_and_copies(spark):
     for u, x in arr.items():
         brute = sorted((float(np.sum((x - y) ** 2)), v) for v, y in arr.items() if v != u)[:5]
         assert got[u] == [v for _, v in brute]
+
+
+def test_trees_grow_alike_alone_and_among_others(spark):
+    data = _planted(spark).withColumn("fold", F.when(F.crc32("userId") % 2 == 0, 1).otherwise(2))
+    family = models.family("boosted_weighted")
+    jobs = [(fold, {"n_estimators": n, "max_depth": d, "min_child_weight": "1", "learning_rate": "0.1"})
+            for fold in (1, 2) for n in ("5", "12") for d in ("2", "3")]
+    x = np.random.default_rng(1).normal(size=(50, 4))
+    together = family.fit_all(data, jobs)
+    alone = family.fit_all(data.filter("fold = 2"), [jobs[-1]])[0]
+    assert np.allclose(together[-1].probability(x), alone.probability(x), atol=1e-12)
+    assert not np.allclose(together[-1].probability(x), together[3].probability(x))
+
+
+def test_leaves_rows_and_weights_are_bounded(spark):
+    data = _planted(spark)
+    x = np.array([r.x for r in data.select(vector_to_array("features").alias("x")).collect()])
+    for grown in models.family("boosted_balanced").fit(data, {"n_estimators": "8", "learning_rate": "0.3"}).trees:
+        for nodes in grown.nodes(x):
+            counts = np.unique(nodes, return_counts=True)[1]
+            assert len(counts) <= 7 and counts.min() >= 10
+    heavy = models.family("boosted_weighted").fit(data, {"n_estimators": "1", "min_child_weight": "1000"})
+    assert (heavy.trees[0].feature == -1).all()
+
+
+def test_first_split_matches_brute_force(spark):
+    # Made-up rows with few distinct values, so that every value has its own bin.
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 6, size=(120, 3)).astype(float)
+    y = (x[:, 1] + rng.normal(size=120) > 3).astype(float)
+    rows = spark.createDataFrame([(f"u{i}", float(v), r.tolist()) for i, (v, r) in enumerate(zip(y, x))],
+                                 "userId string, label double, x array<double>")
+    rows = rows.select("userId", "label", array_to_vector("x").alias("features"), F.lit(1).alias("fold"))
+    tree = trees.grow(rows, [trees.Chain(1, depth=1, boosted=False)])[0]
+    share = lambda s: s.sum() ** 2 / len(s)
+    brute = max((share(y[x[:, f] <= c]) + share(y[x[:, f] > c]), f, c)
+                for f in range(3) for c in range(5) if 0 < (x[:, f] <= c).sum() < 120)
+    assert (tree.feature[0, 0], tree.cut[0, 0]) == brute[1:]
+    assert np.isclose(tree.value[0, 1], y[x[:, brute[1]] <= brute[2]].mean())
+
+
+def test_balanced_bag_draws_as_many_others_as_churners(spark):
+    data = _planted(spark).withColumn("fold", F.lit(1))
+    tree = trees.grow(data, [trees.Chain(1, depth=1, boosted=False, bag="balanced", seed=s) for s in (1, 2)])
+    assert all(t.value[0, 0] == 0.5 for t in tree)
