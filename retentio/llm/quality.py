@@ -9,6 +9,8 @@ documents, also where the labellers are silent.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
@@ -36,8 +38,10 @@ _SYMBOL = (_CLASSES == np.arange(256)) & ~_SENTENCE & (np.arange(256) > 32) & (n
 LABELLERS = ("symbols", "capitals", "repeated words", "marks in a row", "lone signs", "sentences", "variety")
 
 
-def _per_row(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return np.diff(np.concatenate(([0], np.cumsum(values)))[rows])
+def _per_row(flags: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """How many flags are set in each row."""
+    bounds = rows.tolist()
+    return np.array([np.count_nonzero(flags[a:b]) for a, b in zip(bounds, bounds[1:])], np.int64)
 
 
 def _plain_words(data: np.ndarray, rows: np.ndarray) -> Words:
@@ -117,9 +121,8 @@ def label_model(counts: dict[int, int], labellers: int = len(LABELLERS), rounds:
     return dict(zip(patterns.tolist(), posterior.tolist()))
 
 
-def shape_features(column: pa.Array) -> list[np.ndarray]:
+def shape_features(column: pa.Array) -> Iterator[np.ndarray]:
     """Per slice a matrix of hashed word-shape shares (square roots, so rare shapes count): runs of equal byte classes as one, and repeated words."""
-    out = []
     for _, data, rows in slices(column):
         kinds = _CLASSES[data]
         keep = np.ones(len(kinds), bool)
@@ -134,8 +137,8 @@ def shape_features(column: pa.Array) -> list[np.ndarray]:
         n = len(rows) - 1
         matrix = np.bincount(shapes.row_of * SLOTS + slot, minlength=n * SLOTS).reshape(n, SLOTS).astype(float)
         matrix[:, 0] = _per_row(again, plain.first)
-        out.append(np.sqrt(matrix / np.maximum(np.diff(plain.first), 1)[:, None]))
-    return out
+        matrix /= np.maximum(np.diff(plain.first), 1)[:, None]
+        yield np.sqrt(matrix, out=matrix)
 
 
 def _feature_arrays(column: pa.Array) -> pa.Array:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _RUN_BASE = 0xD1342543DE82EF95
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -106,7 +106,8 @@ def words_of(data: np.ndarray, rows: np.ndarray, table: np.ndarray = WORD_BYTES,
     starts, ends = np.flatnonzero(starts_at), np.flatnonzero(ends_at)
     up, down = powers(_BASE, len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[low] * up[:len(data)], out=total[1:])
+    np.multiply(_BYTE_CODES[low], up[:len(data)], out=total[1:])
+    np.cumsum(total[1:], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * down[starts])
     return Words(data, rows, starts, ends, hashes, np.searchsorted(starts, rows))
 
