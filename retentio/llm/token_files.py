@@ -20,9 +20,10 @@ from retentio.llm.graphs import shared_folder, stored
 from retentio.llm.words import ragged, slices, words_of
 
 END_ID = 1
-CACHE_IDS = 8_000_000
+CACHE_IDS = 4_000_000
 CHUNKS_AT_ONCE = 4_000
-ROWS_PER_FILE = 50_000
+SLICE = 1 << 19
+ROWS_PER_FILE = 20_000
 
 # Texts are cut at ASCII white space and between ASCII letters and signs, which no token of a word tokenizer
 # crosses. Signs of contractions and special tokens (' < | >) stay with their neighbours.
@@ -72,7 +73,7 @@ class Encoder:
     def encode(self, column: pa.Array) -> pa.Array:
         """Ids of every text, each followed by END_ID; null counts as empty."""
         lengths, values = [], []
-        for _, data, rows in slices(column):
+        for _, data, rows in slices(column, SLICE):
             if len(self.ids) > CACHE_IDS:
                 self.clear()
             found = words_of(data, rows, _CHUNK_BYTES, _CHUNK_KINDS)
