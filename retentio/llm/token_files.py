@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -70,10 +71,9 @@ class Encoder:
         self.starts, self.sizes = np.insert(self.starts, place, starts), np.insert(self.sizes, place, sizes)
         self.ids = np.concatenate(ids)
 
-    def encode(self, column: pa.Array) -> pa.Array:
-        """Ids of every text, each followed by END_ID; null counts as empty."""
-        lengths, values = [], []
-        for _, data, rows in slices(column, SLICE):
+    def encode(self, column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+        """Yield (first row, ids of each text and END_ID) for runs of texts; null counts as empty."""
+        for row, data, rows in slices(column, SLICE):
             if len(self.ids) > CACHE_IDS:
                 self.clear()
             found = words_of(data, rows, _CHUNK_BYTES, _CHUNK_KINDS)
@@ -89,10 +89,8 @@ class Encoder:
             sizes = self.sizes[slot].astype(np.int64)
             ends = np.concatenate(([0], np.cumsum(sizes)))[found.first]
             ids = self.ids[ragged(self.starts[slot].astype(np.int64), sizes)].astype(np.int32)
-            values.append(np.insert(ids, ends[1:], END_ID))
-            lengths.append(np.diff(ends) + 1)
-        offsets = np.concatenate([[0], *lengths]).cumsum().astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values) if values else [], pa.int32()))
+            offsets = (ends + np.arange(len(ends))).astype(np.int32)
+            yield row, pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.insert(ids, ends[1:], END_ID)))
 
 
 _encoders: dict[str, Encoder] = {}
@@ -106,17 +104,21 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, rows_per_file:
     null id comes first. `tokenizer` is the path of a file that every executor
     can open.
     """
-    def encode(column: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer not in _encoders:
             _encoders[tokenizer] = Encoder(tokenizer)
-        return _encoders[tokenizer].encode(column)
+        for batch in batches:
+            # Results leave in small runs, so a task never holds the ids of a whole batch.
+            for row, ids in _encoders[tokenizer].encode(batch["text"]):
+                keys = batch.slice(row, len(ids))
+                yield pa.RecordBatch.from_arrays([keys["doc_id"], keys["text_key"], ids], ["doc_id", "text_key", "token_ids"])
 
-    ids = F.arrow_udf(encode, "array<int>")
     files = max(1, -(-documents.count() // rows_per_file), documents.sparkSession.sparkContext.defaultParallelism)
     # The texts are dealt before they are encoded: the search for range bounds reads its input once more.
     dealt = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").repartitionByRange(
         files, "doc_id", "text_key")
-    (dealt.select("doc_id", "text_key", ids("text").alias("token_ids")).sortWithinPartitions("doc_id", "text_key")
+    encoded_rows = dealt.mapInArrow(encode, f"doc_id {dict(dealt.dtypes)['doc_id']}, text_key long, token_ids array<int>")
+    (encoded_rows.sortWithinPartitions("doc_id", "text_key")
      .write.option("orc.bloom.filter.columns", "doc_id").option("orc.row.index.stride", "1000")
      .option("orc.compress", "ZSTD").orc(path))
 
