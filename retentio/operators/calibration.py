@@ -60,16 +60,21 @@ def sigmoid_calibration(scores: DataFrame, keys=("model", "trial", "fold"), max_
                 continue
             haa, hab, hbb = s["haa"] + 1e-12, s["hab"], s["hbb"] + 1e-12
             det = haa * hbb - hab * hab
-            if det <= 0 or not math.isfinite(det):
+            if not math.isfinite(det):
+                biggest = math.inf
                 continue
-            da = (hbb * s["ga"] - hab * s["gb"]) / det
-            db = (haa * s["gb"] - hab * s["ga"]) / det
+            if det > 0:
+                da = (hbb * s["ga"] - hab * s["gb"]) / det
+                db = (haa * s["gb"] - hab * s["ga"]) / det
+            else:  # equal margins: twice the diagonal bounds the curvature
+                da, db = s["ga"] / (2 * haa), s["gb"] / (2 * hbb)
             p["a"] -= da
             p["b"] -= db
-            biggest = max(biggest, abs(da), abs(db))
+            biggest = max(biggest, abs(da) / (1 + abs(p["a"])), abs(db) / (1 + abs(p["b"])))
         if biggest < tol:
             break
-    data.unpersist()
+    else:
+        raise RuntimeError(f"sigmoid fit not settled after {max_iter} steps: last relative step {biggest:.1e}")
     out_schema = ", ".join([f"`{k}` {dict(rows.dtypes)[k]}" for k in keys]) + ", rows bigint, a double, b double"
     return spark.createDataFrame([tuple(p[k] for k in keys) + (int(p["rows"]), p["a"], p["b"]) for p in params],
                                  out_schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retentio.config import ExplicitSchedule, Schedule
 from retentio.operators import cleaning, features, windows
 from retentio.plans.windows import SCHEDULE, WINDOW_CTE
-from retentio.sources.tables import read_log
+from retentio.sources.tables import read_log, replace_partitions
 from retentio.plans.cleaning import clean_table
 
 # All 90 features in plain SQL over the window rows (row-level formulation).
@@ -314,14 +314,8 @@ def write_feature_snapshot(wide: DataFrame, table_dir: str) -> None:
     Each cutoff's files are committed by one job, so a stopped run leaves no
     partial cutoff visible.
     """
-    spark = wide.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (wide.repartition("cutoff").write.mode("overwrite").partitionBy("cutoff")
-         .parquet(table_dir))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Rebalancing keeps a cutoff's rows together but splits large cutoffs over several tasks.
+    replace_partitions(wide.hint("rebalance", "cutoff"), table_dir, ["cutoff"])
 
 
 def refresh_cutoff(clean: DataFrame, cutoff_ms: int, table_dir: str,

@@ -10,7 +10,7 @@ from retentio.functions.columns import floor_div
 from retentio.operators import timeline
 from retentio.session import materialize
 from retentio.sources import jsonl
-from retentio.sources.tables import load_events_strict as strict_load, read_log, read_table
+from retentio.sources.tables import load_events_strict as strict_load, read_log, read_table, replace_partitions
 
 _SQL_TYPES = {"bigint": "BIGINT", "string": "VARCHAR", "double": "DOUBLE", "int": "INTEGER"}
 
@@ -145,6 +145,7 @@ def late_row_report(spark, data_dir):
 # --- Jobs ---------------------------------------------------------------------------------------
 
 SEQ_BUCKET = 1 << 20
+QUARANTINE = "line_id bigint, file_name string, line_no int, line string, reason string"
 
 
 def write_merged_log(log: DataFrame, table_dir: str, bucket_size: int = SEQ_BUCKET) -> None:
@@ -155,35 +156,31 @@ def write_merged_log(log: DataFrame, table_dir: str, bucket_size: int = SEQ_BUCK
 
 
 def _write_buckets(rows: DataFrame, table_dir: str, bucket_size: int) -> None:
-    spark = rows.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (rows.withColumn("seq_bucket", floor_div(F.col("seq"), bucket_size))
-         .repartition("seq_bucket").write.mode("overwrite").partitionBy("seq_bucket").parquet(table_dir))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    keyed = rows.withColumn("seq_bucket", floor_div(F.col("seq"), bucket_size))
+    replace_partitions(keyed.hint("rebalance", "seq_bucket"), table_dir, ["seq_bucket"])
 
 
-def upsert_lines(lines: DataFrame, table_dir: str, quarantine_dir: str, bucket_size: int = SEQ_BUCKET) -> DataFrame:
-    """Merge a drop of landing lines into the merged log table; returns the quarantined lines.
+def upsert_lines(lines: DataFrame, table_dir: str, quarantine_dir: str, drop: str,
+                 bucket_size: int = SEQ_BUCKET) -> DataFrame:
+    """Merge a drop of landing lines into the merged log table; returns the drop's quarantined lines.
 
     Only the seq buckets the drop touches are read and rewritten (dynamic
     partition overwrite), so the cost follows the drop, not the log. Stored rows
     are first deliveries, so they win over any line; running the same drop
     again, or after a stop, rewrites the same buckets with the same rows.
-    Bad lines and lines without seq go to `quarantine_dir`, replaced per drop.
+    Bad lines and lines without seq go to `quarantine_dir` under the name `drop`;
+    those of other drops stay.
     """
     spark = lines.sparkSession
     parsed = jsonl.parse(lines)
     bad = jsonl.quarantined(lines).unionByName(
         parsed.filter(F.col("seq").isNull()).join(lines.select("line_id", "line"), "line_id")
         .select("line_id", "file_name", "line_no", "line", F.lit("no_seq").alias("reason")))
-    bad.write.mode("overwrite").parquet(quarantine_dir)
+    replace_partitions(bad.withColumn("drop", F.lit(drop)), quarantine_dir, ["drop"])
     fresh = parsed.filter(F.col("seq").isNotNull())
     touched = fresh.select(floor_div(F.col("seq"), bucket_size).alias("seq_bucket")).distinct()
     stored = spark.read.parquet(table_dir).join(touched, "seq_bucket", "left_semi").drop("seq_bucket")
     merged = timeline.merge_first_delivery(stored, fresh)
     # Computed before the write: the touched buckets are read and replaced in one run.
     _write_buckets(materialize(merged), table_dir, bucket_size)
-    return spark.read.parquet(quarantine_dir)
+    return spark.read.schema(f"{QUARANTINE}, drop string").parquet(quarantine_dir).filter(F.col("drop") == drop)

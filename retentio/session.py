@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,30 +28,25 @@ def build_session(master: str = "local[*]", app: str = "retentio", shuffle_parti
     return builder.getOrCreate()
 
 
-def checkpoint_location(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir, if any."""
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    if sc_dir:
-        return sc_dir
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
-    if not conf_dir and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared folder: its own scratch folder is shared by all its tasks.
-        conf_dir = tempfile.mkdtemp(prefix="retentio-checkpoints-")
-    if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+def checkpoint_location(spark: SparkSession) -> str:
+    """The folder for checkpoints, shared by the driver and all executors.
+
+    It is the one named in spark.checkpoint.dir; where that is unset, a folder in
+    the warehouse, which all machines can reach as well.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(
+            spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+            or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+    return context.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once for reuse by many later jobs.
 
-    With a shared checkpoint folder the result is written there and its lineage
-    is cut, so a lost executor never forces a recompute from the raw log.
-    Without one, it is persisted to memory and disk.
+    The result is written to the checkpoint folder and its lineage is cut, so a
+    lost executor never forces a recompute from the raw log.
     """
-    spark = df.sparkSession
-    if checkpoint_location(spark):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_location(df.sparkSession)
+    return df.checkpoint(eager=True)

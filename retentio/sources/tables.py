@@ -55,3 +55,12 @@ def load_events_strict(log: DataFrame) -> DataFrame:
     return log.select(*[name for name, _ in LOG_COLUMNS],
                       F.timestamp_millis("ts").alias("ts_dt"),
                       F.timestamp_millis("registration").alias("registration_dt"))
+
+
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Write `df`, replacing exactly the partitions it holds.
+
+    Running the same write again, say for a repeated micro-batch, rewrites the
+    same partitions instead of appending twice.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)

@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from retentio.config import AUTH_CANCELLED, LOG_COLUMN_NAMES, LOG_COLUMNS, LOG_DDL
 from retentio.functions.columns import user_key
 from retentio.operators import cleaning
-from retentio.streaming.sinks import read_if_exists, replace_partitions
+from retentio.sources.tables import replace_partitions
+from retentio.streaming.sinks import read_if_exists
 
 
 _LOG_TYPES = tuple(LOG_COLUMNS)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retentio.config import LOG_COLUMNS
 from retentio.sources import jsonl
-from retentio.streaming.sinks import replace_partitions
+from retentio.sources.tables import replace_partitions
 
 LINES_SCHEMA = "line_id bigint, file_name string, line_no int, line string"
 TYPED_COLUMNS = (("line_id", "bigint"), ("file_name", "string"), ("line_no", "int")) + tuple(LOG_COLUMNS)

@@ -1,33 +1,10 @@
-"""Idempotent table writes for micro-batches.
-
-A micro-batch can run again after a failure (same batch id, same rows).
-Writes here replace whole partitions (dynamic partition overwrite), so a
-repeated batch rewrites the same files instead of appending twice.
-"""
+"""Reading the tables that micro-batches build."""
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 
-@contextmanager
-def dynamic_overwrite(spark: SparkSession):
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write `df`, replacing exactly the partitions it holds."""
-    with dynamic_overwrite(df.sparkSession):
-        df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
-
-
 def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """The Parquet table at `path` (partition columns included in `schema`), or None before any write."""
     try:

@@ -80,10 +80,27 @@ def test_upsert_is_idempotent(spark, sf_small, scratch_dir):
     lines = spark.read.parquet(os.path.join(sf_small, "log_lines.parquet"))
     table = os.path.join(scratch_dir, "merged")
     ingest.write_merged_log(log, table, bucket_size=500)
-    ingest.upsert_lines(lines, table, os.path.join(scratch_dir, "q"), bucket_size=500)
+    ingest.upsert_lines(lines, table, os.path.join(scratch_dir, "q"), "monday", bucket_size=500)
     once = sorted(tuple(r) for r in spark.read.parquet(table).drop("seq_bucket").collect())
-    ingest.upsert_lines(lines, table, os.path.join(scratch_dir, "q"), bucket_size=500)
+    ingest.upsert_lines(lines, table, os.path.join(scratch_dir, "q"), "monday", bucket_size=500)
     twice = sorted(tuple(r) for r in spark.read.parquet(table).drop("seq_bucket").collect())
     want = sorted(tuple(r) for r in ingest.merge_late_lines(spark, sf_small).collect())
     assert once == twice == want
     assert spark.read.parquet(table).select("seq").distinct().count() == len(once)
+
+
+def test_each_drop_keeps_its_quarantine(spark, sf_small, scratch_dir):
+    log = spark.read.parquet(os.path.join(sf_small, "listen_log.parquet"))
+    table, quarantine = os.path.join(scratch_dir, "merged"), os.path.join(scratch_dir, "q")
+    ingest.write_merged_log(log, table, bucket_size=500)
+
+    def drop(name, number, text):  # one made-up broken line
+        lines = spark.createDataFrame([(number, f"{name}.jsonl", 1, text)],
+                                      "line_id bigint, file_name string, line_no int, line string")
+        return [r.line for r in ingest.upsert_lines(lines, table, quarantine, name, bucket_size=500).collect()]
+
+    assert drop("monday", 1, "{broken") == ["{broken"]
+    assert drop("tuesday", 2, '{"page": "Home"}') == ['{"page": "Home"}']
+    assert drop("tuesday", 2, '{"page": "Home"}') == ['{"page": "Home"}']
+    stored = spark.read.parquet(quarantine).select("drop", "line_id", "reason").collect()
+    assert sorted(map(tuple, stored)) == [("monday", 1, "unparsable"), ("tuesday", 2, "no_seq")]

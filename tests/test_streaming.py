@@ -63,3 +63,15 @@ def test_ingest_stream_equals_batch(spark, sf_mid, scratch_dir):
     typed, bad = ingest_stream.read_outputs(spark, paths["typed"], paths["bad"])
     assert _rows(typed) == _rows(jsonl.parse(lines))
     assert _rows(bad) == _rows(jsonl.quarantined(lines))
+
+
+def test_far_future_time_loses_no_later_row(spark, scratch_dir):
+    day = 86_400_000
+    # Made-up rows: the second drop holds a time in the year 2243, the third comes late and repeats an event.
+    drops = [[(1, 20_000 * day, "Logged In")], [(2, 100_000 * day, "Logged In"), (3, None, "Logged In")],
+             [(1, 20_000 * day, "Logged In"), (4, 20_000 * day + 5, "Cancelled"), (5, 19_950 * day, None)]]
+    paths = {k: os.path.join(scratch_dir, k) for k in ("landing", "state", "out", "ckpt")}
+    _feed([spark.createDataFrame(d, "seq bigint, ts bigint, auth string") for d in drops], paths["landing"],
+          lambda: daily_stream.start_daily_stream(spark, paths["landing"], paths["state"], paths["out"], paths["ckpt"]))
+    counts = daily_stream.read_daily(spark, paths["out"]).select(F.unix_date("day"), "events", "cancellations")
+    assert _rows(counts) == [(19_950, 1, 0), (20_000, 2, 1), (100_000, 1, 0)]
