@@ -12,10 +12,7 @@ from retentio.session import checkpoint_location
 
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new path in the folder that the driver and all executors share."""
-    root = checkpoint_location(spark)
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{root}/{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_location(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def stored(df: DataFrame, name: str = "stage", seen: Observation | None = None, **metrics: Column) -> DataFrame:

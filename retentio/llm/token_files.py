@@ -24,7 +24,8 @@ END_ID = 1
 CACHE_IDS = 4_000_000
 CHUNKS_AT_ONCE = 4_000
 SLICE = 1 << 19
-ROWS_PER_FILE = 20_000
+ROWS_PER_FILE = 8_000
+STRIPE_BYTES = 16 << 20
 
 # Texts are cut at ASCII white space and between ASCII letters and signs, which no token of a word tokenizer
 # crosses. Signs of contractions and special tokens (' < | >) stay with their neighbours.
@@ -120,7 +121,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, rows_per_file:
     encoded_rows = dealt.mapInArrow(encode, f"doc_id {dict(dealt.dtypes)['doc_id']}, text_key long, token_ids array<int>")
     (encoded_rows.sortWithinPartitions("doc_id", "text_key")
      .write.option("orc.bloom.filter.columns", "doc_id").option("orc.row.index.stride", "1000")
-     .option("orc.compress", "ZSTD").orc(path))
+     .option("orc.stripe.size", str(STRIPE_BYTES)).option("orc.compress", "ZSTD").orc(path))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
