@@ -3,8 +3,8 @@
 In each of several tables a vector's key is the side of random planes it lies
 on. Vectors with equal keys are compared exactly, in double precision. Equal
 vectors are one node. Large buckets are cut into blocks and compared block by
-block, so no task holds a whole group; each task reports counts and a few links
-that join its vectors, never all pairs.
+block, so no task holds a whole group; each task joins its vectors into
+components and reports one link per vector, never all pairs.
 """
 
 from __future__ import annotations
@@ -56,11 +56,25 @@ def _planes_of(*shape: int) -> np.ndarray:
     return _cache[shape]
 
 
+def _least_reached(linked: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Per node the smallest node that links reach; `linked` is a symmetric matrix."""
+    least, left = node.copy(), np.ones(len(node), bool)
+    for start in np.argsort(node):
+        reached = np.array([start]) if left[start] else np.zeros(0, int)
+        while len(reached):
+            left[reached] = False
+            least[reached] = node[start]
+            reached = np.flatnonzero(linked[reached].any(axis=0) & left)
+    return least
+
+
 def _compare(similarity: float):
     """Compare one block with itself or two blocks with each other.
 
-    A pair counts in the first table in which it shares a key. `links` holds the
-    number of linked rows per node; `other` the smallest linked node.
+    A pair counts in the first table in which it shares a key, and in no other
+    task, so each task has to keep whole what its links join. `links` holds the
+    number of linked rows per node; `other` the smallest node of its component
+    within the task.
     """
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         table, low, high = key[0].as_py(), key[2].as_py(), key[3].as_py()
@@ -76,13 +90,12 @@ def _compare(similarity: float):
         i, j = np.nonzero(near)
         fresh = ~(keys[a[i], :table] == keys[b[j], :table]).any(axis=1)
         near[i[~fresh], j[~fresh]] = False
-        parts = []
-        for x, y, hit in ((a, b, near), (b, a, near.T))[:1 if low == high else 2]:
-            some = hit.any(axis=1)
-            least = np.where(hit[some], node[y][None, :], np.iinfo(np.int64).max).min(axis=1) if some.any() else node[:0]
-            parts.append((node[x][some], least, hit[some] @ copies[y]))
-        return pa.table({name: np.concatenate([p[k] for p in parts]).astype(np.int64)
-                         for k, name in enumerate(("node", "other", "links"))})
+        linked = np.zeros((len(node), len(node)), bool)
+        linked[np.ix_(a, b)] = near
+        linked |= linked.T
+        some = np.flatnonzero(linked.any(axis=1))
+        linked, node = linked[np.ix_(some, some)], node[some]
+        return pa.table({"node": node, "other": _least_reached(linked, node), "links": linked @ copies[some]})
 
     return compare
 

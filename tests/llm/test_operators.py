@@ -1,5 +1,6 @@
 """Corpus operators on small made-up tables with odd rows: nulls, empty and very long texts, copies, extra columns."""
 
+import math
 import os
 import re
 import zlib
@@ -100,6 +101,19 @@ def test_vectors(spark):
                    **{i: (0, i, True) for i in (4, 5, 6, 7, 8)}}
 
 
+def test_chains_of_vectors_stay_whole(spark):
+    # Each chain lies in a plane of its own; only neighbours, 15 degrees apart, are linked.
+    rows = []
+    for chain in range(24):
+        for step in range(4):
+            vector = [0.0] * 48
+            vector[2 * chain], vector[2 * chain + 1] = math.cos(math.radians(15 * step)), math.sin(math.radians(15 * step))
+            rows.append((4 * chain + step, vector))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.linked_vectors(table, tables=1, planes=0).collect()}
+    assert got == {i: (1 if i % 4 in (0, 3) else 2, i - i % 4) for i in range(96)}
+
+
 def test_repeated_lines(spark):
     line = "A line of text that is long enough to be compared."
     texts = [line + "\nown line of the first text", line.replace("text", "test") + "\n\nshort", "short\n" + line[:-9] + "\n" + line, None, ""]
