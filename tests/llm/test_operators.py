@@ -87,6 +87,15 @@ def test_toxic_segments(spark):
     assert [(s.first, s.last) for s in found[0].toxicity.segments] == [(1, 2)]
 
 
+def test_weak_toxic_words_do_not_hide_strong_ones(spark):
+    # "odd" stands out in toxic texts but is common in clean ones too.
+    rows = [(" ".join(words(i, 60) + ["vile"] * (i % 5 == 0) + ["odd"] * (i % 5 == 0 or i % 5 < 3)), int(i % 5 == 0)) for i in range(400)]
+    model = toxicity.learn(spark.createDataFrame(rows, "text string, toxic int"))
+    texts = [" ".join(words(900, 60) + end) for end in (["vile"], ["odd"], [])]
+    strong, weak, none = (r.toxicity.score for r in toxicity.find_toxic(documents(spark, texts), model).orderBy("doc_id").collect())
+    assert strong >= 0.7 > weak >= none
+
+
 def test_maximal_segments():
     assert toxicity.maximal_segments([0, 1, 30], [1.0, 2.0, 1.0], 0.1) == [(0, 2, 3.0), (30, 31, pytest.approx(1.0))]
     assert toxicity.maximal_segments([0, 3], [2.0, 2.0], 0.5) == [(0, 4, 3.0)]
