@@ -138,20 +138,6 @@ def blocks(root: Node) -> list[tuple[Node, str]]:
     return out
 
 
-def article(root: Node) -> Node:
-    """The part to read: the article or main element with the most text if there is one, else the whole page."""
-    best, most, todo = root, 0, [root]
-    while todo:
-        node = todo.pop()
-        if node.tag in ("article", "main") and not node.aside:
-            size = sum(len(text) for _, text in blocks(node))
-            if size > most:
-                best, most = node, size
-            continue
-        todo += node.children
-    return best
-
-
 def pattern_of(node: Node, depth: int = 0) -> list:
     """The shape of a tree as nested lists; alike neighbours without children of their own count as one slot."""
     children: list = []
@@ -197,8 +183,8 @@ def _key(*parts: str) -> int:
 
 
 def slotted(html: str | None, patterns: tuple) -> list[tuple[int, str]]:
-    """Text blocks of a page's article with a hash of slot and text."""
-    page = article(parse(html or ""))
+    """Text blocks of a page with a hash of slot and text."""
+    page = parse(html or "")
     found = blocks(page)
     slots: dict[int, str] = {}
     for pattern in patterns:
@@ -209,7 +195,7 @@ def slotted(html: str | None, patterns: tuple) -> list[tuple[int, str]]:
 
 
 def _pattern(column: pa.Array) -> pa.Array:
-    return pa.array([json.dumps(pattern_of(article(parse(h or "")))) for h in column.to_pylist()], pa.string())
+    return pa.array([json.dumps(pattern_of(parse(h or ""))) for h in column.to_pylist()], pa.string())
 
 
 @lru_cache(256)

@@ -169,3 +169,10 @@ def test_main_text(spark):
     assert got[3] == "Title 3 Text no.3 & more End 3"
     assert got[12] == "" and got[13] == "plain text"
     assert not re.search("bake", got[0])
+
+
+def test_text_outside_of_one_article_stays(spark):
+    # A made-up page.
+    html = "<h1>News</h1><p>Lead</p><article><p>First story</p></article><article><p>Second</p></article><nav>Home</nav>"
+    pages = spark.createDataFrame([(1, "http://a.example", html)], "page_id long, url string, html string")
+    assert main_text.extract_text(pages).first().text == "News Lead First story Second"
