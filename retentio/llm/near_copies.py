@@ -7,7 +7,8 @@ into a random register, and a register keeps the shingle that came first.
 Arrivals later than the slowest register change nothing, so most shingles stop
 after one. Two texts agree in a register with their probability Jaccard
 similarity. Bands of registers give candidate pairs, and the exact Jaccard
-similarity of the shingle sets decides.
+similarity of the shingle sets decides. As that one does not count repeats, texts
+with repeated shingles get a second set of bands, in which every shingle weighs 1.
 """
 
 from __future__ import annotations
@@ -66,22 +67,36 @@ def signatures(count: int, row: np.ndarray, element: np.ndarray, weight: np.ndar
 
 
 def band_keys(column: pa.Array, bands: int, rows: int) -> pa.Array:
-    """Per text: the hash of its shingle set (null without words), the set's size and one hash per band."""
-    sets, keys, sizes = [], [], []
+    """Per text: the hash of its shingle set (null without words), the set's size and one hash per band.
+
+    Texts with repeated shingles have the bands of both weightings. Without
+    repeats these are the same, so all texts meet in the bands of weight 1.
+    """
+    salt = mix(np.arange(1, bands + 1, dtype=np.uint64))
+
+    def hashed(signature: np.ndarray) -> np.ndarray:
+        key = np.broadcast_to(salt, (len(signature), bands)).copy()
+        for k in range(rows):
+            key = mix(key ^ signature[:, k::rows])
+        return key
+
+    sets, keys, sizes, lengths = [], [], [], []
     for count, row, element, times in shingles(column):
-        signature = signatures(count, row, element, 1 + np.log(times), bands * rows)
+        repeats = np.zeros(count, bool)
+        repeats[row[times > 1]] = True
+        some = repeats[row]
+        place = np.cumsum(repeats) - 1
+        both = np.concatenate((
+            hashed(signatures(count, row, element, 1 + np.log(times), bands * rows)),
+            hashed(signatures(int(repeats.sum()), place[row[some]], element[some], np.ones(int(some.sum())), bands * rows))))
+        keys.append(both[np.argsort(np.concatenate((np.arange(count), np.flatnonzero(repeats))), kind="stable")])
+        lengths.append(bands * (1 + repeats))
         total = np.zeros(count, np.uint64)
         np.add.at(total, row, mix(element))
         sets.append(mix(total))
-        salt = mix(np.arange(1, bands + 1, dtype=np.uint64))
-        key = np.broadcast_to(salt, (count, bands)).copy()
-        for k in range(rows):
-            key = mix(key ^ signature[:, k::rows])
-        keys.append(key)
         sizes.append(np.bincount(row, minlength=count))
-    n = sum(map(len, sets))
     join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-    offsets = pa.array(np.arange(0, (n + 1) * bands, bands, dtype=np.int32))
+    offsets = pa.array(np.concatenate([[0], *lengths]).cumsum().astype(np.int32))
     flat = pa.array(join([k.reshape(-1) for k in keys], np.uint64).view(np.int64))
     return pa.StructArray.from_arrays(
         [pa.array(join(sets, np.uint64).view(np.int64), mask=join(sizes, int) == 0),
@@ -134,7 +149,7 @@ def near_copy_links(nodes: DataFrame, sets_of, similarity: float = SIMILARITY, p
     components is left out.
     """
     near = lambda x, y: F.least(x, y) >= similarity * F.greatest(x, y)
-    members = nodes.select("node", "words", F.explode("bands").alias("key"))
+    members = nodes.select("node", "words", F.explode(F.array_distinct("bands")).alias("key"))
     shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(rekey("key").alias("_key"), "n")
     members = stored(members.join(shared, F.col("key") == F.col("_key")).drop("_key"), "members")
     central = members.groupBy("node").agg(F.sum("n").alias("central")).select(rekey("node").alias("_node"), "central")

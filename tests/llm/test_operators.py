@@ -58,6 +58,15 @@ def test_near_copies(spark):
     assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_copies_with_a_repeated_added_line(spark):
+    texts = []
+    for i in range(10):
+        text, line = words(100 + i, 200), words(500 + i, 40)
+        texts += [" ".join(text), " ".join(text + line * 100)]
+    rows = {r.doc_id: r.class_id for r in near_copies.near_copy_groups(documents(spark, texts)).collect()}
+    assert rows == {i: i - i % 2 for i in range(20)}
+
+
 def test_mixture_meets_targets(spark):
     docs = documents(spark, [" ".join(words(i, 1 + i * 37 % 400)) for i in range(300)] + [None, ""])
     rows = mixing.mixture(docs).toPandas()
