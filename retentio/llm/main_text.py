@@ -15,7 +15,6 @@ import re
 from functools import lru_cache
 from html import unescape
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from retentio.llm.graphs import rekey, stored
 
 PATTERNS = 2            # pattern pages per host
-LEAST_PAGES = 10        # different pages a host needs before a constant slot counts as template
+LEAST_PAGES = 3         # different pages a host needs before a constant slot counts as template
 CONSTANT = 0.8          # share of the host's different pages with the same text in the slot
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
@@ -148,28 +147,44 @@ def pattern_of(node: Node, depth: int = 0) -> list:
     return [node.tag, children]
 
 
-def align(node: Node, pattern: list, path: str = "", slots: dict | None = None) -> dict[int, str]:
-    """Slot of each matched element: simple tree matching, where a childless pattern node takes a run of alike elements."""
-    slots = {} if slots is None else slots
-    slots[id(node)] = path
+def common(node: Node, pattern: list, known: dict) -> int:
+    """Size of the largest common tree of a page and a pattern that keeps the order of siblings.
+
+    A childless pattern node takes a run of alike elements. `known` receives, for
+    each pair with children, the sizes from every child of either on.
+    """
     rows, columns = node.children, pattern[1]
     if not rows or not columns:
+        return 1
+    at = id(node), id(pattern)
+    if at not in known:
+        sizes = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
+        for i in range(len(rows) - 1, -1, -1):
+            for j in range(len(columns) - 1, -1, -1):
+                best = max(sizes[i + 1][j], sizes[i][j + 1])
+                if rows[i].tag == columns[j][0]:
+                    best = max(best, common(rows[i], columns[j], known) + sizes[i + 1][j + bool(columns[j][1])])
+                sizes[i][j] = best
+        known[at] = sizes
+    return 1 + known[at][0][0]
+
+
+def align(node: Node, pattern: list, path: str = "", slots: dict | None = None, known: dict | None = None) -> dict[int, str]:
+    """Slot of each element in the largest common tree of a page and a pattern."""
+    slots, known = {} if slots is None else slots, {} if known is None else known
+    slots[id(node)] = path
+    common(node, pattern, known)
+    sizes = known.get((id(node), id(pattern)))
+    if sizes is None:
         return slots
-    sizes = np.zeros((len(rows) + 1, len(columns) + 1))
-    for i in range(len(rows) - 1, -1, -1):
-        for j in range(len(columns) - 1, -1, -1):
-            best = max(sizes[i + 1, j], sizes[i, j + 1])
-            if rows[i].tag == columns[j][0]:
-                best = max(best, 1 + min(len(rows[i].children), len(columns[j][1])) + sizes[i + 1, j if not columns[j][1] else j + 1])
-            sizes[i, j] = best
+    rows, columns = node.children, pattern[1]
     i = j = 0
     while i < len(rows) and j < len(columns):
-        repeat = not columns[j][1]
-        if rows[i].tag == columns[j][0] and sizes[i, j] == 1 + min(len(rows[i].children), len(columns[j][1])) + sizes[
-                i + 1, j if repeat else j + 1]:
-            align(rows[i], columns[j], f"{path}/{j}", slots)
-            i, j = i + 1, j if repeat else j + 1
-        elif sizes[i, j] == sizes[i + 1, j]:
+        after = j + bool(columns[j][1])
+        if rows[i].tag == columns[j][0] and sizes[i][j] == common(rows[i], columns[j], known) + sizes[i + 1][after]:
+            align(rows[i], columns[j], f"{path}/{j}", slots, known)
+            i, j = i + 1, after
+        elif sizes[i][j] == sizes[i + 1][j]:
             i += 1
         else:
             j += 1

@@ -185,3 +185,18 @@ def test_text_outside_of_one_article_stays(spark):
     html = "<h1>News</h1><p>Lead</p><article><p>First story</p></article><article><p>Second</p></article><nav>Home</nav>"
     pages = spark.createDataFrame([(1, "http://a.example", html)], "page_id long, url string, html string")
     assert main_text.extract_text(pages).first().text == "News Lead First story Second"
+
+
+def test_template_of_few_pages(spark):
+    # Made-up pages of one host.
+    page = "<div><p>We bake our own.</p></div><div><h1>Title {0}</h1><p>Text {0}</p></div>"
+    rows = [(i, "http://a.example", page.format(i)) for i in range(3)]
+    got = main_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in got] == [f"Title {i} Text {i}" for i in range(3)]
+
+
+def test_optional_block_leaves_the_template_its_slot():
+    shape = main_text.pattern_of(main_text.parse("<div><ul><li>Home<li>Shop</ul></div><div><h1>A</h1><p>B</div>"))
+    page = main_text.parse("<div><p>Sale</p></div><div><ul><li>Home<li>Shop</ul></div><div><h1>C</h1><p>D</div>")
+    slots = main_text.align(page, shape)
+    assert [slots.get(id(n)) for n, _ in main_text.blocks(page)] == [None, "/0/0/0", "/0/0/0", "/1/0", "/1/1"]
