@@ -97,6 +97,13 @@ class Encoder:
 _encoders: dict[str, Encoder] = {}
 
 
+def encoder(file: str) -> Encoder:
+    """The encoder of this Python process; what it has learnt serves all later tasks of the process."""
+    if file not in _encoders:
+        _encoders[file] = Encoder(file)
+    return _encoders[file]
+
+
 def write_tokens(documents: DataFrame, path: str, tokenizer: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write doc_id and token_ids as ORC files in ascending order of doc_id.
 
@@ -106,11 +113,9 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, rows_per_file:
     can open.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer not in _encoders:
-            _encoders[tokenizer] = Encoder(tokenizer)
         for batch in batches:
             # Results leave in small runs, so a task never holds the ids of a whole batch.
-            for row, ids in _encoders[tokenizer].encode(batch["text"]):
+            for row, ids in encoder(tokenizer).encode(batch["text"]):
                 keys = batch.slice(row, len(ids))
                 yield pa.RecordBatch.from_arrays([keys["doc_id"], keys["text_key"], ids], ["doc_id", "text_key", "token_ids"])
 
