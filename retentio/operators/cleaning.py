@@ -15,18 +15,22 @@ user) in (ts, seq) order: a segment starts at the first anchor and wherever the
 counter drops or the user changes, and covers its start through the next
 start minus 1 ms. A null ts counts as 0 throughout.
 
-Windows are bucketed by UTC day (see ``functions.ordered``) so a hot session
-never lands in one task.
+One pass over a few columns finds each user's last cancellation and the last
+anchor of every session and day. With these at hand, each session and day is
+scanned on its own, so a session that holds much of the log is spread over many
+tasks, and one scan yields both the segment starts and the recovered users: the
+segment that covers a row has the user of the last anchor before it. Identified
+rows never move.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.config import AUTH_CANCELLED, AUTH_GUEST, DAY_MS, LOG_COLUMN_NAMES
 from retentio.functions.columns import floor_div, user_key
-from retentio.functions.ordered import with_last_non_null, with_next, with_previous
+from retentio.session import materialize
 
 OUTCOMES = ("guest", "after_cancel", "kept", "filled", "unfillable")
 
@@ -38,104 +42,122 @@ def _prepared(log: DataFrame) -> DataFrame:
             .withColumn("__guest", F.coalesce(F.col("auth") == F.lit(AUTH_GUEST), F.lit(False))))
 
 
-def _day_bucket(ts_col: str = "__ts0"):
-    return floor_div(F.col(ts_col), DAY_MS)
+def _in_session() -> Column:
+    """Rows that are an anchor of a session or look for one."""
+    return ~F.col("__guest") & F.col("sessionId").isNotNull() & ((F.col("__u") == "") | F.col("itemInSession").isNotNull())
 
 
-def _segment_starts(prepared: DataFrame) -> DataFrame:
-    """Anchors that start a segment: (sessionId, __ts0, seq, __u)."""
-    anchors = (prepared
-               .filter(~F.col("__guest") & F.col("sessionId").isNotNull()
-                       & F.col("itemInSession").isNotNull() & (F.col("__u") != ""))
-               .select("sessionId", "__ts0", "seq", "__u", "itemInSession"))
-    with_prev = with_previous(anchors, ["sessionId"], ["__ts0", "seq"], ["__u", "itemInSession"],
-                              _day_bucket(), "__prev")
-    starts = with_prev.filter(
-        F.col("__prev").isNull()
-        | (F.col("itemInSession") < F.col("__prev.itemInSession"))
-        | (F.col("__u") != F.col("__prev.__u")))
-    return starts.select("sessionId", "__ts0", "seq", "__u")
+def _marks(prepared: DataFrame) -> DataFrame:
+    """Two kinds of rows: a user's last cancellation, and the last anchor of a session on a day.
+
+    Columns: user, cancel_ts and dated (cancellations with a ts), or sessionId,
+    day and anchor (null on a day with blank rows only).
+    """
+    user, day = F.col("__u"), floor_div(F.col("__ts0"), DAY_MS)
+    anchor = F.when(user != "", F.struct("__ts0", "seq", "itemInSession", "__u"))
+    entries = F.array(
+        F.struct(F.when((F.col("auth") == F.lit(AUTH_CANCELLED)) & (user != ""), user).alias("user"),
+                 F.lit(None).cast("bigint").alias("sessionId"), F.lit(None).cast("bigint").alias("day"),
+                 F.col("__ts0"), F.col("ts"), F.when(F.lit(False), anchor).alias("anchor")),
+        F.struct(F.lit(None).cast("string").alias("user"), F.when(_in_session(), F.col("sessionId")).alias("sessionId"),
+                 day.alias("day"), F.col("__ts0"), F.col("ts"), anchor.alias("anchor")))
+    return (prepared.select(F.inline(entries)).filter("user IS NOT NULL OR sessionId IS NOT NULL")
+            .groupBy("user", "sessionId", "day")
+            .agg(F.max("__ts0").alias("cancel_ts"), F.count("ts").alias("dated"), F.max("anchor").alias("anchor")))
+
+
+def _scanned(prepared: DataFrame, marks: DataFrame) -> DataFrame:
+    """Anchors and blank rows of all sessions, each with the anchor before it.
+
+    Columns: sessionId, __ts0, seq, __u, __blank, __row (the log's columns, for
+    blank rows only), __before (itemInSession and __u of the anchor) and __start
+    (whether an anchor starts a segment). At equal ts anchors come first, so a
+    blank row belongs to the new segment.
+    """
+    blank = F.col("__u") == ""
+    anchor = F.struct("itemInSession", "__u")
+    before = Window.partitionBy("sessionId", "__day").orderBy("__ts0", "__blank", "seq").rowsBetween(
+        Window.unboundedPreceding, -1)
+    days = Window.partitionBy("sessionId").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = marks.filter("sessionId IS NOT NULL").select(
+        "sessionId", F.col("day").alias("__day"), F.last("anchor", ignorenulls=True).over(days).alias("__carried"))
+    rows = prepared.filter(_in_session()).select(
+        "sessionId", floor_div(F.col("__ts0"), DAY_MS).alias("__day"), "__ts0", "seq", "__u", "itemInSession",
+        blank.alias("__blank"), F.when(blank, F.struct(*LOG_COLUMN_NAMES)).alias("__row"))
+    last = F.col("__before")
+    return (rows.withColumn("__before", F.last(F.when(~F.col("__blank"), anchor), ignorenulls=True).over(before))
+            .join(carried, ["sessionId", "__day"], "left")
+            .withColumn("__before", F.coalesce(last, F.when(F.col("__carried").isNotNull(), F.struct(
+                F.col("__carried.itemInSession").alias("itemInSession"), F.col("__carried.__u").alias("__u")))))
+            .withColumn("__start", ~F.col("__blank") & (last.isNull() | (F.col("itemInSession") < last["itemInSession"])
+                                                        | (F.col("__u") != last["__u"])))
+            .select("sessionId", "__ts0", "seq", "__u", "__blank", "__row", "__before", "__start"))
 
 
 def session_segments(log: DataFrame) -> DataFrame:
     """One row per segment: sessionId, segment_no, userId, start_ts, end_ts (null when open)."""
-    starts = _segment_starts(_prepared(log))
-    # Number the starts with a per-bucket rank plus the starts of earlier buckets.
-    nxt = with_next(starts, ["sessionId"], ["__ts0", "seq"], ["__ts0"], _day_bucket(), "__next")
-    bucketed = nxt.withColumn("__b", _day_bucket())
-    rank_in_bucket = F.row_number().over(Window.partitionBy("sessionId", "__b").orderBy("__ts0", "seq"))
-    per_bucket = bucketed.groupBy("sessionId", "__b").agg(F.count("*").alias("__n"))
-    offsets = per_bucket.select(
-        "sessionId", "__b",
-        F.coalesce(F.sum("__n").over(Window.partitionBy("sessionId").orderBy("__b").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"))
-    return (bucketed.withColumn("__rank", rank_in_bucket)
-            .join(offsets, ["sessionId", "__b"], "left")
-            .select("sessionId",
-                    (F.col("__offset") + F.col("__rank")).cast("int").alias("segment_no"),
-                    F.col("__u").alias("userId"),
-                    F.col("__ts0").alias("start_ts"),
-                    (F.col("__next.__ts0") - F.lit(1)).alias("end_ts")))
-
-
-def cancellation_times(log: DataFrame, null_ts_as_zero: bool = False) -> DataFrame:
-    """Last cancellation per identified user: userId (stripped), cancel_ts.
-
-    By default rows with a null ts are ignored; cleaning counts them as ts 0.
-    """
-    ts = F.coalesce(F.col("ts"), F.lit(0).cast("bigint")) if null_ts_as_zero else F.col("ts")
+    p = _prepared(log)
+    day = floor_div(F.col("__ts0"), DAY_MS)
+    starts = materialize(_scanned(p, materialize(_marks(p))).filter("__start").select(
+        "sessionId", "__ts0", "seq", F.col("__u").alias("userId"), day.alias("__day")))
+    # Within a day by a window; across days by one row per session and day.
+    order = Window.partitionBy("sessionId", "__day").orderBy("__ts0", "seq")
+    days = Window.partitionBy("sessionId").orderBy("__day")
+    per_day = (starts.groupBy("sessionId", "__day").agg(F.count("*").alias("__n"), F.min("__ts0").alias("__first"))
+               .select("sessionId", "__day", F.lead("__first").over(days).alias("__later"),
+                       F.sum("__n").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("__earlier")))
+    return (starts.withColumn("__rank", F.row_number().over(order)).withColumn("__next", F.lead("__ts0").over(order))
+            .join(per_day, ["sessionId", "__day"])
+            .select("sessionId", (F.coalesce("__earlier", F.lit(0)) + F.col("__rank")).cast("int").alias("segment_no"),
+                    "userId", F.col("__ts0").alias("start_ts"),
+                    (F.coalesce("__next", "__later") - F.lit(1)).alias("end_ts")))
+
+
+def cancellation_times(log: DataFrame) -> DataFrame:
+    """Last cancellation per identified user: userId (stripped), cancel_ts. Rows with a null ts are ignored."""
     return (log.filter(F.col("auth") == F.lit(AUTH_CANCELLED))
-            .select(user_key(F.col("userId")).alias("userId"), ts.alias("__ts"))
+            .select(user_key(F.col("userId")).alias("userId"), F.col("ts").alias("__ts"))
             .filter((F.col("userId") != "") & F.col("__ts").isNotNull())
             .groupBy("userId").agg(F.max("__ts").alias("cancel_ts")))
 
 
+def _settled(prepared: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Outcomes that need no session: guests, identified rows and blank rows without a session."""
+    named = ~F.col("__guest") & (F.col("__u") != "")
+    # Other rows get a key of their own that no stripped user id equals, so they do not meet in one task.
+    key = F.when(named, F.col("__u")).otherwise(F.concat(F.lit(" "), F.col("seq").cast("string")))
+    cancel = cancellations.select(F.col("userId").alias("__key"), "cancel_ts")
+    rows = prepared.filter(F.col("__guest") | (F.col("__u") != "") | F.col("sessionId").isNull())
+    return (rows.withColumn("__key", key).join(cancel, "__key", "left")
+            .select(*LOG_COLUMN_NAMES,
+                    F.when(F.col("__guest"), "guest").when(~named, "unfillable")
+                    .when(F.col("__ts0") > F.col("cancel_ts"), "after_cancel").otherwise("kept").alias("outcome"),
+                    F.when(named, F.col("__u")).alias("resolved_userId")))
+
+
+def _filled(scanned: DataFrame) -> DataFrame:
+    """Outcomes of the scanned blank rows."""
+    user = F.col("__before.__u")
+    return scanned.filter("__blank").select(
+        "__row.*", F.when(user.isNotNull(), "filled").otherwise("unfillable").alias("outcome"),
+        user.alias("resolved_userId"))
+
+
+def _cancel_marks(marks: DataFrame) -> DataFrame:
+    return marks.filter("user IS NOT NULL").select(F.col("user").alias("userId"), "cancel_ts")
+
+
 def row_outcomes(log: DataFrame, cancellations: DataFrame | None = None) -> DataFrame:
     """Every log row with its columns plus `outcome` and `resolved_userId`.
 
-    One output row per input row. The identified rows never move: only the
-    blank-user rows and the segment starts are shuffled by session.
-    `cancellations` (userId, cancel_ts) defaults to the log's own, with a null
-    ts counted as 0; an incremental job passes the table kept over all input.
+    One output row per input row. `cancellations` (userId, cancel_ts) defaults
+    to the log's own, with a null ts counted as 0; an incremental job passes the
+    table kept over all input.
     """
     p = _prepared(log)
-    if cancellations is None:
-        cancellations = cancellation_times(log, null_ts_as_zero=True)
-    cancel = cancellations.withColumnRenamed("userId", "__u")
-
-    guests = p.filter(F.col("__guest")).withColumn("outcome", F.lit("guest")) \
-        .withColumn("resolved_userId", F.lit(None).cast("string"))
-
-    named = (p.filter(~F.col("__guest") & (F.col("__u") != ""))
-             .join(cancel, "__u", "left")
-             .withColumn("outcome", F.when(F.col("__ts0") > F.col("cancel_ts"), F.lit("after_cancel"))
-                         .otherwise(F.lit("kept")))
-             .withColumn("resolved_userId", F.col("__u"))
-             .drop("cancel_ts"))
-
-    blanks = p.filter(~F.col("__guest") & (F.col("__u") == ""))
-    blanks_in_session = blanks.filter(F.col("sessionId").isNotNull())
-    blanks_without = blanks.filter(F.col("sessionId").isNull()) \
-        .withColumn("outcome", F.lit("unfillable")) \
-        .withColumn("resolved_userId", F.lit(None).cast("string"))
-
-    starts = _segment_starts(p)
-    # Starts carry a user; blank rows look back for the latest start at or before them.
-    # At equal ts a start sorts first, so a tie goes to the new segment.
-    probe = blanks_in_session.withColumn("__kind", F.lit(1)).withColumn("__start_u", F.lit(None).cast("string"))
-    marks = starts.select("sessionId", "__ts0", "seq", F.col("__u").alias("__start_u")) \
-        .withColumn("__kind", F.lit(0))
-    both = probe.unionByName(marks, allowMissingColumns=True)
-    filled = with_last_non_null(both, ["sessionId"], ["__ts0", "__kind", "seq"], "__start_u",
-                                _day_bucket(), "resolved_userId")
-    filled = (filled.filter(F.col("__kind") == 1)
-              .withColumn("outcome", F.when(F.col("resolved_userId").isNotNull(), F.lit("filled"))
-                          .otherwise(F.lit("unfillable")))
-              .drop("__kind", "__start_u"))
-
-    cols = [*LOG_COLUMN_NAMES, "outcome", "resolved_userId"]
-    return (guests.select(*cols).unionByName(named.select(*cols))
-            .unionByName(filled.select(*cols)).unionByName(blanks_without.select(*cols)))
+    marks = materialize(_marks(p))
+    cancel = _cancel_marks(marks) if cancellations is None else cancellations
+    return _settled(p, cancel).unionByName(_filled(_scanned(p, marks)))
 
 
 def clean_from_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -150,33 +172,34 @@ def clean_log(log: DataFrame) -> DataFrame:
     return clean_from_outcomes(row_outcomes(log))
 
 
-def clean_audit(outcomes: DataFrame, segments: DataFrame, cancellations: DataFrame) -> DataFrame:
-    """One row of cleaning counters from the row outcomes, segments and cancellation table.
+def clean_audit(log: DataFrame) -> DataFrame:
+    """One row of cleaning counters: outcomes, segments and cancelled users.
 
-    The three inputs are tagged and unioned, so every counter comes out of one
-    aggregation with no join.
+    Outcomes and segment starts leave the same scan as tagged rows, so every
+    counter comes out of one aggregation.
     """
-    o = outcomes.select(F.lit("o").alias("kind"), "outcome",
-                        (user_key(F.col("userId")) == "").alias("blank"), F.lit(None).cast("bigint").alias("sid"),
-                        F.lit(None).cast("int").alias("segment_no"))
-    s = segments.select(F.lit("s").alias("kind"), F.lit(None).cast("string").alias("outcome"),
-                        F.lit(None).cast("boolean").alias("blank"), F.col("sessionId").alias("sid"), "segment_no")
-    c = cancellations.select(F.lit("c").alias("kind"), F.lit(None).cast("string").alias("outcome"),
-                             F.lit(None).cast("boolean").alias("blank"), F.lit(None).cast("bigint").alias("sid"),
-                             F.lit(None).cast("int").alias("segment_no"))
+    p = _prepared(log)
+    marks = materialize(_marks(p))
+    settled = _settled(p, _cancel_marks(marks)).select(
+        F.when(user_key(F.col("userId")) == "", "blank").otherwise("named").alias("kind"), "outcome")
+    scanned = _scanned(p, marks).filter("__blank OR __start").select(
+        F.when(F.col("__blank"), "blank").when(F.col("__before").isNull(), "session").otherwise("reset").alias("kind"),
+        F.when(F.col("__blank"), F.when(F.col("__before").isNotNull(), "filled").otherwise("unfillable")).alias("outcome"))
+    cancelled = marks.filter("user IS NOT NULL AND dated > 0").select(
+        F.lit("cancelled").alias("kind"), F.lit(None).cast("string").alias("outcome"))
     kind, out = F.col("kind"), F.col("outcome")
-    counts = o.unionByName(s).unionByName(c).agg(
-        F.count_if(kind == "o").alias("total_lines"),
+    counts = settled.unionByName(scanned).unionByName(cancelled).agg(
+        F.count("outcome").alias("total_lines"),
         F.count_if(out == "guest").alias("guest_removed"),
-        F.count_if((kind == "o") & (out != "guest") & F.col("blank")).alias("empty_userId_found"),
+        F.count_if((out != "guest") & (kind == "blank")).alias("empty_userId_found"),
         F.count_if(out == "filled").alias("empty_userId_filled"),
         F.count_if(out == "unfillable").alias("empty_userId_unfillable"),
         F.count_if(out == "after_cancel").alias("records_after_cancellation"),
         F.count_if(out.isin("kept", "filled")).alias("records_written"),
-        F.count_if(kind == "s").alias("segments_created"),
-        F.count_if((kind == "s") & (F.col("segment_no") > 1)).alias("resets_detected"),
-        F.count_distinct(F.when(kind == "s", F.col("sid"))).alias("sessions_with_segments"),
-        F.count_if(kind == "c").alias("cancelled_users"))
+        F.count_if(kind.isin("session", "reset")).alias("segments_created"),
+        F.count_if(kind == "reset").alias("resets_detected"),
+        F.count_if(kind == "session").alias("sessions_with_segments"),
+        F.count_if(kind == "cancelled").alias("cancelled_users"))
     return counts.select(
         "total_lines", "guest_removed", "empty_userId_found", "empty_userId_filled",
         "empty_userId_unfillable", F.col("empty_userId_unfillable").alias("unfillable_removed"),

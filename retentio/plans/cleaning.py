@@ -149,9 +149,7 @@ def cancellation_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of cleaning counters."""
-    log = read_log(spark, data_dir)
-    return cleaning.clean_audit(cleaning.row_outcomes(log), cleaning.session_segments(log),
-                                cleaning.cancellation_times(log))
+    return cleaning.clean_audit(read_log(spark, data_dir))
 
 
 def dedupe_replays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,9 +175,7 @@ def run_cleaning_job(log: DataFrame, out_dir: str, jsonl_dir: str | None = None)
      .write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/clean_log"))
     segments = cleaning.session_segments(log)
     segments.write.mode("overwrite").parquet(f"{out_dir}/session_segments")
-    audit = cleaning.clean_audit(stored, log.sparkSession.read.parquet(f"{out_dir}/session_segments"),
-                                 cleaning.cancellation_times(log))
-    audit.write.mode("overwrite").parquet(f"{out_dir}/clean_audit")
+    cleaning.clean_audit(log).write.mode("overwrite").parquet(f"{out_dir}/clean_audit")
     if jsonl_dir:
         write_jsonl(cleaning.clean_from_outcomes(stored), jsonl_dir)
     return log.sparkSession.read.parquet(f"{out_dir}/clean_audit")

@@ -106,3 +106,9 @@ def test_jsonl_round_trip(spark, sf_small, scratch_dir):
     want = cleaning.clean_log(log)
     assert back.count() == audit.records_written
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_log_is_read_three_times(spark, sf_small):
+    # One read finds the marks before the plan is built; the plan itself holds the other two.
+    plan = plans.clean_activity_log(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2
