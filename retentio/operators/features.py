@@ -2,37 +2,32 @@
 
 Window rows are the clean rows in the 28 days before each cutoff; users with a
 cancellation confirmation inside their window are left out at that cutoff.
-Every feature is an aggregate keyed by (cutoff, userId), taken from one of a
-few rollups of the window rows:
-
-* ``user``     - one pass of conditional counts, first/last values by (ts, seq);
-* ``session``  - per (cutoff, userId, sessionId): songs, first/last ts, artists;
-* ``day``      - per (cutoff, userId, UTC date): rows and first/last ts;
-* ``hour``     - per (cutoff, userId, hour of day): rows;
-* ``artist`` / ``song`` - per distinct played artist / title;
-* ``halves``   - early/recent row counts, which need the user's own midpoint;
-* ``registration`` - first known registration over the whole clean log.
-
-All rollups are hash aggregates with map-side partial aggregation, so a user
-with a third of the log never sends its raw rows to one task; their
-(cutoff, userId) outputs join without a further shuffle. Only the rollups a
-feature group needs are built.
+
+A feature group names its columns, the partial results it needs and an
+expression per column. Partial results come from `WindowPartials`, which reads
+each row once however many windows hold it, and all are aggregates with
+map-side partial aggregation, so a user with a third of the log never sends
+their rows to one task. Own groups work like the built-in ones:
+
+    recent = FeatureGroup("recent", ("late_songs",), lambda: {"late_songs": F.col("late")}, (count_late,))
+    build_features(clean, schedule, (*BASE_GROUPS, recent))
+
+where `count_late` takes the `WindowPartials` and returns a DataFrame keyed by
+cutoff and userId, or by userId alone.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retentio.config import (DAY_MS, HOUR_MS, PAGE_ADVERT, PAGE_CANCEL_CONFIRM, PAGE_SONG,
-                             PAGE_THUMBS_DOWN, PAGE_THUMBS_UP)
-from retentio.functions.columns import day_number, div0, floor_div, location_code, utc_hour
+from retentio.config import DAY_MS, HOUR_MS, PAGE_SONG
+from retentio.functions.columns import div0, floor_div, location_code
 from retentio.functions.ordered import with_previous
-from retentio.operators.windows import observation_window
-from retentio.session import materialize
-
-KEYS = ("cutoff", "userId")
+from retentio.operators.partials import KEYS, WindowPartials, weekday_of
 
 # Column names of each feature group, in output order.
 GROUPS: dict[str, tuple[str, ...]] = {
@@ -74,184 +69,113 @@ EXTENDED_GROUPS = BASE_GROUPS + ("feat_recency", "feat_trends", "feat_profile",
 BASE_FEATURES = tuple(c for g in BASE_GROUPS for c in GROUPS[g])
 EXTENDED_FEATURES = tuple(c for g in EXTENDED_GROUPS for c in GROUPS[g])
 
-# Rollups each group reads besides the user rollup.
-_NEEDS = {
-    "feat_songs": (), "feat_devices": (), "feat_http": (), "feat_actions": (), "feat_navigation": (),
-    "feat_profile": ("edges", "levels"),
-    "feat_sessions": ("session",), "feat_engagement": ("session",),
-    "feat_diversity": ("artist", "song"),
-    "feat_recency": ("day", "gaps", "registration", "edges"),
-    "feat_trends": ("halves", "session_halves", "day_halves"),
-    "feat_time_patterns": ("hour", "day"),
-}
-
-# Pages counted per window (column suffix, page name).
-_PAGE_COUNTS = (
-    ("songs", PAGE_SONG), ("thumbs_up", PAGE_THUMBS_UP), ("thumbs_down", PAGE_THUMBS_DOWN),
-    ("advert", PAGE_ADVERT), ("add_friend", "Add Friend"), ("add_to_playlist", "Add to Playlist"),
-    ("about", "About"), ("settings", "Settings"), ("help", "Help"), ("downgrade", "Downgrade"),
-    ("upgrade", "Upgrade"), ("submit_downgrade", "Submit Downgrade"), ("submit_upgrade", "Submit Upgrade"),
-    ("home", "Home"), ("logout", "Logout"), ("login", "Login"), ("error", "Error"),
-    ("save_settings", "Save Settings"), ("submit_registration", "Submit Registration"),
-    ("cancel_confirm", PAGE_CANCEL_CONFIRM),
-)
-_MOBILE_WORDS = ("mobile", "android", "iphone", "ipad")
-_DESKTOP_WORDS = ("windows", "macintosh", "x11")
-
-_WINDOW_COLUMNS = ("seq", "ts", "userId", "sessionId", "page", "level", "gender", "location",
-                   "registration", "userAgent", "status", "artist", "song", "length")
-
-
-def feature_window_rows(clean: DataFrame, schedule) -> DataFrame:
-    """Window rows with only the columns features read."""
-    return observation_window(clean, schedule, _WINDOW_COLUMNS)
 
+@dataclass(frozen=True)
+class FeatureGroup:
+    """Features computed together.
 
-def _any_word(text: Column, words) -> Column:
-    out = F.lit(False)
-    for w in words:
-        out = out | text.contains(w)
-    return out
-
-
-def _user_rollup(w: DataFrame) -> DataFrame:
-    """Counts and time bounds per pair; fixed-width buffers only, so it stays a hash aggregate."""
-    page = F.col("page")
-    agent = F.lower(F.col("userAgent"))
-    mobile = _any_word(agent, _MOBILE_WORDS)
-    desktop = ~mobile & _any_word(agent, _DESKTOP_WORDS)
-    weekday = F.pmod(day_number(F.col("ts")) + F.lit(3), F.lit(7))
-    aggs = [F.count("*").alias("n_rows")]
-    aggs += [F.count_if(page == F.lit(name)).alias(f"n_{key}") for key, name in _PAGE_COUNTS]
-    aggs += [
-        F.avg(F.when(page == F.lit(PAGE_SONG), F.col("length"))).alias("song_length_avg"),
-        F.count_if(F.col("status") == 404).alias("n_404"),
-        F.count_if(F.col("status") == 307).alias("n_307"),
-        F.count_if(F.col("status") == 200).alias("n_200"),
-        F.max(F.coalesce(mobile, F.lit(False))).alias("any_mobile"),
-        F.max(F.coalesce(desktop, F.lit(False))).alias("any_desktop"),
-        F.min("ts").alias("t0"), F.max("ts").alias("t1"),
-        F.min(F.when(F.col("registration").isNotNull(), F.col("ts"))).alias("t_reg"),
-        F.count_if(weekday >= 5).alias("n_weekend"),
-    ]
-    return w.groupBy(*KEYS).agg(*aggs)
-
-
-def _edge_values(w: DataFrame, user: DataFrame) -> DataFrame:
-    """Values of the first row, the last row and the first row with a registration, by (ts, seq).
-
-    Only rows at those instants are aggregated, so the string-valued
-    aggregates run over a handful of rows per pair, not the window.
+    `values` gives an expression for every name in `columns`, over the columns of
+    `WindowPartials.users` and of all `parts`. A part that lacks a user leaves its
+    columns null for them.
     """
-    bounds = user.select(*KEYS, "t0", "t1", "t_reg")
-    ts = F.col("ts")
-    at = (w.select(*KEYS, "ts", "seq", "gender", "location", "level", "registration")
-          .join(bounds, list(KEYS))
-          .filter((ts == F.col("t0")) | (ts == F.col("t1")) | (ts == F.col("t_reg"))))
-    return at.groupBy(*KEYS).agg(
-        F.min(F.when(ts == F.col("t0"), F.struct("seq", "gender", "location"))).alias("first_row"),
-        F.max(F.when(ts == F.col("t1"), F.struct("seq", "level"))).alias("last_row"),
-        F.min(F.when((ts == F.col("t_reg")) & F.col("registration").isNotNull(),
-                     F.struct("seq", "registration"))).alias("first_registration"))
-
-
-def _level_features(w: DataFrame) -> DataFrame:
-    levels = w.filter(F.col("level").isNotNull()).select(*KEYS, "level").distinct()
-    return levels.groupBy(*KEYS).agg(F.count("*").alias("n_levels"))
 
+    name: str
+    columns: tuple[str, ...]
+    values: Callable[[], Mapping[str, Column]]
+    parts: tuple[Callable[[WindowPartials], DataFrame], ...] = ()
 
-def _midpoints(user: DataFrame) -> DataFrame:
-    return user.select(*KEYS, (F.col("t0") + F.col("t1")).alias("mid2"))
 
-
-def _session_rollup(w: DataFrame) -> DataFrame:
-    song = F.col("page") == F.lit(PAGE_SONG)
-    return (w.filter(F.col("sessionId").isNotNull())
-            .groupBy(*KEYS, "sessionId")
-            .agg(F.count_if(song).alias("songs"), F.min("ts").alias("s_min"), F.max("ts").alias("s_max"),
-                 F.count_distinct(F.when(song, F.col("artist"))).alias("artists")))
-
-
-def _session_features(sessions: DataFrame) -> DataFrame:
+def _session_values(p: WindowPartials) -> DataFrame:
     minutes = (F.col("s_max") - F.col("s_min")) / F.lit(60000.0)
-    return sessions.groupBy(*KEYS).agg(
+    return p.sessions.groupBy(*KEYS).agg(
         F.count("*").alias("n_sessions"), F.avg("songs").alias("songs_per_session"),
         F.avg(minutes).alias("session_minutes_avg"), F.max(minutes).alias("session_minutes_max"),
-        F.min(minutes).alias("session_minutes_min"), F.avg("artists").alias("artists_per_session"))
+        F.min(minutes).alias("session_minutes_min"))
 
 
-def _gap_features(sessions: DataFrame) -> DataFrame:
-    starts = sessions.select(*KEYS, "sessionId", "s_min")
-    prev = with_previous(starts, list(KEYS), ["s_min", "sessionId"], ["s_min"],
-                         floor_div(F.col("s_min"), DAY_MS), "prev")
+def _gap_values(p: WindowPartials) -> DataFrame:
+    starts = p.sessions.select(*KEYS, "sessionId", "s_min")
+    prev = with_previous(starts, list(KEYS), ["s_min", "sessionId"], ["s_min"], floor_div(F.col("s_min"), DAY_MS), "prev")
     gap = (F.col("s_min") - F.col("prev.s_min")) / F.lit(float(HOUR_MS))
     return (prev.filter(F.col("prev").isNotNull()).groupBy(*KEYS).agg(
         F.max(gap).alias("gap_max"), F.avg(gap).alias("gap_avg"), F.min(gap).alias("gap_min"),
         F.stddev_samp(gap).alias("gap_std")))
 
 
-def _session_halves(sessions: DataFrame, mids: DataFrame) -> DataFrame:
-    j = sessions.join(mids, list(KEYS))
-    return j.groupBy(*KEYS).agg(
+def _session_halves(p: WindowPartials) -> DataFrame:
+    return p.sessions.join(p.middles, list(KEYS)).groupBy(*KEYS).agg(
         F.count_if(F.col("s_min") * 2 < F.col("mid2")).alias("sessions_early"),
         F.count_if(F.col("s_max") * 2 >= F.col("mid2")).alias("sessions_recent"))
 
 
-def _day_rollup(w: DataFrame) -> DataFrame:
-    return (w.groupBy(*KEYS, day_number(F.col("ts")).alias("day"))
-            .agg(F.count("*").alias("rows"), F.min("ts").alias("d_min"), F.max("ts").alias("d_max")))
-
-
-def _day_features(days: DataFrame) -> DataFrame:
-    return days.groupBy(*KEYS).agg(
+def _day_values(p: WindowPartials) -> DataFrame:
+    return p.days.groupBy(*KEYS).agg(
         F.count("*").alias("n_days"), F.stddev_samp("rows").alias("daily_std"),
-        F.count_distinct(F.pmod(F.col("day") + F.lit(3), F.lit(7))).alias("n_weekdays"))
+        F.count_distinct(weekday_of(F.col("day"))).alias("n_weekdays"))
 
 
-def _day_halves(days: DataFrame, mids: DataFrame) -> DataFrame:
-    j = days.join(mids, list(KEYS))
-    return j.groupBy(*KEYS).agg(
+def _day_halves(p: WindowPartials) -> DataFrame:
+    return p.days.join(p.middles, list(KEYS)).groupBy(*KEYS).agg(
         F.count_if(F.col("d_min") * 2 < F.col("mid2")).alias("days_early"),
         F.count_if(F.col("d_max") * 2 >= F.col("mid2")).alias("days_recent"))
 
 
-def _hour_features(w: DataFrame) -> DataFrame:
-    hours = w.groupBy(*KEYS, utc_hour(F.col("ts")).alias("hour")).agg(F.count("*").alias("n"))
+def _hour_values(p: WindowPartials) -> DataFrame:
+    hours = p.per_cutoff(p.hours).groupBy(*KEYS, F.pmod("hour", F.lit(24)).cast("int").alias("hour")).agg(F.sum("n_rows").alias("n"))
     return hours.groupBy(*KEYS).agg(
         F.count("*").alias("n_hours"),
         F.max_by("hour", F.struct(F.col("n"), -F.col("hour"))).alias("peak_hour"),
         F.max("n").alias("peak_n"))
 
 
-def _artist_features(w: DataFrame) -> DataFrame:
-    plays = (w.filter((F.col("page") == F.lit(PAGE_SONG)) & F.col("artist").isNotNull())
-             .groupBy(*KEYS, "artist").agg(F.count("*").alias("plays")))
-    return plays.groupBy(*KEYS).agg(F.count("*").alias("n_artists"), F.max("plays").alias("top_artist"))
+def _plays(p: WindowPartials, *by: str) -> DataFrame:
+    """Plays per cutoff, user and the given columns, none of them null."""
+    played = p.rows.filter(F.col("page") == F.lit(PAGE_SONG)).dropna(subset=list(by))
+    counts = played.groupBy("userId", "interval", *by).agg(F.count("*").alias("plays"))
+    return p.per_cutoff(counts).groupBy(*KEYS, *by).agg(F.sum("plays").alias("plays"))
+
+
+def _artist_values(p: WindowPartials) -> DataFrame:
+    return _plays(p, "artist").groupBy(*KEYS).agg(F.count("*").alias("n_artists"), F.max("plays").alias("top_artist"))
+
+
+def _session_artists(p: WindowPartials) -> DataFrame:
+    return _plays(p, "sessionId", "artist").groupBy(*KEYS).agg(F.count("*").alias("session_artists"))
+
 
+def _song_values(p: WindowPartials) -> DataFrame:
+    return _plays(p, "song").groupBy(*KEYS).agg(F.count("*").alias("n_songs_distinct"))
 
-def _song_features(w: DataFrame) -> DataFrame:
-    titles = (w.filter((F.col("page") == F.lit(PAGE_SONG)) & F.col("song").isNotNull())
-              .groupBy(*KEYS, "song").agg(F.count("*").alias("plays")))
-    return titles.groupBy(*KEYS).agg(F.count("*").alias("n_songs"))
+
+def _halves(p: WindowPartials) -> DataFrame:
+    """Rows before and from the middle of a user's time span: whole hours, and the rows of the hour that it cuts."""
+    kinds = {"events": "n_rows", "songs": "n_songs", "thumbs": "n_thumbs_up"}
+    hours = p.per_cutoff(p.hours).select(*KEYS, "hour", *kinds.values()).join(p.middles, list(KEYS)).filter("hour <> mid_hour")
+    hours = hours.select(*KEYS, (F.col("hour") < F.col("mid_hour")).alias("early"), *kinds.values())
+    page = F.col("page")
+    rows = p.single_rows.join(p.middles, list(KEYS)).filter("hour = mid_hour").select(
+        *KEYS, (F.col("ts") * 2 < F.col("mid2")).alias("early"), F.lit(1).alias("n_rows"),
+        (page == F.lit(PAGE_SONG)).cast("int").alias("n_songs"), (page == F.lit("Thumbs Up")).cast("int").alias("n_thumbs_up"))
+    return hours.unionByName(rows).groupBy(*KEYS).agg(
+        *[F.sum(F.when(when, F.col(n))).alias(f"{kind}_{half}") for kind, n in kinds.items()
+          for half, when in (("early", F.col("early")), ("recent", ~F.col("early")))])
 
 
-def _halves(w: DataFrame, mids: DataFrame) -> DataFrame:
-    early = F.col("ts") * 2 < F.col("mid2")
-    song = F.col("page") == F.lit(PAGE_SONG)
-    thumbs = F.col("page") == F.lit(PAGE_THUMBS_UP)
-    j = w.select(*KEYS, "ts", "page").join(mids, list(KEYS))
-    return j.groupBy(*KEYS).agg(
-        F.count_if(early & song).alias("songs_early"), F.count_if(~early & song).alias("songs_recent"),
-        F.count_if(early).alias("events_early"), F.count_if(~early).alias("events_recent"),
-        F.count_if(early & thumbs).alias("thumbs_early"), F.count_if(~early & thumbs).alias("thumbs_recent"))
+def _edge_values(p: WindowPartials) -> DataFrame:
+    """Values of the first row, the last row and the first row with a registration, by (ts, seq)."""
+    ts = F.col("ts")
+    return p.single_rows.join(p.users.select(*KEYS, "t0", "t1", "t_reg"), list(KEYS)).groupBy(*KEYS).agg(
+        F.min(F.when(ts == F.col("t0"), F.struct("seq", "gender", "location"))).alias("first_row"),
+        F.max(F.when(ts == F.col("t1"), F.struct("seq", "level"))).alias("last_row"),
+        F.min(F.when((ts == F.col("t_reg")) & F.col("registration").isNotNull(),
+                     F.struct("seq", "registration"))).alias("first_registration"))
 
 
-def _registration(clean: DataFrame) -> DataFrame:
+def _registration(p: WindowPartials) -> DataFrame:
     """First non-null registration per user over the whole clean log, rows without ts last."""
-    return (clean.filter(F.col("registration").isNotNull())
-            .groupBy("userId")
-            .agg(F.min(F.struct(F.col("ts").isNull(), F.col("ts"), F.col("seq"), F.col("registration")))
-                 .alias("r")).select("userId", F.col("r.registration").alias("registration_any")))
+    return (p.clean.filter(F.col("registration").isNotNull()).groupBy("userId")
+            .agg(F.min(F.struct(F.col("ts").isNull(), F.col("ts"), F.col("seq"), F.col("registration"))).alias("r"))
+            .select("userId", F.col("r.registration").alias("registration_any")))
 
 
 def _z(name: str, kind: str = "bigint") -> Column:
@@ -295,7 +219,7 @@ def _feature_expressions() -> dict[str, Column]:
         "thumbs_up_ratio": div0(thumbs_up, songs),
         "thumbs_down_ratio": div0(thumbs_down, songs),
         "thumbs_up_down_ratio": _ratio_plus_one(thumbs_up, thumbs_down),
-        "avg_song_length": _zd("song_length_avg"),
+        "avg_song_length": div0(c("length_sum"), c("length_count")),
         "num_sessions": sessions,
         "avg_songs_per_session": _zd("songs_per_session"),
         "avg_session_length_minutes": _zd("session_minutes_avg"),
@@ -311,7 +235,7 @@ def _feature_expressions() -> dict[str, Column]:
         "ratio_307": div0(c("n_307"), n),
         "total_ads_seen": c("n_advert").cast("bigint"),
         "ads_per_session": div0(c("n_advert"), sessions),
-        "avg_unique_artists_per_session": _zd("artists_per_session"),
+        "avg_unique_artists_per_session": div0(_z("session_artists"), sessions),
         "num_add_friend": c("n_add_friend").cast("bigint"),
         "num_add_to_playlist": c("n_add_to_playlist").cast("bigint"),
         "num_about_page": c("n_about").cast("bigint"),
@@ -355,7 +279,7 @@ def _feature_expressions() -> dict[str, Column]:
         "events_trend_ratio": _ratio_plus_one(_z("events_recent"), _z("events_early")),
         "thumbs_up_trend_ratio": _ratio_plus_one(_z("thumbs_recent"), _z("thumbs_early")),
         "is_paid_user": _flag(F.coalesce(c("last_row.level") == F.lit("paid"), F.lit(False))),
-        "level_changed": _flag(F.coalesce(c("n_levels"), F.lit(0)) > 1),
+        "level_changed": _flag(F.coalesce(c("level_low") != c("level_high"), F.lit(False))),
         "is_male": _flag(F.coalesce(first_gender == F.lit("M"), F.lit(False))),
         "is_female": _flag(F.coalesce(first_gender == F.lit("F"), F.lit(False))),
         "location_hash": location_code(c("first_row.location")),
@@ -382,62 +306,48 @@ def _feature_expressions() -> dict[str, Column]:
     }
 
 
-FEATURE_EXPRESSIONS = _feature_expressions
-
-
-def build_features(clean: DataFrame, schedule, groups=EXTENDED_GROUPS,
-                   window_rows: DataFrame | None = None, materialized: bool = True) -> DataFrame:
+_PARTS = {
+    "feat_sessions": (_session_values,), "feat_engagement": (_session_values, _session_artists),
+    "feat_diversity": (_artist_values, _song_values),
+    "feat_recency": (_day_values, _gap_values, _edge_values, _registration),
+    "feat_trends": (_halves, _session_halves, _day_halves),
+    "feat_profile": (_edge_values,), "feat_time_patterns": (_hour_values, _day_values),
+}
+BUILT_IN = {name: FeatureGroup(name, columns, _feature_expressions, _PARTS.get(name, ())) for name, columns in GROUPS.items()}
+
+
+def check_groups(groups) -> tuple[list[FeatureGroup], dict[str, Column]]:
+    """The groups (built-in ones for names) and the expression of every column; ValueError for a group of the wrong form."""
+    found, seen, known = [], set(KEYS), {}
+    for group in groups:
+        group = BUILT_IN.get(group, group) if isinstance(group, str) else group
+        if not isinstance(group, FeatureGroup):
+            raise ValueError(f"not a feature group: {group!r}")
+        if group.values not in known:
+            known[group.values] = group.values()
+        missing = set(group.columns) - set(known[group.values])
+        if missing or not group.columns or not all(callable(part) for part in group.parts):
+            raise ValueError(f"feature group {group.name}: no columns, no expression for {sorted(missing)}, or a part is no function")
+        if repeated := seen.intersection(group.columns):
+            raise ValueError(f"feature group {group.name}: {sorted(repeated)} exist already")
+        seen.update(group.columns)
+        found.append(group)
+    return found, {c: known[group.values][c] for group in found for c in group.columns}
+
+
+def build_features(clean: DataFrame, schedule, groups=EXTENDED_GROUPS) -> DataFrame:
     """Wide table: cutoff, userId, then the columns of `groups` in order, one row per active pair.
 
-    The window rows feed every rollup, so they are persisted while the
-    snapshot is computed; the snapshot (one row per pair, far smaller than the
-    log) is then materialized and the window rows released. With
-    `materialized=False` the lazy plan is returned instead.
+    `groups` holds names of built-in groups and `FeatureGroup`s. Only the
+    partial results that they need are computed.
     """
-    w = window_rows if window_rows is not None else feature_window_rows(clean, schedule)
-    if materialized:
-        w = w.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return materialize(build_features(clean, schedule, groups, w, materialized=False))
-        finally:
-            w.unpersist()
-    needs = {r for g in groups for r in _NEEDS[g]}
-    user = _user_rollup(w)
-    active = user.filter(F.col(f"n_cancel_confirm") == 0)
-    parts: list[DataFrame] = []
-    sessions = _session_rollup(w) if needs & {"session", "gaps", "session_halves"} else None
-    days = _day_rollup(w) if needs & {"day", "day_halves"} else None
-    mids = _midpoints(active) if needs & {"halves", "session_halves", "day_halves"} else None
-    if "session" in needs:
-        parts.append(_session_features(sessions))
-    if "gaps" in needs:
-        parts.append(_gap_features(sessions))
-    if "session_halves" in needs:
-        parts.append(_session_halves(sessions, mids))
-    if "day" in needs:
-        parts.append(_day_features(days))
-    if "day_halves" in needs:
-        parts.append(_day_halves(days, mids))
-    if "hour" in needs:
-        parts.append(_hour_features(w))
-    if "artist" in needs:
-        parts.append(_artist_features(w))
-    if "song" in needs:
-        parts.append(_song_features(w).withColumnRenamed("n_songs", "n_songs_distinct"))
-    if "halves" in needs:
-        parts.append(_halves(w, mids))
-    if "edges" in needs:
-        parts.append(_edge_values(w, active))
-    if "levels" in needs:
-        parts.append(_level_features(w))
-    table = active
-    for part in parts:
-        table = table.join(part, list(KEYS), "left")
-    if "registration" in needs:
-        table = table.join(_registration(clean), "userId", "left")
-    exprs = _feature_expressions()
-    columns = [c for g in groups for c in GROUPS[g]]
-    return table.select(*KEYS, *[exprs[c].alias(c) for c in columns])
+    chosen, values = check_groups(groups)
+    partials = WindowPartials(clean, schedule)
+    table = partials.users
+    for part in dict.fromkeys(part for group in chosen for part in group.parts):
+        found = part(partials)
+        table = table.join(found, [k for k in KEYS if k in found.columns], "left")
+    return table.select(*KEYS, *[value.alias(c) for c, value in values.items()])
 
 
 def to_long(wide: DataFrame, features) -> DataFrame:

@@ -4,12 +4,13 @@ A row belongs to the observation window of cutoff C when C - window <= ts < C.
 With weekly cutoffs and a 28-day window a row lies in at most four windows, so
 rows are matched to cutoffs by exploding the (literal, fixed-size) list of
 cutoffs whose window holds them: a projection, with no join and no shuffle.
-A literal time range on ts is added first so Parquet skips what no window
-needs.
+Of a log stored by day, only the days that some window needs are read.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,16 @@ def cutoffs_containing(ts: F.Column, cutoffs, before_ms: int, after_ms: int) ->
                     lambda c: (c - F.lit(before_ms) <= ts) & (ts < c + F.lit(after_ms)))
 
 
+def rows_between(rows: DataFrame, low_ms: int, high_ms: int) -> DataFrame:
+    """Rows with low_ms <= ts < high_ms. Of a table partitioned by `day`, only the days in between are read."""
+    ts = F.col("ts")
+    kept = rows.filter((ts >= F.lit(int(low_ms))) & (ts < F.lit(int(high_ms))))
+    if "day" not in rows.columns:
+        return kept
+    first, last = (datetime.fromtimestamp(ms // 1000, timezone.utc).date() for ms in (low_ms, high_ms - 1))
+    return kept.filter(F.col("day").between(F.lit(first), F.lit(last)))
+
+
 def schedule_frame(spark: SparkSession, cutoffs) -> DataFrame:
     """Small table (fold, cutoff): folds numbered from 1 in cutoff order."""
     rows = [(i + 1, int(c)) for i, c in enumerate(cutoffs)]
@@ -35,10 +46,8 @@ def schedule_frame(spark: SparkSession, cutoffs) -> DataFrame:
 def observation_window(clean: DataFrame, schedule, columns=LOG_COLUMN_NAMES) -> DataFrame:
     """One row per clean row and cutoff whose window holds it: cutoff, then `columns`."""
     cutoffs = schedule.cutoffs
-    lo, hi = min(cutoffs) - schedule.window_ms, max(cutoffs)
-    ts = F.col("ts")
-    return (clean.filter((ts >= F.lit(lo)) & (ts < F.lit(hi)))
-            .select(F.explode(cutoffs_containing(ts, cutoffs, schedule.window_ms, 0)).alias("cutoff"),
+    return (rows_between(clean, min(cutoffs) - schedule.window_ms, max(cutoffs))
+            .select(F.explode(cutoffs_containing(F.col("ts"), cutoffs, schedule.window_ms, 0)).alias("cutoff"),
                     *columns))
 
 
@@ -67,8 +76,8 @@ def churn_labels(clean: DataFrame, schedule) -> DataFrame:
     pairs = first_seen.select(
         F.explode(F.filter(_cutoff_array(cutoffs), lambda c: F.col("first_ts") < c)).alias("cutoff"),
         "userId")
-    lo, hi = min(cutoffs), max(cutoffs) + schedule.label_ms
-    churned = (clean.filter((F.col("page") == F.lit(PAGE_CANCEL_CONFIRM)) & (ts >= F.lit(lo)) & (ts < F.lit(hi)))
+    churned = (rows_between(clean, min(cutoffs), max(cutoffs) + schedule.label_ms)
+               .filter(F.col("page") == F.lit(PAGE_CANCEL_CONFIRM))
                .select(F.explode(cutoffs_containing(ts, cutoffs, 0, schedule.label_ms)).alias("cutoff"), "userId")
                .distinct().withColumn("churn", F.lit(1)))
     return (pairs.join(churned, ["cutoff", "userId"], "left")
@@ -82,7 +91,7 @@ def cutoff_schedule(clean: DataFrame, schedule) -> DataFrame:
     ts = F.col("ts")
     lo = min(cutoffs) - schedule.window_ms
     hi = max(cutoffs) + schedule.label_ms
-    rows = clean.filter((ts >= F.lit(lo)) & (ts < F.lit(hi))).select("ts")
+    rows = rows_between(clean, lo, hi).select("ts")
     in_window = rows.select(F.explode(cutoffs_containing(ts, cutoffs, schedule.window_ms, 0)).alias("cutoff"),
                             F.lit(1).alias("w"), F.lit(0).alias("l"))
     in_label = rows.select(F.explode(cutoffs_containing(ts, cutoffs, 0, schedule.label_ms)).alias("cutoff"),

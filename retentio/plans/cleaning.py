@@ -7,14 +7,16 @@ Each query function takes (spark, data_dir) and returns a DataFrame. The
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from retentio.functions.columns import utc_date
+from retentio.config import LOG_COLUMN_NAMES
 from retentio.operators import cleaning
-from retentio.session import materialize
+from retentio.session import checkpoint_location
 from retentio.sources.jsonl import write_jsonl
-from retentio.sources.tables import read_log
+from retentio.sources.tables import read_by_day, read_log, write_by_day
 
 # --- The same results in SQL (checked by the tests in DuckDB) ------------------------------------
 
@@ -69,6 +71,10 @@ CLEAN_ROW_OUTCOMES_SQL = "WITH " + PREPARED_LOG_CTE + """
 SELECT seq, outcome, resolved_userId FROM outcomes
 """
 
+CLEAN_LOG_BY_DAY_SQL = "WITH " + PREPARED_LOG_CTE + """
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day, * FROM clean_log
+"""
+
 CLEAN_ACTIVITY_LOG_SQL = "WITH " + PREPARED_LOG_CTE + """
 SELECT * FROM clean_log
 """
@@ -122,9 +128,29 @@ SELECT DISTINCT ON (seq) * FROM listen_log
 # --- Queries ------------------------------------------------------------------------------------
 
 
-def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean log of `data_dir`, computed once and materialized for the steps that reuse it."""
-    return materialize(cleaning.clean_log(read_log(spark, data_dir)))
+def store_clean(log: DataFrame, columns=LOG_COLUMN_NAMES) -> DataFrame:
+    """`day` and `columns` of the clean log, computed once and stored by day for steps that read it repeatedly."""
+    path = f"{checkpoint_location(log.sparkSession)}/clean-log-{uuid.uuid4().hex}"
+    write_by_day(cleaning.clean_log(log), path, columns)
+    return read_by_day(log.sparkSession, path, columns)
+
+
+def clean_table(spark: SparkSession, data_dir: str, columns=LOG_COLUMN_NAMES) -> DataFrame:
+    """The clean log of `data_dir`, stored by day (see `store_clean`)."""
+    return store_clean(read_log(spark, data_dir), columns)
+
+
+def clean_log_by_day(spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None,
+                     path: str | None = None) -> DataFrame:
+    """The clean log with its UTC day, whole or from first_day to last_day.
+
+    Reads the day-partitioned table at `path`; without one, cleans the log of
+    `data_dir` and stores it first.
+    """
+    if path is None:
+        path = f"{checkpoint_location(spark)}/clean-log-{uuid.uuid4().hex}"
+        write_by_day(cleaning.clean_log(read_log(spark, data_dir)), path)
+    return read_by_day(spark, path, first_day=first_day, last_day=last_day)
 
 
 def clean_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,8 +197,7 @@ def run_cleaning_job(log: DataFrame, out_dir: str, jsonl_dir: str | None = None)
     outcomes = cleaning.row_outcomes(log)
     outcomes.write.mode("overwrite").parquet(f"{out_dir}/row_outcomes")
     stored = log.sparkSession.read.parquet(f"{out_dir}/row_outcomes")
-    (cleaning.clean_from_outcomes(stored).withColumn("day", utc_date(F.col("ts")))
-     .write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/clean_log"))
+    write_by_day(cleaning.clean_from_outcomes(stored), f"{out_dir}/clean_log")
     segments = cleaning.session_segments(log)
     segments.write.mode("overwrite").parquet(f"{out_dir}/session_segments")
     cleaning.clean_audit(log).write.mode("overwrite").parquet(f"{out_dir}/clean_audit")

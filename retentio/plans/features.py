@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from retentio.config import ExplicitSchedule, Schedule
 from retentio.operators import cleaning, features, windows
+from retentio.operators.partials import COLUMNS
+from retentio.plans.cleaning import clean_table
 from retentio.plans.windows import SCHEDULE, WINDOW_CTE
 from retentio.sources.tables import read_log, replace_partitions
-from retentio.plans.cleaning import clean_table
 
 # All 90 features in plain SQL over the window rows (row-level formulation).
 FEATURES_CTE = WINDOW_CTE + r""",
@@ -216,7 +217,7 @@ FROM features_wide f JOIN labels l USING (cutoff, userId)
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_table(spark, data_dir)
+    return clean_table(spark, data_dir, COLUMNS)
 
 
 def feature_group(spark: SparkSession, data_dir: str, group: str, schedule=SCHEDULE) -> DataFrame:

@@ -204,7 +204,7 @@ def pca_projection(spark, data_dir, config: TrainingConfig = CONFIG, data: Train
                                     window_ms=config.schedule.window_ms, label_ms=config.schedule.label_ms)
     base = features.build_features(clean, one, features.BASE_GROUPS)
     labels = windows.churn_labels(clean, one)
-    rows = base.join(labels, ["cutoff", "userId"])
+    rows = materialize(base.join(labels, ["cutoff", "userId"]))
     names = list(features.BASE_FEATURES)
     stats = rows.agg(*[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in names],
                      *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in names]).collect()[0]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from retentio.config import TrainingConfig
 from retentio.operators import cleaning, features, splits, training, windows
-from retentio.plans.cleaning import clean_table
+from retentio.operators.partials import COLUMNS
+from retentio.plans.cleaning import store_clean
 from retentio.plans.features import FEATURES_CTE
 from retentio.plans.windows import SCHEDULE
 from retentio.session import materialize
@@ -91,7 +92,7 @@ class TrainingData:
     def __init__(self, log: DataFrame, config: TrainingConfig = CONFIG):
         self.config = config
         self.schedule = config.schedule
-        self.clean = materialize(cleaning.clean_log(log))
+        self.clean = store_clean(log, COLUMNS)
         self.labels = windows.churn_labels(self.clean, self.schedule)
         self.split = splits.user_split(self.clean, config.test_size, config.seed)
         self._features_wide = None
@@ -100,7 +101,7 @@ class TrainingData:
     def features_wide(self) -> DataFrame:
         """The 90-feature snapshot of every cutoff, built on first use."""
         if self._features_wide is None:
-            self._features_wide = features.build_features(self.clean, self.schedule, features.EXTENDED_GROUPS)
+            self._features_wide = materialize(features.build_features(self.clean, self.schedule))
         return self._features_wide
 
     def features_long(self) -> DataFrame:
@@ -128,16 +129,18 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _data(spark, data_dir).table_long()
 
 
+def _users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(cleaning.clean_log(read_log(spark, data_dir)).select("userId").distinct())
+
+
 def user_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permanent 70/30 split of the clean log's users by seeded hash order."""
-    clean = clean_table(spark, data_dir)
-    return splits.user_split(clean, CONFIG.test_size, CONFIG.seed)
+    return splits.user_split(_users(spark, data_dir), CONFIG.test_size, CONFIG.seed)
 
 
 def stable_user_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permanent, per-user 70/30 side from the hash of the id alone."""
-    clean = clean_table(spark, data_dir)
-    return splits.stable_user_split(clean, 1.0 - CONFIG.test_size, CONFIG.seed)
+    return splits.stable_user_split(_users(spark, data_dir), 1.0 - CONFIG.test_size, CONFIG.seed)
 
 
 def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:

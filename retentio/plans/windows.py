@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from retentio.config import Schedule
 from retentio.operators import cleaning, windows
 from retentio.plans.cleaning import PREPARED_LOG_CTE
-from retentio.sources.tables import read_log
 from retentio.plans.cleaning import clean_table
+from retentio.sources.tables import read_log
 
 SCHEDULE = Schedule()
 
@@ -61,26 +61,22 @@ SELECT cutoff, userId, churn FROM labels
 """
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_table(spark, data_dir)
-
-
 def cutoff_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly fold cutoffs with the clean rows in each fold's observation and label windows."""
-    return windows.cutoff_schedule(_clean(spark, data_dir), SCHEDULE)
+    return windows.cutoff_schedule(clean_table(spark, data_dir, ("ts",)), SCHEDULE)
 
 
 def observation_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows in the 28 days before each cutoff, tagged with the cutoff."""
-    return windows.observation_window(_clean(spark, data_dir), SCHEDULE)
+    return windows.observation_window(cleaning.clean_log(read_log(spark, data_dir)), SCHEDULE)
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with window activity and no cancellation inside their window, per cutoff."""
-    clean = _clean(spark, data_dir)
+    clean = clean_table(spark, data_dir, ("ts", "userId", "page"))
     return windows.active_users(windows.observation_window(clean, SCHEDULE, ("userId", "page")))
 
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each user cancels within 14 days of each cutoff."""
-    return windows.churn_labels(_clean(spark, data_dir), SCHEDULE)
+    return windows.churn_labels(clean_table(spark, data_dir, ("ts", "userId", "page")), SCHEDULE)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retentio.config import LOG_COLUMNS
+from retentio.config import LOG_COLUMN_NAMES, LOG_COLUMNS
+from retentio.functions.columns import utc_date
 
 _TYPES = {"bigint": T.LongType(), "string": T.StringType(), "double": T.DoubleType(),
           "int": T.IntegerType()}
@@ -64,3 +67,30 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
     same partitions instead of appending twice.
     """
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+
+
+def write_by_day(log: DataFrame, path: str, columns=None) -> None:
+    """Write rows partitioned by `day`, the UTC date of ts, replacing the table at `path`.
+
+    Rows of a day are brought together, so a day has few files; large days are
+    split over several tasks.
+    """
+    rows = log.select(utc_date(F.col("ts")).alias("day"), *(columns or log.columns))
+    rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
+
+
+def read_by_day(spark: SparkSession, path: str, columns=LOG_COLUMN_NAMES, first_day: date | None = None,
+                last_day: date | None = None) -> DataFrame:
+    """day and the log columns `columns` of the table at `path`, from first_day to last_day (inclusive).
+
+    A range reads the partitions of its days only. Rows without a ts have no day
+    and belong to no range.
+    """
+    kinds = dict(LOG_COLUMNS)
+    schema = ", ".join([*(f"{c} {kinds[c]}" for c in columns), "day date"])
+    rows = spark.read.schema(schema).parquet(path).select("day", *columns)
+    if first_day is not None:
+        rows = rows.filter(F.col("day") >= F.lit(first_day))
+    if last_day is not None:
+        rows = rows.filter(F.col("day") <= F.lit(last_day))
+    return rows

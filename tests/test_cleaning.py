@@ -10,6 +10,7 @@ from tests.oracle import assert_same
 
 CASES = [
     ("clean_activity_log", plans.clean_activity_log, plans.CLEAN_ACTIVITY_LOG_SQL),
+    ("clean_log_by_day", plans.clean_log_by_day, plans.CLEAN_LOG_BY_DAY_SQL),
     ("clean_row_outcomes", plans.clean_row_outcomes, plans.CLEAN_ROW_OUTCOMES_SQL),
     ("session_segments", plans.session_segments, plans.SESSION_SEGMENTS_SQL),
     ("cancellation_times", plans.cancellation_times, plans.CANCELLATION_TIMES_SQL),
@@ -112,3 +113,20 @@ def test_log_is_read_three_times(spark, sf_small):
     # One read finds the marks before the plan is built; the plan itself holds the other two.
     plan = plans.clean_activity_log(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 2
+
+
+def test_ranges_of_days_read_their_partitions(spark, sf_small, scratch_dir):
+    from datetime import date, timedelta
+    days = os.path.join(scratch_dir, "days")
+    from retentio.sources.tables import read_log, write_by_day
+    write_by_day(cleaning.clean_log(read_log(spark, sf_small)), days)
+    first, middle, last = date(2025, 3, 9), date(2025, 3, 20), date(2025, 3, 31)
+
+    def rows(*bounds):
+        return plans.clean_log_by_day(spark, sf_small, *bounds, path=days)
+
+    assert "PartitionFilters: [isnotnull(day" in rows(first, last)._jdf.queryExecution().executedPlan().toString()
+    joined = rows(first, middle).union(rows(middle + timedelta(1), last))
+    assert joined.count() > 0 and sorted(map(str, joined.collect())) == sorted(map(str, rows(first, last).collect()))
+    assert rows(date(1999, 1, 1), date(1999, 1, 2)).count() == 0
+    assert rows().count() == cleaning.clean_log(read_log(spark, sf_small)).count()

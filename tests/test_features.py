@@ -108,3 +108,40 @@ def test_one_user_by_hand(spark):
         assert math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-9), (k, got[k], v)
     label = windows.churn_labels(clean, schedule).collect()
     assert [(r.userId, r.churn) for r in label] == [("u1", 1)]
+
+
+def test_own_feature_group_and_a_hot_user(spark):
+    """Made-up log in which one user has nearly all rows; an own group counts late songs."""
+    from pyspark.sql import functions as F
+
+    from retentio.config import DAY_MS, HOUR_MS, LOG_DDL, ExplicitSchedule
+    from retentio.operators import features
+    end = 20_000 * DAY_MS
+    rows = [(i, end - 20 * DAY_MS + i * 80_000, "hot" if i % 50 else f"u{i % 7}", i // 40, "NextSong" if i % 3 else "Home",
+             "Logged In", "free", i, f"s{i % 97}", f"a{i % 13}", 100.0, None, None, "M", None, "F", "L", "PUT", 200)
+            for i in range(20_000)]
+    clean = spark.createDataFrame(rows, LOG_DDL)
+    schedule = ExplicitSchedule((end - 6 * DAY_MS, end - 3 * DAY_MS - HOUR_MS // 3, end), window_ms=9 * DAY_MS)
+
+    def late_songs(partials):
+        late = partials.rows.filter("page = 'NextSong'").groupBy("userId", "interval").agg(F.count("*").alias("n"))
+        return partials.per_cutoff(late).filter(F.col("n") > 0).groupBy("cutoff", "userId").agg(F.sum("n").alias("late"))
+
+    own = features.FeatureGroup("late", ("late_songs",), lambda: {"late_songs": F.col("late")}, (late_songs,))
+    got = {(r.cutoff, r.userId): r for r in features.build_features(clean, schedule, (*features.EXTENDED_GROUPS, own)).collect()}
+    for cutoff in schedule.cutoffs:
+        mine = [r for r in rows if r[2] == "hot" and cutoff - 9 * DAY_MS <= r[1] < cutoff]
+        middle = (mine[0][1] + mine[-1][1]) / 2
+        r = got[cutoff, "hot"]
+        assert r.late_songs == r.total_songs_played == sum(x[4] == "NextSong" for x in mine)
+        assert r.events_early_period == sum(x[1] < middle for x in mine)
+        assert r.songs_recent_period == sum(x[1] >= middle and x[4] == "NextSong" for x in mine)
+        assert r.num_unique_artists == len({x[9] for x in mine if x[4] == "NextSong"})
+    for wrong in ("feat_unknown", own, features.FeatureGroup("x", ("y",), dict)):
+        with pytest.raises(ValueError):
+            features.build_features(clean, schedule, (own, wrong))
+
+
+def test_window_queries_read_only_their_days(spark, sf_small):
+    plan = wplans.active_users(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "ReadSchema: struct<ts:bigint,userId:string,page:string>" in plan
