@@ -1,11 +1,11 @@
-"""Mix sources to target weights by apportioning equal-token blocks.
+"""Mix sources to target weights by apportionment.
 
 Every source is dealt into shards of about equal size by a seeded hash, and
 each shard is a sequence of documents in seeded order, cut into blocks of equal
 token count. The Sainte-Lague method (highest quotients) gives each source, and
-within it each shard, a whole number of blocks. A shard's quota is a cyclic run
-of its blocks from a seeded first block, so at most a few documents per shard
-are cut. Everything is plain DataFrame expressions; the only unsplit windows run
+within it each shard, a whole number of tokens, so that small sources get their
+share too. A shard's quota is a cyclic run of its blocks from a seeded first
+block, the last one cut, so at most a few documents per shard are cut. Everything is plain DataFrame expressions; the only unsplit windows run
 over one source's shard totals and over the list of sources.
 """
 
@@ -96,22 +96,22 @@ def mixture(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: f
     sized = stored(documents.select("doc_id", "source", count_words(F.col("text")).alias("size"),
                                     F.xxhash64(F.lit(seed), "doc_id", "text").alias("_key")), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    blocks = F.greatest(F.ceil(F.col("source_size") / shard_tokens), F.lit(1)).cast("long")
+    shards = F.greatest(F.ceil(F.col("source_size") / shard_tokens), F.lit(1)).cast("long")
     sources = source_targets(totals, weights, share, most).withColumns({
-        "_shards": blocks, "_name": F.xxhash64(F.col("source").isNull(), "source"), "_one": F.lit(1),
-        "_seats": F.round(F.sum("target").over(Window.partitionBy()) / block).cast("long")})
-    sources = stored(apportion(sources, ["_one"], "_name", "target", "_seats", "_blocks"), "sources").drop("_one", "_seats")
+        "_shards": shards, "_name": F.xxhash64(F.col("source").isNull(), "source"), "_one": F.lit(1),
+        "_seats": F.round(F.sum("target").over(Window.partitionBy())).cast("long")})
+    sources = stored(apportion(sources, ["_one"], "_name", "target", "_seats", "_tokens"), "sources").drop("_one", "_seats")
     dealt = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop(sources["source"]).withColumn(
         "_shard", F.pmod("_key", "_shards"))
     dealt = stored(dealt, "dealt")
-    shards = dealt.groupBy("_name", "_shard").agg(F.sum("size").alias("_shard_size"), F.first("_blocks").alias("_blocks"))
-    quotas = apportion(shards, ["_name"], "_shard", "_shard_size", "_blocks", "_quota").drop("_blocks")
+    shards = dealt.groupBy("_name", "_shard").agg(F.sum("size").alias("_shard_size"), F.first("_tokens").alias("_tokens"))
+    quotas = apportion(shards, ["_name"], "_shard", "_shard_size", "_tokens", "_quota").drop("_tokens")
     order = Window.partitionBy("_name", "_shard").orderBy("_key", "doc_id", "size")
-    placed = dealt.drop("_blocks").join(quotas, ["_name", "_shard"]).withColumn(
+    placed = dealt.drop("_tokens").join(quotas, ["_name", "_shard"]).withColumn(
         "_end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     count = F.greatest(F.ceil(F.col("_shard_size") / block), F.lit(1)).cast("long")
     placed = placed.withColumns({"_start": F.col("_end") - F.col("size"), "_count": count}).withColumns({
-        "_want": F.least(F.col("_quota") * block, most * F.col("_shard_size")),
+        "_want": F.least(F.col("_quota"), most * F.col("_shard_size")),
         "_all": F.greatest(F.col("_shard_size"), F.lit(1)),
         "_first": F.pmod(F.xxhash64(F.lit(seed), "_name", "_shard"), F.col("_count")) * block,
     }).withColumns({"rounds": F.floor(F.col("_want") / F.col("_all")), "_run": F.pmod("_want", "_all")})
@@ -139,7 +139,7 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
         F.array(*[F.struct(F.col(f"from_{i}").cast("long").alias("low"), F.col(f"to_{i}").cast("long").alias("high"))
                   for i in (1, 2)])), lambda p: p["high"] > p["low"])
     plan = (mixture(documents, **settings).withColumn("_parts", parts)
-            .groupBy(F.col("_key").alias("_plan_key"), "size")
+            .groupBy(F.col("_key").alias("_plan_key"), F.col("size").alias("_size"))
             .agg(F.count("*").alias("_copies"), F.flatten(F.collect_list("_parts")).alias("_parts"))
             .where("size(_parts) > 0"))
     joined = documents.withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "text")).join(
@@ -150,7 +150,7 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     piece = F.array_join(F.slice(words, (F.col("_part.low") + 1).cast("int"),
                                  (F.col("_part.high") - F.col("_part.low")).cast("int")), "")
-    whole = (F.col("_part.low") == 0) & (F.col("_part.high") == F.col("size"))
+    whole = (F.col("_part.low") == 0) & (F.col("_part.high") == F.col("_size"))
     joined = joined.withColumn("text", F.when(whole, F.col("text")).otherwise(piece))
     if "n_chars" in documents.columns:
         joined = joined.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
