@@ -24,6 +24,7 @@ from retentio.llm.graphs import rekey, stored
 PATTERNS = 2            # pattern pages per host
 LEAST_PAGES = 3         # different pages a host needs before a constant slot counts as template
 CONSTANT = 0.8          # share of the host's different pages with the same text in the slot
+MOST_TEMPLATE = 0.8     # pages with a larger share of constant text are versions of one text, not of one template
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -41,7 +42,9 @@ ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
     "footer gdpr menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split())
-MAIN_NAMES = frozenset("article body content main post story text".split())
+# "has-sidebar" and "content-sidebar-wrap" name what surrounds such a part, not the part.
+ABOUT_NAMES = frozenset("has no with without".split())
+WRAP_NAMES = frozenset("container layout page wrap wrapper".split())
 MAIN = frozenset("html body article main".split())
 # A start tag closes an open element of these kinds first.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
@@ -65,8 +68,12 @@ def _is_aside(tag: str, attributes: str, inside: bool) -> bool:
         return True
     if tag in MAIN or "=" not in attributes:
         return False
-    names = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
-    return bool(names & ASIDE_NAMES) and not names & MAIN_NAMES
+    for found in _NAMES.finditer(attributes):
+        for name in (found[1] or found[2] or found[3] or "").split():
+            words = [w.lower() for w in _WORD.findall(name)]
+            if words and words[-1] not in WRAP_NAMES and not ABOUT_NAMES & set(words) and ASIDE_NAMES & set(words):
+                return True
+    return False
 
 
 def parse(html: str) -> Node:
@@ -138,19 +145,21 @@ def blocks(root: Node) -> list[tuple[Node, str]]:
 
 
 def pattern_of(node: Node, depth: int = 0) -> list:
-    """The shape of a tree as nested lists; alike neighbours without children of their own count as one slot."""
+    """The shape of a tree as nested lists (tag, children, whether it repeats); alike neighbours, such as rows, are one slot."""
     children: list = []
     for child in node.children if depth < 30 else ():
         shape = pattern_of(child, depth + 1)
-        if not (children and not shape[1] and children[-1] == shape):
+        if children and children[-1][:2] == shape[:2]:
+            children[-1][2] = True
+        else:
             children.append(shape)
-    return [node.tag, children]
+    return [node.tag, children, not children]
 
 
 def common(node: Node, pattern: list, known: dict) -> int:
     """Size of the largest common tree of a page and a pattern that keeps the order of siblings.
 
-    A childless pattern node takes a run of alike elements. `known` receives, for
+    A pattern node that repeats takes a run of alike elements. `known` receives, for
     each pair with children, the sizes from every child of either on.
     """
     rows, columns = node.children, pattern[1]
@@ -163,7 +172,7 @@ def common(node: Node, pattern: list, known: dict) -> int:
             for j in range(len(columns) - 1, -1, -1):
                 best = max(sizes[i + 1][j], sizes[i][j + 1])
                 if rows[i].tag == columns[j][0]:
-                    best = max(best, common(rows[i], columns[j], known) + sizes[i + 1][j + bool(columns[j][1])])
+                    best = max(best, common(rows[i], columns[j], known) + sizes[i + 1][j + (not columns[j][2])])
                 sizes[i][j] = best
         known[at] = sizes
     return 1 + known[at][0][0]
@@ -180,7 +189,7 @@ def align(node: Node, pattern: list, path: str = "", slots: dict | None = None,
     rows, columns = node.children, pattern[1]
     i = j = 0
     while i < len(rows) and j < len(columns):
-        after = j + bool(columns[j][1])
+        after = j + (not columns[j][2])
         if rows[i].tag == columns[j][0] and sizes[i][j] == common(rows[i], columns[j], known) + sizes[i + 1][after]:
             align(rows[i], columns[j], f"{path}/{j}", slots, known)
             i, j = i + 1, after
@@ -222,8 +231,8 @@ def _slot_keys(html: pa.Array, patterns: pa.Array) -> pa.Array:
     out = []
     for page, known in zip(html, patterns):
         found = slotted(page.as_py(), _loaded(tuple(known.as_py() or ())))
-        out.append({"body": _key(*(t for _, t in found)), "slots": list({k for k, _ in found})})
-    return pa.array(out, pa.struct([("body", pa.int64()), ("slots", pa.list_(pa.int64()))]))
+        out.append({"body": _key(*(t for _, t in found)), "slots": [{"slot": k, "chars": len(t)} for k, t in dict(found).items()]})
+    return pa.array(out, pa.struct([("body", pa.int64()), ("slots", pa.list_(pa.struct([("slot", pa.int64()), ("chars", pa.int64())])))]))
 
 
 def _content(html: pa.Array, patterns: pa.Array, template: pa.Array) -> pa.Array:
@@ -235,12 +244,13 @@ def _content(html: pa.Array, patterns: pa.Array, template: pa.Array) -> pa.Array
 
 
 def extract_text(pages: DataFrame, least_pages: int = LEAST_PAGES, constant: float = CONSTANT) -> DataFrame:
-    """Add the main text of every page as column text; needs page_id, url and html.
+    """Add the main text of every page as column text, in place of one of that name; needs url and html.
 
     Null or empty html gives an empty text. Pages without a host are treated as
     one host. The statistics of slots cover all pages; only the pattern trees
     come from PATTERNS pages per host, chosen by a hash. Copies of a page count
-    once, so an article that a host repeats is not taken for template.
+    once, so an article that a host repeats is not taken for template; nor is
+    one that a host shows in several versions only.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     keyed = pages.select("*", F.xxhash64(host).alias("_host"), F.xxhash64("html").alias("_page"))
@@ -251,16 +261,20 @@ def extract_text(pages: DataFrame, least_pages: int = LEAST_PAGES, constant: flo
                 .groupBy("_host").agg(F.array_sort(F.collect_set("pattern")).alias("_patterns")))
     patterns = stored(patterns, "patterns")
     with_patterns = keyed.join(patterns.withColumnRenamed("_host", "_of"), F.col("_host") == F.col("_of"), "left").drop("_of")
-    slots = stored(with_patterns.select("_host", F.arrow_udf(_slot_keys, "body long, slots array<long>")("html", "_patterns").alias("_s"))
+    slots = stored(with_patterns.select("_host", F.arrow_udf(_slot_keys, "body long, slots array<struct<slot: long, chars: long>>")("html", "_patterns").alias("_s"))
                    .select("_host", "_s.*").dropDuplicates(["_host", "body"]), "slots")
-    bodies = slots.groupBy("_host").agg(F.count("*").alias("bodies")).where(F.col("bodies") >= least_pages)
-    template = (slots.select("_host", F.explode("slots").alias("slot")).groupBy("_host", "slot").agg(F.count("*").alias("n"))
-                .join(bodies.withColumnRenamed("_host", "_of"), F.col("_host") == F.col("_of"))
-                .where(F.col("n") >= constant * F.col("bodies")).groupBy("_host").agg(F.collect_list("slot").alias("_template")))
+    chars = F.reduce("slots", F.lit(0).cast("long"), lambda n, x: n + x["chars"])
+    bodies = slots.groupBy(F.col("_host").alias("_of")).agg(F.count("*").alias("bodies"), F.sum(chars).alias("chars")).where(
+        F.col("bodies") >= least_pages)
+    template = (slots.select("_host", F.inline("slots")).groupBy("_host", "slot").agg(
+        F.count("*").alias("n"), F.sum("chars").alias("fixed"))
+                .join(bodies, F.col("_host") == F.col("_of")).where(F.col("n") >= constant * F.col("bodies"))
+                .groupBy("_host").agg(F.collect_list("slot").alias("_template"), F.sum("fixed").alias("fixed"), F.first("chars").alias("chars"))
+                .where(F.col("fixed") <= MOST_TEMPLATE * F.col("chars")).select("_host", "_template"))
     wrappers = stored(patterns.join(template, "_host", "left").select(rekey("_host").alias("_of"), "_patterns", "_template"), "wrappers")
     text = F.arrow_udf(_content, "string").asNondeterministic()
     return keyed.join(wrappers, F.col("_host") == F.col("_of"), "left").select(
-        *pages.columns, text("html", "_patterns", "_template").alias("text"))
+        *[c for c in pages.columns if c != "text"], text("html", "_patterns", "_template").alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
