@@ -76,6 +76,8 @@ MORE_KINDS = (
     Kind("account", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", "", mod97, 0.8, r"(?i)iban|account|bank"),
     Kind("social", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", "-",
          lambda text: F.lit(True), 0.3, r"(?i)ssn|social|security"),
+    Kind("secret", r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,64}+(?![0-9A-Za-z])", "", lambda text: F.lit(True), 0.3,
+         r"(?i)token|secret|key|password"),
 )
 SPAN = "array<struct<kind:string,start:int,end:int,score:double>>"
 
@@ -103,7 +105,7 @@ def _spans(text: Column, found: Column, kind: Kind) -> Column:
             score = score + F.when(F.substring(text, low + 1, span["start"] - low).rlike(kind.words), 0.3).otherwise(0.0)
         return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"), score.alias("score"))
 
-    placed = F.aggregate(F.transform(found, lambda m, i: F.struct(F.get(gaps, i).alias("gap"), m.alias("match"))),
+    placed = F.aggregate(F.zip_with(found, gaps, lambda match, gap: F.struct(gap.alias("gap"), match.alias("match"))),
                          F.struct(F.lit(0).alias("at"), empty.alias("all")), place)["all"]
     spans = F.filter(F.transform(placed, scored), lambda s: s["score"] >= kind.least)
     return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(SPAN))
