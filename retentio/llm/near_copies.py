@@ -231,10 +231,10 @@ def near_copy_groups(documents: DataFrame, similarity: float = SIMILARITY, bands
 def one_of_each(documents: DataFrame, **settings) -> DataFrame:
     """The first document of every near-duplicate class, columns unchanged; texts without words all stay."""
     groups = near_copy_groups(documents, **settings).where("first").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "same").distinct()
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("same").alias("_same")).distinct()
     kept = documents.join(groups, (F.xxhash64("text") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
     # Repeated rows are alike in every column that matters here, so one of them stays.
-    return kept.where("same = 1").unionByName(kept.where("same > 1").dropDuplicates(["_key", "_id"])).select(*documents.columns)
+    return kept.where("_same = 1").unionByName(kept.where("_same > 1").dropDuplicates(["_key", "_id"])).select(*documents.columns)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

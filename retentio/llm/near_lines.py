@@ -111,11 +111,11 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS, least_chars: int =
 def without_repeats(documents: DataFrame, **settings) -> DataFrame:
     """All documents, with the repeated lines removed from their texts."""
     rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    found = repeated_lines(rows, **settings).where("size(removed) > 0").select(rekey("_row").alias("_of"), "removed")
+    found = repeated_lines(rows, **settings).where("size(removed) > 0").select(rekey("_row").alias("_of"), F.col("removed").alias("_removed"))
     lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(line.alias("line"), i.alias("at")))
-    kept = F.array_join(F.transform(F.filter(lines, lambda x: ~F.array_contains("removed", x["at"])), lambda x: x["line"]), "\n")
+    kept = F.array_join(F.transform(F.filter(lines, lambda x: ~F.array_contains("_removed", x["at"])), lambda x: x["line"]), "\n")
     return rows.join(found, F.col("_row") == F.col("_of"), "left").withColumn(
-        "text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept)).select(*documents.columns)
+        "text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept)).select(*documents.columns)
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

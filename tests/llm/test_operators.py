@@ -200,3 +200,54 @@ def test_optional_block_leaves_the_template_its_slot():
     page = main_text.parse("<div><p>Sale</p></div><div><ul><li>Home<li>Shop</ul></div><div><h1>C</h1><p>D</div>")
     slots = main_text.align(page, shape)
     assert [slots.get(id(n)) for n, _ in main_text.blocks(page)] == [None, "/0/0/0", "/0/0/0", "/1/0", "/1/1"]
+
+
+def test_parts_named_after_the_article_still_go(spark):
+    # Made-up pages; each class also holds a word for the main part.
+    names = ("main-menu", "main-nav", "post-comments", "comments-content", "article-sidebar", "post-footer", "cookie-text")
+    html = "<div class='content has-sidebar'>" + "".join(f"<div class='{n}'>Not this</div>" for n in names) + "<p>Story</p></div>"
+    pages = spark.createDataFrame([(1, "http://a.example", html, "clash")], "page_id long, url string, html string, text string")
+    got = main_text.extract_text(pages)
+    assert got.columns == ["page_id", "url", "html", "text"] and got.first().text == "Story"
+
+
+def test_versions_of_one_story_stay_whole(spark):
+    # Made-up pages of one host that differ in one line.
+    story = "".join(f"<p>Line {i} of a story with several words.</p>" for i in range(9))
+    rows = [(i, "http://a.example", f"<div>{story}<p>Update {i}</p></div>") for i in range(3)]
+    got = main_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r.text.startswith("Line 0") and r.text.endswith(f"Update {r.page_id}") for r in got)
+
+
+def test_long_tables_finish(spark):
+    # A made-up page and a copy with other cells.
+    rows = [(k, "http://a.example", "<table>" + "".join(f"<tr><td>{i}<td>{i * k}</tr>" for i in range(5000)) + "</table>") for k in (1, 2)]
+    got = {r.page_id: r.text for r in main_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[2].split() == [str(x) for i in range(5000) for x in (i, 2 * i)]
+
+
+def test_many_addresses_in_one_text(spark):
+    # Made-up addresses and a made-up key.
+    text = " ".join(f"user{i}@mail.example.org" for i in range(10_000)) + " token = '" + "0123456789abcdef" * 2 + "'"
+    found = private_data.find_private(documents(spark, [text])).first().private
+    assert len(found) == 10_001 and all(text[s.start:s.end] == f"user{i}@mail.example.org" for i, s in enumerate(found[:-1]))
+    assert found[-1].kind == "secret"
+
+
+def test_small_sources_get_their_share(spark):
+    texts = [" ".join(words(i, 10)) for i in range(20)] + [" ".join(words(i, 500)) for i in range(50)]
+    docs = spark.createDataFrame([(i, t, f"s{min(i, 20):02}", "clash") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, source string, size string")
+    rows = mixing.mixture(docs).toPandas().groupby("source").agg({"taken": "sum", "target": "first"})
+    assert ((rows.taken - rows.target).abs() <= 1).all()
+    assert mixing.mixed_documents(docs).columns == docs.columns
+
+
+def test_columns_with_the_names_of_helpers(spark):
+    extra = "text string, size string, same string, removed string, key string, node string, class_id string"
+    rows = [(i, " ".join(words(i % 3, 40)) + "\n" + " ".join(words(7, 9)), *"abcdef") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, " + extra)
+    assert near_copies.one_of_each(docs).columns == docs.columns and near_copies.one_of_each(docs).count() == 3
+    assert near_lines.without_repeats(docs).columns == docs.columns
+    assert mixing.mixed_documents(docs.withColumn("source", F.lit("a"))).count() > 0
+    assert decontamination.clean_documents(docs, docs.select(F.col("doc_id").alias("item_id"), "text").limit(1)).count() == 4
