@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from retentio.operators import calibration, sampling
 from retentio.operators.trees import Chain, Trees, grow
+from retentio.session import materialize
 
 
 def _class_counts(train: DataFrame) -> tuple[int, int]:
@@ -238,6 +239,22 @@ class BalancedForest(RandomForest):
     bag = "balanced"
 
 
+def _dealt(rows: DataFrame, parts: int, seed: int) -> DataFrame:
+    """userId and `__cv`: the users of each class dealt in turn to `parts` parts, in the order of a seeded hash.
+
+    Users are numbered within 4,096 ranges of the hash, and the sizes of the
+    ranges before are added, so no class goes through one task.
+    """
+    hashed = rows.select("userId", "label", F.xxhash64(F.lit(seed), "userId").alias("__h")).withColumn(
+        "__range", F.shiftright("__h", 52))
+    sizes = hashed.groupBy("label", "__range").agg(F.count("*").alias("__n"))
+    before = sizes.select("label", "__range", F.coalesce(F.sum("__n").over(
+        Window.partitionBy("label").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"))
+    place = F.row_number().over(Window.partitionBy("label", "__range").orderBy("__h", "userId"))
+    return hashed.withColumn("__place", place).join(before, ["label", "__range"]).select(
+        "userId", F.pmod(F.col("__before") + F.col("__place") - 1, F.lit(parts)).alias("__cv"))
+
+
 class LinearSvm(Family):
     """Standardized features, linear SVM with balanced weights, cross-fitted calibration.
 
@@ -276,10 +293,8 @@ class LinearSvm(Family):
         # members than folds, use as many folds as the smaller class allows; with
         # a single member, calibrate on the fitted rows themselves.
         k = min(int(float(p["calibration_cv"])), n0, n1)
-        slim = scaled.select("userId", "label", F.xxhash64(F.lit(self.seed), "userId").alias("__h"))
-        folds = slim.withColumn("__cv", F.pmod(F.row_number().over(
-            Window.partitionBy("label").orderBy("__h", "userId")) - 1, F.lit(max(k, 1)))).drop("__h")
-        rows = scaled.join(folds.drop("label"), "userId")
+        # The solver passes over the rows many times, so they are computed once.
+        rows = materialize(scaled.join(_dealt(scaled, max(k, 1), self.seed), "userId"))
         for c in range(max(k, 1)):
             fit_rows = rows.filter(F.col("__cv") != c) if k >= 2 else rows
             held = rows.filter(F.col("__cv") == c) if k >= 2 else rows

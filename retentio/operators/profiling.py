@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.config import AUTH_CANCELLED, AUTH_LOGGED_IN, LOG_COLUMN_NAMES
+from retentio.functions.columns import day_number
+from retentio.session import materialize
 
 
 def session_users(log: DataFrame) -> DataFrame:
@@ -45,16 +47,22 @@ def session_conflicts_top(log: DataFrame, per_session: DataFrame, top: int = 5)
 
 
 def returned_after_cancel(log: DataFrame) -> DataFrame:
-    """Users with a Logged In row after their last Cancelled row in (ts, seq) order."""
+    """Users with a Logged In row after their last Cancelled row in (ts, seq) order.
+
+    Logins are counted per user and day first. Single rows are compared for the
+    day of the cancellation only, so no user's log gathers in one task.
+    """
     rows = log.filter(F.col("userId").isNotNull() & (F.col("userId") != "") & F.col("ts").isNotNull())
-    last_cancel = (rows.filter(F.col("auth") == F.lit(AUTH_CANCELLED))
-                   .groupBy("userId")
-                   .agg(F.max(F.struct("ts", "seq", "sessionId", "page")).alias("c")))
-    logins = rows.filter(F.col("auth") == F.lit(AUTH_LOGGED_IN)).select("userId", "ts", "seq")
-    later = (logins.join(last_cancel, "userId")
-             .filter(F.struct("ts", "seq") > F.struct(F.col("c.ts"), F.col("c.seq")))
-             .groupBy("userId").agg(F.count("*").alias("logins_after")))
-    return later.join(last_cancel, "userId").select(
+    last_cancel = materialize(rows.filter(F.col("auth") == F.lit(AUTH_CANCELLED)).groupBy("userId").agg(
+        F.max(F.struct("ts", "seq", "sessionId", "page")).alias("c"))).withColumn("day", day_number(F.col("c.ts")))
+    logins = rows.filter(F.col("auth") == F.lit(AUTH_LOGGED_IN)).select("userId", "ts", "seq", day_number(F.col("ts")).alias("day"))
+    days = last_cancel.select("userId", F.col("day").alias("cancel_day"))
+    later = (logins.groupBy("userId", "day").agg(F.count("*").alias("n")).join(days, "userId")
+             .filter(F.col("day") > F.col("cancel_day")).select("userId", "n"))
+    same_day = (logins.join(last_cancel, ["userId", "day"])
+                .filter(F.struct("ts", "seq") > F.struct(F.col("c.ts"), F.col("c.seq"))).select("userId", F.lit(1).alias("n")))
+    counts = later.unionByName(same_day).groupBy("userId").agg(F.sum("n").alias("logins_after"))
+    return counts.join(last_cancel, "userId").select(
         "userId", F.col("c.ts").alias("cancel_ts"), F.col("c.sessionId").alias("cancel_session"),
         F.col("c.page").alias("cancel_page"), "logins_after")
 

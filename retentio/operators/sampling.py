@@ -11,13 +11,13 @@ result is the exact k-nearest set.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retentio.session import materialize
+
 
 def _unit(seed: int, *cols) -> F.Column:
     """Deterministic uniform number in [0, 1) from a seed and columns."""
@@ -66,10 +66,25 @@ def _squared_distance(a: str, b: str) -> F.Column:
                        lambda acc, v: acc + v)
 
 
+def _points(churners: DataFrame, k: int) -> DataFrame:
+    """Equal churners as one point: fold, x, total, and the k + 1 smallest ids as `members`."""
+    part = Window.partitionBy("fold", "x", "__part").orderBy("userId")
+    whole = Window.partitionBy("fold", "x").orderBy("userId")
+    few = (churners.withColumn("__part", F.pmod(F.xxhash64("userId"), F.lit(256)))
+           .withColumn("__r", F.row_number().over(part)).filter(F.col("__r") <= k + 1)
+           .withColumn("__r", F.row_number().over(whole)).filter(F.col("__r") <= k + 1))
+    members = few.groupBy("fold", "x").agg(F.array_sort(F.collect_list("userId")).alias("members"))
+    return churners.groupBy("fold", "x").agg(F.count("*").alias("total")).join(members, ["fold", "x"])
+
+
 def nearest_churners(churners: DataFrame, k: int) -> DataFrame:
     """(fold, userId, neighbours): the k nearest other churners of each churner, exact, ties by userId.
 
-    `churners` holds (fold, userId, x array<double>).
+    `churners` holds (fold, userId, x array<double>). Equal churners are one
+    point: where there are more than k of them, they are each other's neighbours,
+    and elsewhere they are searched once. Points are compared within a band of
+    their projection on the fold's main direction, whose width bounds the
+    distance of the k-th neighbour.
     """
     if k <= 0:
         return churners.select("fold", "userId", F.array().cast("array<string>").alias("neighbours"))
@@ -79,40 +94,45 @@ def nearest_churners(churners: DataFrame, k: int) -> DataFrame:
         part = vec.filter(F.col("fold") == fold)
         pc = PCA(k=1, inputCol="__v", outputCol="__pc").fit(part).pc.toArray()[:, 0].tolist()
         direction[fold] = pc
+    points = materialize(_points(churners, k))
+    crowded = churners.join(points.filter(F.col("total") > k), ["fold", "x"]).select(
+        "fold", "userId", F.slice(F.array_remove("members", F.col("userId")), 1, k).alias("neighbours"))
+    if not direction:
+        return crowded
     dir_col = F.element_at(F.create_map(*[x for f, d in direction.items()
                                           for x in (F.lit(f), F.array(*[F.lit(float(v)) for v in d]))]),
                            F.col("fold"))
-    proj = churners.withColumn("p", F.aggregate(F.zip_with("x", dir_col, lambda a, b: a * b), F.lit(0.0),
-                                                lambda acc, v: acc + v))
+    proj = points.withColumn("p", F.aggregate(F.zip_with("x", dir_col, lambda a, b: a * b), F.lit(0.0),
+                                              lambda acc, v: acc + v)).withColumn("point", F.col("members")[0])
     # Projection bins of about eight points each, per fold.
     spread = proj.groupBy("fold").agg((F.max("p") - F.min("p")).alias("span"), F.count("*").alias("n"))
     width = F.greatest(F.col("span") / F.greatest(F.col("n"), F.lit(1)) * F.lit(8.0), F.lit(1e-9))
     binned = (proj.join(F.broadcast(spread), "fold").withColumn("w", width)
               .withColumn("bin", F.floor(F.col("p") / F.col("w"))))
+    sparse = binned.filter(F.col("total") <= k)
     # First guess of each point's k-th neighbour distance: exact distances to the
     # points of its own and the two adjacent bins; with fewer than k of them the
     # guess is the fold's whole projection span, which bounds every pair.
-    near = binned.select("fold", F.col("bin").alias("nb"), F.col("userId").alias("n_user"), F.col("x").alias("n_x"))
-    guesses = (binned.select("fold", "userId", "x",
+    near = binned.select("fold", F.col("bin").alias("nb"), F.col("point").alias("n_point"), F.col("x").alias("n_x"))
+    guesses = (sparse.select("fold", "point", "x",
                              F.explode(F.array(F.col("bin") - 1, F.col("bin"), F.col("bin") + 1)).alias("nb"))
-               .join(near, ["fold", "nb"]).filter(F.col("n_user") != F.col("userId"))
+               .join(near, ["fold", "nb"]).filter(F.col("n_point") != F.col("point"))
                .withColumn("d2", _squared_distance("x", "n_x"))
-               .groupBy("fold", "userId").agg(F.array_sort(F.collect_list("d2")).alias("d2s")))
+               .groupBy("fold", "point").agg(F.array_sort(F.collect_list("d2")).alias("d2s")))
     guess = F.when(F.size("d2s") >= k, F.sqrt(F.element_at("d2s", k)) * F.lit(1.0 + 1e-9) + F.lit(1e-12))
     # Band join on the projection: |p(x) - p(y)| <= radius(x) holds for every true neighbour.
-    left = (binned.join(guesses, ["fold", "userId"], "left")
+    left = (sparse.join(guesses, ["fold", "point"], "left")
             .withColumn("radius", F.coalesce(guess, F.col("span") + F.lit(1e-9)))
             .withColumn("bin", F.explode(F.sequence(F.floor((F.col("p") - F.col("radius")) / F.col("w")),
                                                     F.floor((F.col("p") + F.col("radius")) / F.col("w"))))))
-    right = binned.select("fold", "bin", F.col("userId").alias("y_user"), F.col("x").alias("y_x"),
-                          F.col("p").alias("y_p"))
-    cands = (left.join(right, ["fold", "bin"])
-             .filter((F.col("y_user") != F.col("userId")) & (F.abs(F.col("y_p") - F.col("p")) <= F.col("radius")))
-             .withColumn("d2", _squared_distance("x", "y_x")))
+    right = binned.select("fold", "bin", F.col("members").alias("y_members"), F.col("x").alias("y_x"), F.col("p").alias("y_p"))
+    cands = (left.join(right, ["fold", "bin"]).filter(F.abs(F.col("y_p") - F.col("p")) <= F.col("radius"))
+             .select("fold", "y_members", _squared_distance("x", "y_x").alias("d2"), F.explode("members").alias("userId"))
+             .select("fold", "userId", "d2", F.explode("y_members").alias("y_user")).filter("y_user <> userId"))
     best = Window.partitionBy("fold", "userId").orderBy("d2", "y_user")
     top = cands.withColumn("k", F.row_number().over(best)).filter(F.col("k") <= k)
-    return top.groupBy("fold", "userId").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("k", "y_user"))), lambda s: s["y_user"]).alias("neighbours"))
+    return crowded.unionByName(top.groupBy("fold", "userId").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("k", "y_user"))), lambda s: s["y_user"]).alias("neighbours")))
 
 
 def smote(train: DataFrame, seed: int = 42, k_max: int = 5) -> DataFrame:
@@ -153,15 +173,3 @@ def smote(train: DataFrame, seed: int = 42, k_max: int = 5) -> DataFrame:
         out = out.unionByName(synth.select("fold", F.lit(None).cast("string").alias("userId"),
                                            F.lit(True).alias("synthetic"), F.lit(1).alias("churn"), "features"))
     return out
-
-
-def as_vectors(rows: DataFrame, array_col: str = "features", out: str = "features") -> DataFrame:
-    return rows.withColumn(out, array_to_vector(array_col))
-
-
-def as_arrays(rows: DataFrame, vector_col: str = "features", out: str = "x") -> DataFrame:
-    return rows.withColumn(out, vector_to_array(vector_col))
-
-
-def ceil_int(x: float) -> int:
-    return int(math.ceil(x))

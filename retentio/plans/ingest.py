@@ -71,8 +71,10 @@ SELECT *, make_timestamp(ts * 1000) AS ts_dt, make_timestamp(registration * 1000
 FROM listen_log
 """
 
-MERGE_LATE_LINES_SQL = "WITH " + LINES_CTE + ",\nparsed AS (SELECT line_id, file_name, line_no, " + ", ".join(
-    _field_sql(n, k) for n, k in LOG_COLUMNS) + """ FROM good),
+PARSED_LINES_CTE = LINES_CTE + ",\nparsed AS (SELECT line_id, file_name, line_no, " + ", ".join(
+    _field_sql(n, k) for n, k in LOG_COLUMNS) + " FROM good)"
+
+MERGE_LATE_LINES_SQL = "WITH " + PARSED_LINES_CTE + """,
 candidates AS (
   SELECT 0 AS src, NULL AS f, NULL AS n, seq, ts, userId, sessionId, page, auth, level, itemInSession, song,
          artist, length, location, userAgent, gender, registration, firstName, lastName, method, status

@@ -150,3 +150,17 @@ def test_balanced_bag_draws_as_many_others_as_churners(spark):
     data = _planted(spark).withColumn("fold", F.lit(1))
     tree = trees.grow(data, [trees.Chain(1, depth=1, boosted=False, bag="balanced", seed=s) for s in (1, 2)])
     assert all(t.value[0, 0] == 0.5 for t in tree)
+
+
+def test_most_churners_at_one_place(spark):
+    # Made-up points: nine in ten are equal, so all pairs would be 160,000.
+    rng = np.random.default_rng(12)
+    rows = [(1, f"c{i:03d}", [1.0, 2.0] if i % 10 else rng.normal(size=2).tolist()) for i in range(400)]
+    churners = spark.createDataFrame(rows, "fold int, userId string, x array<double>")
+    assert sampling._points(churners, 5).count() == 41
+    got = {r.userId: r.neighbours for r in sampling.nearest_churners(churners, 5).collect()}
+    points = np.array([p for _, _, p in rows])
+    for i, (_, user, point) in enumerate(rows):
+        distance = ((points - point) ** 2).sum(axis=1)
+        brute = sorted((d, v) for d, (_, v, _) in zip(distance.tolist(), rows) if v != user)[:5]
+        assert got[user] == [v for _, v in brute]
