@@ -7,14 +7,13 @@ Each query function takes (spark, data_dir) and returns a DataFrame. The
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from retentio.config import LOG_COLUMN_NAMES
 from retentio.operators import cleaning
-from retentio.session import checkpoint_location
+from retentio.session import new_folder
 from retentio.sources.jsonl import write_jsonl
 from retentio.sources.tables import read_by_day, read_log, write_by_day
 
@@ -130,7 +129,7 @@ SELECT DISTINCT ON (seq) * FROM listen_log
 
 def store_clean(log: DataFrame, columns=LOG_COLUMN_NAMES) -> DataFrame:
     """`day` and `columns` of the clean log, computed once and stored by day for steps that read it repeatedly."""
-    path = f"{checkpoint_location(log.sparkSession)}/clean-log-{uuid.uuid4().hex}"
+    path = new_folder(log.sparkSession, "clean-log")
     write_by_day(cleaning.clean_log(log), path, columns)
     return read_by_day(log.sparkSession, path, columns)
 
@@ -148,7 +147,7 @@ def clean_log_by_day(spark: SparkSession, data_dir: str, first_day: date | None
     `data_dir` and stores it first.
     """
     if path is None:
-        path = f"{checkpoint_location(spark)}/clean-log-{uuid.uuid4().hex}"
+        path = new_folder(spark, "clean-log")
         write_by_day(cleaning.clean_log(read_log(spark, data_dir)), path)
     return read_by_day(spark, path, first_day=first_day, last_day=last_day)
 

@@ -20,15 +20,17 @@ _LONG_FEATURES = "UNPIVOT (SELECT cutoff, userId, " + ", ".join(
     f"CAST({c} AS DOUBLE) AS {c}" for c in features.EXTENDED_FEATURES) + " FROM features_wide) ON " + ", ".join(
     features.EXTENDED_FEATURES) + " INTO NAME feature VALUE value"
 
+SPLIT_CTE = """split_users AS (
+  SELECT userId, CASE WHEN row_number() OVER (ORDER BY md5('42:' || userId), userId)
+                           <= floor(count(*) OVER () * CAST(0.7 AS DOUBLE)) THEN 'train' ELSE 'test' END AS split
+  FROM (SELECT DISTINCT userId FROM clean_log))"""
+
 TRAINING_CTE = FEATURES_CTE + f""",
 training_long AS (
   SELECT f.cutoff, f.userId, f.feature, CASE WHEN isnan(f.value) OR f.value IS NULL THEN 0.0 ELSE f.value END AS value,
          l.churn
   FROM ({_LONG_FEATURES}) f JOIN labels l USING (cutoff, userId)),
-split_users AS (
-  SELECT userId, CASE WHEN row_number() OVER (ORDER BY md5('42:' || userId), userId)
-                           <= floor(count(*) OVER () * CAST(0.7 AS DOUBLE)) THEN 'train' ELSE 'test' END AS split
-  FROM (SELECT DISTINCT userId FROM clean_log)),
+{SPLIT_CTE},
 pairs AS (SELECT DISTINCT cutoff, userId, churn FROM training_long)
 """
 
