@@ -254,11 +254,11 @@ def extract_text(pages: DataFrame, least_pages: int = LEAST_PAGES, constant: flo
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     keyed = pages.select("*", F.xxhash64(host).alias("_host"), F.xxhash64("html").alias("_page"))
+    # The least page of each part is found before the shuffle, so one page per part and task travels.
     chosen = keyed.where("html is not null").groupBy("_host", F.pmod("_page", F.lit(PATTERNS)).alias("_part")).agg(
-        F.min("_page").alias("_page"))
-    patterns = (keyed.select("_host", "_page", "html").join(chosen, ["_host", "_page"])
-                .select("_host", "_page", F.arrow_udf(_pattern, "string")("html").alias("pattern"))
-                .groupBy("_host").agg(F.array_sort(F.collect_set("pattern")).alias("_patterns")))
+        F.min_by("html", "_page").alias("html"))
+    patterns = chosen.select("_host", F.arrow_udf(_pattern, "string")("html").alias("pattern")).groupBy("_host").agg(
+        F.array_sort(F.collect_set("pattern")).alias("_patterns"))
     patterns = stored(patterns, "patterns")
     with_patterns = keyed.join(patterns.withColumnRenamed("_host", "_of"), F.col("_host") == F.col("_of"), "left").drop("_of")
     slots = stored(with_patterns.select("_host", F.arrow_udf(_slot_keys, "body long, slots array<struct<slot: long, chars: long>>")("html", "_patterns").alias("_s"))
@@ -267,7 +267,7 @@ def extract_text(pages: DataFrame, least_pages: int = LEAST_PAGES, constant: flo
     bodies = slots.groupBy(F.col("_host").alias("_of")).agg(F.count("*").alias("bodies"), F.sum(chars).alias("chars")).where(
         F.col("bodies") >= least_pages)
     template = (slots.select("_host", F.inline("slots")).groupBy("_host", "slot").agg(
-        F.count("*").alias("n"), F.sum("chars").alias("fixed"))
+        F.count("*").alias("n"), F.sum("chars").alias("fixed")).where(F.col("n") >= constant * least_pages)
                 .join(bodies, F.col("_host") == F.col("_of")).where(F.col("n") >= constant * F.col("bodies"))
                 .groupBy("_host").agg(F.collect_list("slot").alias("_template"), F.sum("fixed").alias("fixed"), F.first("chars").alias("chars"))
                 .where(F.col("fixed") <= MOST_TEMPLATE * F.col("chars")).select("_host", "_template"))
