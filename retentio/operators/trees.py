@@ -1,11 +1,13 @@
 """Decision trees for many models at once: boosted chains and forests over shared rows.
 
 A model search fits hundreds of small models on the same few training sets.
-Instead of one series of Spark jobs per model, every job here advances all
-models by one tree level: tasks sum gradient histograms of the rows they hold,
-the sums are reduced per (model, node), and only the best split of each node
-reaches the driver. Models share nothing but the binned rows, so a model comes
-out the same alone or among others.
+Binned rows are small, so a training set of up to `TASK_ROWS` rows is copied to
+several tasks, each of which grows some of its models to the end: one job for
+the whole search. Larger training sets stay spread over all tasks, and every job
+advances all their models by one tree level: tasks sum gradient histograms of
+the rows they hold, the sums are reduced per (model, node), and only the best
+split of each node reaches the driver. Models share nothing but the binned
+rows, so a model comes out the same alone or among others.
 
 Rows are kept as blocks of bin codes with the boosting margins of each model.
 This state changes with every tree, which is why it is an RDD of arrays and not
@@ -28,8 +30,10 @@ from retentio.session import checkpoint_location
 
 BINS = 32
 TREES_BETWEEN_UPDATES = 10
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 1024
 CHAINS_AT_ONCE = 400  # bounds the histograms in a task; the others wait
+TASK_ROWS = 262_144   # about 100 MB of bin codes
+TASKS_OF_A_FOLD = 24
 _POISSON = np.cumsum(np.exp(-1.0) / np.cumprod([1.0, *range(1, 12)]))
 
 
@@ -212,8 +216,101 @@ def best_split(sums: np.ndarray, starts: np.ndarray, chain: Chain, salt: int):
     return total, (float(gain[at]), int(np.searchsorted(starts, at, side="right")) - 1, at, left[:, at], right[:, at])
 
 
-def grow(rows: DataFrame, chains: list[Chain]) -> list[Trees]:
-    """Grow the trees of all chains on rows with fold, label and features (and userId, where rows are drawn)."""
+def _split_nodes(chain: Chain, trees: Trees, t: int, leaves: int, found: list, starts: np.ndarray,
+                 edges: list[np.ndarray]) -> tuple[list[int], int]:
+    """Write the splits `found` on one level (node, total, split) into tree t; returns the nodes to split next and the leaves."""
+    value = lambda s: (chain.rate if chain.boosted else 1.0) * s[0] / max(s[1] + chain.ridge, 1e-12)
+    following = []
+    for node, total, split in sorted(found, key=lambda n: (-n[2][0] if n[2] else 0.0, n[0])):
+        if node == 0:
+            trees.value[t, 0], leaves = value(total), 1
+        if split is None or (chain.max_leaves and leaves >= chain.max_leaves):
+            continue
+        gain, feature, code, left, right = split
+        trees.feature[t, node], trees.code[t, node] = feature, code
+        trees.cut[t, node], trees.gain[t, node] = edges[feature][code - starts[feature]], gain
+        trees.value[t, 2 * node + 1], trees.value[t, 2 * node + 2] = value(left), value(right)
+        leaves += 1
+        if 2 * node + 2 < 2**chain.depth - 1:
+            following += [child for child, s in ((2 * node + 1, left), (2 * node + 2, right))
+                          if s[2] >= max(chain.min_split, 2 * chain.min_rows) and s[1] >= 2 * chain.min_weight]
+    return sorted(following), leaves
+
+
+def grow_chain(blocks: list[Block], chain: Chain, limit: int | None, starts: np.ndarray, edges: list[np.ndarray]) -> Trees:
+    """All trees of a chain on the rows at hand.
+
+    Of two sibling nodes only the smaller one is summed; the other is what it
+    leaves of their parent.
+    """
+    trees, size, width = Trees.empty(chain.trees, chain.depth), int(starts[-1]), len(edges)
+    margins = [np.zeros(len(b.label)) for b in blocks]
+    # A child of weight 1 has a row, so where that much is asked for, rows need no count of their own.
+    counted = chain.min_rows > 1 or chain.min_split > 2 or chain.min_weight < 1
+
+    def histograms(nodes: list[int]) -> np.ndarray:
+        slots = np.full(trees.feature.shape[1], -1)
+        slots[nodes] = np.arange(len(nodes))
+        sums = np.zeros((3, len(nodes) * size))
+        for block, place, (g, h) in zip(blocks, places, weights):
+            slot = slots[place]
+            used = np.flatnonzero((slot >= 0) & (h > 0))
+            at = (block.codes[used] + slot[used, None] * size).ravel()
+            for i, w in enumerate((g, h, None) if counted else (g, h)):
+                sums[i] += np.bincount(at, None if w is None else np.repeat(w[used], width), len(nodes) * size)
+        if not counted:
+            sums[2] = sums[1]
+        return sums.reshape(3, len(nodes), size)
+
+    for t in range(chain.trees):
+        weights = [_gradients(b, chain, m, limit) for b, m in zip(blocks, margins)]
+        places = [np.zeros(len(b.label), np.int64) for b in blocks]
+        nodes, leaves, sums = [0], 1, {0: histograms([0])[:, 0]}
+        while nodes:
+            found = [(node, *best_split(sums[node], starts, chain, t * 65536 + node)) for node in nodes]
+            nodes, leaves = _split_nodes(chain, trees, t, leaves, found, starts, edges)
+            for block, place in zip(blocks, places):
+                feature = trees.feature[t, place]
+                moved = np.flatnonzero(feature >= 0)
+                at = place[moved]
+                place[moved] = 2 * at + 1 + (block.codes[moved, feature[moved]] > trees.code[t, at])
+            if nodes:
+                rows = sum(np.bincount(place, minlength=trees.feature.shape[1]) for place in places)
+                parents = sorted({(node - 1) // 2 for node in nodes})
+                smaller = [min((2 * p + 1, 2 * p + 2), key=lambda node: rows[node]) for p in parents]
+                below = {}
+                for p, node, part in zip(parents, smaller, np.moveaxis(histograms(smaller), 1, 0)):
+                    below[node], below[4 * p + 3 - node] = part, sums[p] - part
+                sums = below
+        margins = [m + trees.value[t, place] for m, place in zip(margins, places)]
+    return trees
+
+
+def _grow_in_tasks(blocks, chains: dict[int, Chain], limits: dict[int, int], starts, edges) -> dict[int, Trees]:
+    """Chains on small training sets: every task gets one fold's rows and some of its chains."""
+    members: list[list[int]] = []
+    tasks: dict[int, list[int]] = {}
+    for fold in sorted({c.fold for c in chains.values()}):
+        longest = sorted((i for i, c in chains.items() if c.fold == fold), key=lambda i: -chains[i].trees * chains[i].depth)
+        parts = [longest[k::TASKS_OF_A_FOLD] for k in range(min(TASKS_OF_A_FOLD, len(longest)))]
+        tasks[fold] = list(range(len(members), len(members) + len(parts)))
+        members += parts
+
+    def finish(task, items):
+        held = [block for _, block in items]
+        for i in members[task]:
+            fold = chains[i].fold
+            yield i, grow_chain(held, chains[i], limits.get(i), starts[fold], edges[fold])
+
+    copies = blocks.flatMap(lambda b: [(task, b) for task in tasks.get(b.fold, ())])
+    return dict(copies.partitionBy(len(members), int).mapPartitionsWithIndex(finish).collect())
+
+
+def grow(rows: DataFrame, chains: list[Chain], task_rows: int = TASK_ROWS) -> list[Trees]:
+    """Grow the trees of all chains on rows with fold, label and features (and userId, where rows are drawn).
+
+    Folds of up to `task_rows` rows are grown within tasks, larger ones level by level over all tasks.
+    """
     if not chains:
         return []
     spark = rows.sparkSession
@@ -224,8 +321,14 @@ def grow(rows: DataFrame, chains: list[Chain]) -> list[Trees]:
     blocks.checkpoint()
     limits = _bag_limits(blocks, chains)
     grown = [Trees.empty(c.trees, c.depth) for c in chains]
+    sizes = dict(blocks.map(lambda b: (b.fold, len(b.label))).reduceByKey(lambda a, b: a + b).collect())
+    wanted = [i for i, c in enumerate(chains) if c.fold in edges and c.trees > 0]
+    small = {i: chains[i] for i in wanted if sizes[chains[i].fold] <= task_rows}
+    if small:
+        for i, trees in _grow_in_tasks(blocks, small, limits, starts, edges).items():
+            grown[i] = trees
     now, updated = [0] * len(chains), [0] * len(chains)
-    waiting = [i for i, c in enumerate(chains) if c.fold in edges and c.trees > 0][::-1]
+    waiting = [i for i in wanted if i not in small][::-1]
     open_nodes = {waiting.pop(): [0] for _ in range(min(CHAINS_AT_ONCE, len(waiting)))}
     leaves = [1] * len(chains)
 
@@ -260,27 +363,12 @@ def grow(rows: DataFrame, chains: list[Chain]) -> list[Trees]:
         for i, node, (total, split) in blocks.flatMap(histograms).reduceByKey(np.add).map(choose).collect():
             found[i].append((node, total, split))
         for i, nodes in found.items():
-            chain, trees, t = chains[i], grown[i], now[i]
-            value = lambda s: (chain.rate if chain.boosted else 1.0) * s[0] / max(s[1] + chain.ridge, 1e-12)
-            following = []
-            for node, total, split in sorted(nodes, key=lambda n: (-n[2][0] if n[2] else 0.0, n[0])):
-                if node == 0:
-                    trees.value[t, 0], leaves[i] = value(total), 1
-                if split is None or (chain.max_leaves and leaves[i] >= chain.max_leaves):
-                    continue
-                gain, feature, code, left, right = split
-                first = starts[chain.fold][feature]
-                trees.feature[t, node], trees.code[t, node] = feature, code
-                trees.cut[t, node], trees.gain[t, node] = edges[chain.fold][feature][code - first], gain
-                trees.value[t, 2 * node + 1], trees.value[t, 2 * node + 2] = value(left), value(right)
-                leaves[i] += 1
-                if 2 * node + 2 < 2**chain.depth - 1:
-                    following += [child for child, s in ((2 * node + 1, left), (2 * node + 2, right))
-                                  if s[2] >= max(chain.min_split, 2 * chain.min_rows) and s[1] >= 2 * chain.min_weight]
-            open_nodes[i] = sorted(following)
+            t, fold = now[i], chains[i].fold
+            following, leaves[i] = _split_nodes(chains[i], grown[i], t, leaves[i], nodes, starts[fold], edges[fold])
+            open_nodes[i] = following
             if not following:
                 now[i], open_nodes[i] = t + 1, [0]
-                if now[i] == chain.trees:
+                if now[i] == chains[i].trees:
                     del open_nodes[i]
                     if waiting:
                         open_nodes[waiting.pop()] = [0]

@@ -152,6 +152,26 @@ def test_balanced_bag_draws_as_many_others_as_churners(spark):
     assert all(t.value[0, 0] == 0.5 for t in tree)
 
 
+def test_small_training_sets_need_few_jobs(spark):
+    data = _planted(spark).withColumn("fold", F.lit(1)).localCheckpoint()
+    spark.sparkContext.setJobGroup("long-chain", "trees of one long chain")
+    trees.grow(data, [trees.Chain(1, trees=40, rate=0.1)])
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("long-chain")
+    spark.sparkContext.setJobGroup("other", "other tests")
+    assert 0 < len(jobs) < 20
+
+
+def test_trees_are_the_same_in_tasks_and_level_by_level(spark):
+    data = _planted(spark).withColumn("fold", F.when(F.crc32("userId") % 2 == 0, 1).otherwise(2))
+    chains = [trees.Chain(1, trees=12, depth=4, rate=0.1, ridge=1.0, min_weight=1.0, class_weights=(1.0, 3.0)),
+              trees.Chain(2, trees=12, depth=3, rate=0.1, min_rows=3, max_leaves=5),
+              trees.Chain(2, depth=4, boosted=False, min_rows=2, min_split=5, some_features=True, bag="bootstrap"),
+              trees.Chain(1, depth=3, boosted=False, some_features=True, bag="balanced")]
+    for within, spread in zip(trees.grow(data, chains), trees.grow(data, chains, task_rows=0)):
+        assert (within.feature == spread.feature).all() and (within.code == spread.code).all()
+        assert np.allclose(within.value, spread.value, atol=1e-9) and np.allclose(within.gain, spread.gain, atol=1e-6)
+
+
 def test_most_churners_at_one_place(spark):
     # Made-up points: nine in ten are equal, so all pairs would be 160,000.
     rng = np.random.default_rng(12)
