@@ -32,6 +32,7 @@ from retentio.config import AUTH_CANCELLED, AUTH_GUEST, DAY_MS, LOG_COLUMN_NAMES
 from retentio.functions.columns import floor_div, user_key
 from retentio.session import materialize
 
+SENT_CANCELLATIONS = 1_000_000
 OUTCOMES = ("guest", "after_cancel", "kept", "filled", "unfillable")
 
 
@@ -127,6 +128,9 @@ def _settled(prepared: DataFrame, cancellations: DataFrame) -> DataFrame:
     # Other rows get a key of their own that no stripped user id equals, so they do not meet in one task.
     key = F.when(named, F.col("__u")).otherwise(F.concat(F.lit(" "), F.col("seq").cast("string")))
     cancel = cancellations.select(F.col("userId").alias("__key"), "cancel_ts")
+    # Spark cannot tell how few cancellations there are; where they go to the log's rows, the log is neither moved nor sorted.
+    if cancellations.count() <= SENT_CANCELLATIONS:
+        cancel = F.broadcast(cancel)
     rows = prepared.filter(F.col("__guest") | (F.col("__u") != "") | F.col("sessionId").isNull())
     return (rows.withColumn("__key", key).join(cancel, "__key", "left")
             .select(*LOG_COLUMN_NAMES,

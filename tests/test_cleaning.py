@@ -115,6 +115,17 @@ def test_log_is_read_three_times(spark, sf_small):
     assert plan.count("Relation [") == 2
 
 
+def test_log_is_not_moved_for_cancellations(spark):
+    # As for a log whose cancellations Spark cannot size: it must not fall back to sorting all rows by user.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = cleaning.clean_log(small_log(spark))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning(__key" not in plan and "BroadcastHashJoin [__key" in plan
+
+
 def test_ranges_of_days_read_their_partitions(spark, sf_small, scratch_dir):
     from datetime import date, timedelta
     days = os.path.join(scratch_dir, "days")
