@@ -15,35 +15,18 @@ from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retentio.operators import calibration, sampling
+from retentio.operators import sampling
 from retentio.operators.trees import Chain, Trees, grow
 from retentio.session import materialize
 
 
-def _class_counts(train: DataFrame) -> tuple[int, int]:
-    r = train.agg(F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1")).collect()[0]
-    return int(r.n0), int(r.n1)
-
-
-def _weighted(train: DataFrame, w0: float, w1: float) -> DataFrame:
-    return train.withColumn("w", F.when(F.col("label") == 1, F.lit(float(w1))).otherwise(F.lit(float(w0))))
-
-
-def _standardized(df: DataFrame, mean: list[float], std: list[float]) -> DataFrame:
-    m = F.array(*[F.lit(float(v)) for v in mean])
-    s = F.array(*[F.lit(float(v)) for v in std])
-    z = F.zip_with(F.zip_with(vector_to_array("features"), m, lambda a, b: F.struct(a.alias("a"), b.alias("b"))), s,
-                   lambda ab, d: F.when(d > 0, (ab["a"] - ab["b"]) / d).otherwise(F.lit(0.0)))
-    return df.withColumn("features", array_to_vector(z))
-
-
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(x, -500, 500)))
 
@@ -239,79 +222,195 @@ class BalancedForest(RandomForest):
     bag = "balanced"
 
 
-def _dealt(rows: DataFrame, parts: int, seed: int) -> DataFrame:
-    """userId and `__cv`: the users of each class dealt in turn to `parts` parts, in the order of a seeded hash.
+def _placed(rows: DataFrame, seed: int) -> DataFrame:
+    """fold, userId and `place`, the user's number within fold and class in the order of a seeded hash.
 
     Users are numbered within 4,096 ranges of the hash, and the sizes of the
     ranges before are added, so no class goes through one task.
     """
-    hashed = rows.select("userId", "label", F.xxhash64(F.lit(seed), "userId").alias("__h")).withColumn(
+    hashed = rows.select("fold", "userId", "label", F.xxhash64(F.lit(seed), "userId").alias("__h")).withColumn(
         "__range", F.shiftright("__h", 52))
-    sizes = hashed.groupBy("label", "__range").agg(F.count("*").alias("__n"))
-    before = sizes.select("label", "__range", F.coalesce(F.sum("__n").over(
-        Window.partitionBy("label").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"))
-    place = F.row_number().over(Window.partitionBy("label", "__range").orderBy("__h", "userId"))
-    return hashed.withColumn("__place", place).join(before, ["label", "__range"]).select(
-        "userId", F.pmod(F.col("__before") + F.col("__place") - 1, F.lit(parts)).alias("__cv"))
+    sizes = hashed.groupBy("fold", "label", "__range").agg(F.count("*").alias("__n"))
+    before = sizes.select("fold", "label", "__range", F.coalesce(F.sum("__n").over(Window.partitionBy("fold", "label").orderBy(
+        "__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"))
+    number = F.row_number().over(Window.partitionBy("fold", "label", "__range").orderBy("__h", "userId"))
+    return hashed.withColumn("__number", number).join(before, ["fold", "label", "__range"]).select(
+        "fold", "userId", (F.col("__before") + F.col("__number") - 1).alias("place"))
+
+
+@dataclass(frozen=True)
+class Separation:
+    """A linear SVM of one fold, fitted on all users but every `parts`-th one from `part` on, which calibrate it."""
+
+    fold: int
+    c: float
+    tol: float
+    steps: int
+    parts: int
+    part: int
+
+    def held(self, place: np.ndarray) -> np.ndarray:
+        return place % self.parts == self.part
+
+    def fitted(self, place: np.ndarray) -> np.ndarray:
+        return ~self.held(place) if self.parts > 1 else np.ones(len(place), bool)
+
+
+def _minimized(sums, start: dict, ridge: dict, tol: dict, steps: int) -> dict:
+    """The minimum of several convex functions by damped Newton steps, all of them advanced by one job a step.
+
+    `sums` takes points by key and returns loss, gradient and curvature at each;
+    `ridge` holds the penalty of each coordinate.
+    """
+    best, trial, way, done = {}, dict(start), {}, {}
+    for _ in range(steps):
+        if not trial:
+            break
+        for key, (loss, slope, curve) in sums(trial).items():
+            at = trial[key]
+            loss = loss + 0.5 * float(ridge[key] @ at**2)
+            if key in best and loss > best[key][1]:
+                way[key] = way[key] / 2
+            else:
+                slope, curve = slope + ridge[key] * at, curve + np.diag(ridge[key] + 1e-10)
+                best[key], way[key] = (at, loss), -np.linalg.solve(curve, slope)
+                if -slope @ way[key] <= tol[key] ** 2 * (loss + 1e-12):
+                    done[key] = at
+            if np.abs(way[key]).max() <= 1e-12 * (1 + np.abs(best[key][0]).max()):
+                done[key] = best[key][0]
+            trial[key] = best[key][0] + way[key]
+        trial = {key: at for key, at in trial.items() if key not in done}
+    return {key: done.get(key, best[key][0]) for key in start}
+
+
+def _added(a, b):
+    return tuple(x + y for x, y in zip(a, b))
 
 
 class LinearSvm(Family):
     """Standardized features, linear SVM with balanced weights, cross-fitted calibration.
 
-    C maps to regParam = 1 / (C * n); `dual` only selects a solver and
-    does not change the optimum, so it is accepted and recorded only.
+    All fits of a search share their Spark jobs: each job sums loss, gradient and
+    curvature of every fit over the rows, and only these sums reach the driver.
+    The corner of the hinge loss is rounded, less and less, so that it has a
+    curvature.
+    `dual` only selects a solver and does not change the optimum, so it is
+    accepted and recorded only.
     """
 
     name = "linear_svm"
     defaults = {"C": "1.0", "dual": "true", "tol": "0.0001", "max_iter": "20000",
                 "calibration_method": "sigmoid", "calibration_cv": "3"}
 
-    def _svm(self, rows: DataFrame, p: dict):
-        n0, n1 = _class_counts(rows)
-        n = n0 + n1
-        w0 = n / (2.0 * n0) if n0 else 1.0
-        w1 = n / (2.0 * n1) if n1 else 1.0
-        svc = LinearSVC(featuresCol="features", labelCol="label", weightCol="w",
-                        regParam=1.0 / (float(p["C"]) * max(n, 1)), tol=float(p["tol"]),
-                        maxIter=int(float(p["max_iter"])), standardization=False, fitIntercept=True)
-        return svc.fit(_weighted(rows, w0, w1))
-
     def fit_all(self, train, jobs):
-        return [self._fit(train.filter(F.col("fold") == fold), params) for fold, params in jobs]
-
-    def _fit(self, train: DataFrame, params: dict) -> FittedModel:
-        p = self.settings(params)
-        stats = train.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("features")).alias("s")) \
-            .collect()[0].s
-        n = int(stats["count"])
-        mean = stats["mean"].toArray().tolist()
-        std = [math.sqrt(max(v, 0.0) * (n - 1) / n) if n > 0 else 0.0 for v in stats["variance"].toArray()]
-        fm = FittedModel(self.name, p, scaler=(mean, std))
-        scaled = _standardized(train, mean, std)
-        n0, n1 = _class_counts(train)
-        # Stratified folds need every class in every fitting part: with fewer
-        # members than folds, use as many folds as the smaller class allows; with
-        # a single member, calibrate on the fitted rows themselves.
-        k = min(int(float(p["calibration_cv"])), n0, n1)
-        # The solver passes over the rows many times, so they are computed once.
-        rows = materialize(scaled.join(_dealt(scaled, max(k, 1), self.seed), "userId"))
-        for c in range(max(k, 1)):
-            fit_rows = rows.filter(F.col("__cv") != c) if k >= 2 else rows
-            held = rows.filter(F.col("__cv") == c) if k >= 2 else rows
-            model = self._svm(fit_rows, p)
-            margins = model.transform(held).select(
-                F.lit("svm").alias("model"), F.lit(1).alias("trial"), F.lit(c).alias("fold"),
-                F.col("label").cast("int").alias("churn"), vector_to_array("rawPrediction")[1].alias("margin"),
-                "userId")
-            if p["calibration_method"] == "isotonic":
-                iso = IsotonicRegression(featuresCol="__mv", labelCol="label", predictionCol="__iso").fit(
-                    margins.select(array_to_vector(F.array("margin")).alias("__mv"),
-                                   F.col("churn").cast("double").alias("label")))
-                fitted = ("isotonic", iso.boundaries.toArray().tolist(), iso.predictions.toArray().tolist())
-            else:
-                fitted = ("sigmoid", *map(float, calibration.platt_fit(margins)))
-            fm.margins.append(Margin(model.coefficients.toArray().tolist(), float(model.intercept), *fitted))
-        return fm
+        stats = {r.fold: r for r in train.groupBy("fold").agg(
+            Summarizer.metrics("mean", "variance").summary(F.col("features")).alias("s"),
+            F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1")).collect()}
+        scalers = {}
+        for fold, r in stats.items():
+            n = r.n0 + r.n1
+            scalers[fold] = (r.s["mean"].toArray(), np.sqrt(np.maximum(r.s["variance"].toArray(), 0.0) * (n - 1) / n))
+        fits = []
+        for fold, params in jobs:
+            p = self.settings(params)
+            # Every fitting part needs both classes: with fewer members than parts, use as many parts as the
+            # smaller class allows; with a single member, calibrate on the fitted rows themselves.
+            parts = max(min(int(float(p["calibration_cv"])), stats[fold].n0, stats[fold].n1), 1)
+            fits.append([Separation(fold, float(p["C"]), float(p["tol"]), int(float(p["max_iter"])), parts, part)
+                         for part in range(parts)])
+        wanted = {fit for of_job in fits for fit in of_job}
+        blocks = self._blocks(train, scalers)
+        counts = blocks.flatMap(lambda b: [(f, tuple(np.bincount(b[2][f.fitted(b[3])] > 0, minlength=2))) for f in wanted
+                                           if f.fold == b[0]]).reduceByKey(_added).collect()
+        weights = {f: tuple(sum(n) / (2.0 * x) if x else 1.0 for x in n) for f, n in counts}
+
+        def separation(points, corner):
+            def sums(block):
+                fold, x, side, place = block
+                for fit, w in points.items():
+                    if fit.fold == fold:
+                        gap = np.maximum(1 - side * (x @ w), 0.0) * fit.fitted(place)
+                        cost = fit.c * np.where(side > 0, weights[fit][1], weights[fit][0])
+                        near = np.flatnonzero((gap > 0) & (gap < corner))
+                        loss = np.where(gap < corner, gap**2 / (2 * corner), gap - corner / 2)
+                        yield fit, (float(cost @ loss), -(cost * side * np.minimum(gap / corner, 1.0)) @ x,
+                                    (x[near] * cost[near, None] / corner).T @ x[near])
+            return dict(blocks.flatMap(sums).reduceByKey(_added).collect())
+
+        width = {f: len(scalers[f.fold][0]) + 1 for f in wanted}
+        planes = {f: np.zeros(width[f]) for f in wanted}
+        for corner in (1.0, 0.1):
+            planes = _minimized(lambda points: separation(points, corner), planes,
+                                {f: np.append(np.ones(width[f] - 1), 0.0) for f in wanted}, {f: f.tol for f in wanted},
+                                max((f.steps for f in wanted), default=0))
+
+        def margins(block, of=None):
+            fold, x, side, place = block
+            for fit in wanted if of is None else of:
+                held = fit.held(place)
+                if fit.fold == fold and held.any():
+                    yield fit, x[held] @ planes[fit], side[held] > 0
+
+        held = dict(blocks.flatMap(lambda b: [(f, tuple(np.bincount(y, minlength=2))) for f, _, y in margins(b)])
+                    .reduceByKey(_added).collect())
+
+        def calibration_sums(points):
+            def sums(block):
+                for fit, margin, churned in margins(block, points):
+                    n0, n1 = held[fit]
+                    target = np.where(churned, (n1 + 1) / (n1 + 2), 1 / (n0 + 2))
+                    x = np.stack([margin, np.ones(len(margin))], axis=1)
+                    z = x @ points[fit]
+                    q = _logistic(-z)
+                    yield fit, (float((np.logaddexp(0, z) - (1 - target) * z).sum()), (target - q) @ x,
+                                (x * (q * (1 - q))[:, None]).T @ x)
+            return dict(blocks.flatMap(sums).reduceByKey(_added).collect())
+
+        sigmoid = {f for (_, params), of_job in zip(jobs, fits) for f in of_job
+                   if self.settings(params)["calibration_method"] != "isotonic"}
+        curves = _minimized(calibration_sums, {f: np.array([0.0, math.log((held[f][0] + 1) / (held[f][1] + 1))]) for f in sigmoid},
+                            {f: np.zeros(2) for f in sigmoid}, {f: 1e-6 for f in sigmoid}, 200)
+        steps = {}
+
+        def isotonic(fit):
+            if fit not in steps:
+                rows = blocks.flatMap(lambda b: [(float(m), float(y)) for _, ms, ys in margins(b, [fit]) for m, y in zip(ms, ys)])
+                iso = IsotonicRegression(featuresCol="margin", labelCol="label").fit(
+                    train.sparkSession.createDataFrame(rows, "margin double, label double"))
+                steps[fit] = ("isotonic", iso.boundaries.toArray().tolist(), iso.predictions.toArray().tolist())
+            return steps[fit]
+
+        models = []
+        for (fold, params), of_job in zip(jobs, fits):
+            model = FittedModel(self.name, self.settings(params), scaler=tuple(v.tolist() for v in scalers[fold]))
+            for fit in of_job:
+                curve = isotonic(fit) if model.params["calibration_method"] == "isotonic" else ("sigmoid", *curves[fit].tolist())
+                model.margins.append(Margin(planes[fit][:-1].tolist(), float(planes[fit][-1]), *curve))
+            models.append(model)
+        blocks.unpersist()
+        return models
+
+    def _blocks(self, train: DataFrame, scalers: dict):
+        """Rows as arrays: fold, standardized features with a column of ones, side (1 or -1) and place."""
+        def arrays(rows):
+            held: dict[int, list] = {}
+            for r in rows:
+                part = held.setdefault(r.fold, [])
+                part.append(r)
+                if len(part) == 4096:
+                    yield block(r.fold, held.pop(r.fold))
+            for fold, part in held.items():
+                yield block(fold, part)
+
+        def block(fold, part):
+            mean, std = scalers[fold]
+            x = np.where(std > 0, (np.array([r.x for r in part]) - mean) / np.where(std > 0, std, 1.0), 0.0)
+            return (fold, np.column_stack([x, np.ones(len(part))]), np.array([1.0 if r.label == 1 else -1.0 for r in part]),
+                    np.array([r.place for r in part]))
+
+        rows = materialize(train.join(_placed(train, self.seed), ["fold", "userId"]).select(
+            "fold", "label", vector_to_array("features").alias("x"), "place"))
+        return rows.rdd.mapPartitions(arrays).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 FAMILIES = {f.name: f for f in (BoostedSmote, BoostedWeighted, BoostedBalanced, BoostedAutoBalanced,

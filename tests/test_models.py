@@ -172,6 +172,19 @@ def test_trees_are_the_same_in_tasks_and_level_by_level(spark):
         assert np.allclose(within.value, spread.value, atol=1e-9) and np.allclose(within.gain, spread.gain, atol=1e-6)
 
 
+def test_svm_fits_share_their_jobs(spark):
+    data = _planted(spark).withColumn("fold", F.lit(1)).localCheckpoint()
+    counts = []
+    for costs in (["1.0"], ["0.5", "0.8", "1.0", "1.2", "1.5"]):
+        group = f"svm-{len(costs)}"
+        spark.sparkContext.setJobGroup(group, "linear SVM fits")
+        fitted = models.family("linear_svm").fit_all(data, [(1, {"C": c}) for c in costs])
+        counts.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        assert len({m.margins[0].bias for m in fitted}) == len(costs)
+    spark.sparkContext.setJobGroup("other", "other tests")
+    assert counts[1] < 2.5 * counts[0]
+
+
 def test_most_churners_at_one_place(spark):
     # Made-up points: nine in ten are equal, so all pairs would be 160,000.
     rng = np.random.default_rng(12)
