@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from retentio.config import AUTH_CANCELLED, AUTH_GUEST, DAY_MS, LOG_COLUMN_NAMES
 from retentio.functions.columns import floor_div, user_key
-from retentio.session import materialize
+from retentio.session import materialize, spread
 
 SENT_CANCELLATIONS = 1_000_000
 OUTCOMES = ("guest", "after_cancel", "kept", "filled", "unfillable")
@@ -52,7 +52,7 @@ def _marks(prepared: DataFrame) -> DataFrame:
     """Two kinds of rows: a user's last cancellation, and the last anchor of a session on a day.
 
     Columns: user, cancel_ts and dated (cancellations with a ts), or sessionId,
-    day and anchor (null on a day with blank rows only).
+    day, anchor (null on a day with blank rows only) and n (anchors and blank rows).
     """
     user, day = F.col("__u"), floor_div(F.col("__ts0"), DAY_MS)
     anchor = F.when(user != "", F.struct("__ts0", "seq", "itemInSession", "__u"))
@@ -64,7 +64,8 @@ def _marks(prepared: DataFrame) -> DataFrame:
                  day.alias("day"), F.col("__ts0"), F.col("ts"), anchor.alias("anchor")))
     return (prepared.select(F.inline(entries)).filter("user IS NOT NULL OR sessionId IS NOT NULL")
             .groupBy("user", "sessionId", "day")
-            .agg(F.max("__ts0").alias("cancel_ts"), F.count("ts").alias("dated"), F.max("anchor").alias("anchor")))
+            .agg(F.max("__ts0").alias("cancel_ts"), F.count("ts").alias("dated"), F.max("anchor").alias("anchor"),
+                 F.count("*").alias("n")))
 
 
 def _scanned(prepared: DataFrame, marks: DataFrame) -> DataFrame:
@@ -80,13 +81,14 @@ def _scanned(prepared: DataFrame, marks: DataFrame) -> DataFrame:
     before = Window.partitionBy("sessionId", "__day").orderBy("__ts0", "__blank", "seq").rowsBetween(
         Window.unboundedPreceding, -1)
     days = Window.partitionBy("sessionId").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = marks.filter("sessionId IS NOT NULL").select(
+    per_day = marks.filter("sessionId IS NOT NULL")
+    carried = per_day.select(
         "sessionId", F.col("day").alias("__day"), F.last("anchor", ignorenulls=True).over(days).alias("__carried"))
     rows = prepared.filter(_in_session()).select(
         "sessionId", floor_div(F.col("__ts0"), DAY_MS).alias("__day"), "__ts0", "seq", "__u", "itemInSession",
         blank.alias("__blank"), F.when(blank, F.struct(*LOG_COLUMN_NAMES)).alias("__row"))
     last = F.col("__before")
-    return (rows.withColumn("__before", F.last(F.when(~F.col("__blank"), anchor), ignorenulls=True).over(before))
+    return (spread(rows, per_day.agg(F.sum("n")).first()[0] or 0, "sessionId", "__day").withColumn("__before", F.last(F.when(~F.col("__blank"), anchor), ignorenulls=True).over(before))
             .join(carried, ["sessionId", "__day"], "left")
             .withColumn("__before", F.coalesce(last, F.when(F.col("__carried").isNotNull(), F.struct(
                 F.col("__carried.itemInSession").alias("itemInSession"), F.col("__carried.__u").alias("__u")))))

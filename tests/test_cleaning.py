@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from retentio import session
 from retentio.operators import cleaning
 from retentio.plans import cleaning as plans
 from tests.conftest import data_root
@@ -126,6 +127,14 @@ def test_log_is_not_moved_for_cancellations(spark):
     assert "hashpartitioning(__key" not in plan and "BroadcastHashJoin [__key" in plan
 
 
+def test_long_logs_are_sorted_in_more_tasks(spark, sf_small, monkeypatch):
+    few = plans.clean_activity_log(spark, sf_small)
+    monkeypatch.setattr(session, "ROWS_OF_A_TASK", 50)
+    many = plans.clean_activity_log(spark, sf_small)
+    assert "REPARTITION_BY_NUM" in many._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
+
+
 def test_ranges_of_days_read_their_partitions(spark, sf_small, scratch_dir):
     from datetime import date, timedelta
     days = os.path.join(scratch_dir, "days")
