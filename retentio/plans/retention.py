@@ -10,7 +10,7 @@ from retentio.operators import cleaning, retention, splits, timeline
 from retentio.plans.cleaning import PREPARED_LOG_CTE, clean_table
 from retentio.plans.ingest import MERGE_LATE_LINES_SQL
 from retentio.plans.training import CONFIG, SPLIT_CTE
-from retentio.session import materialize, new_folder
+from retentio.session import new_folder, stored
 from retentio.sources import jsonl
 from retentio.sources.tables import read_by_day, read_log, read_table, write_by_day
 
@@ -77,7 +77,7 @@ def run_refresh_job(log: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame
     unkeyed = parsed.filter(F.col("seq").isNull()).select("line_id").join(lines, "line_id").select(
         "line_id", "file_name", "line_no", "line", F.lit("no_seq").alias("reason"))
     jsonl.quarantined(lines).unionByName(unkeyed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    merged = materialize(timeline.merge_first_delivery(log, parsed))
+    merged = stored(timeline.merge_first_delivery(log, parsed), "merged-log")
     write_by_day(cleaning.clean_log(merged), f"{out_dir}/clean_log")
     cleaning.clean_audit(merged).write.mode("overwrite").parquet(f"{out_dir}/clean_audit")
     return read_by_day(log.sparkSession, f"{out_dir}/clean_log").drop("day")

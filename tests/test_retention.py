@@ -1,3 +1,4 @@
+import glob
 import os
 
 import pytest
@@ -5,6 +6,7 @@ import pytest
 from retentio.config import DAY_MS, LOG_DDL, WEEK_MS
 from retentio.operators import retention
 from retentio.plans import retention as rplans
+from retentio.session import checkpoint_location
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -29,6 +31,13 @@ def test_refresh_again_leaves_the_same_tables(spark, sf_small, scratch_dir):
     assert spark.read.parquet(scratch_dir + "/clean_audit").first().records_written == len(first)
 
 
+def test_refresh_keeps_the_merged_log_as_columns(spark, sf_small):
+    merged = checkpoint_location(spark).removeprefix("file:") + "/merged-log-*/*.parquet"
+    before = len(glob.glob(merged))
+    rplans.refresh_clean_log(spark, sf_small)
+    assert len(glob.glob(merged)) > before
+
+
 def test_curve_by_hand(spark):
     # Made-up users: a leaves in week 0, b in week 2, c stays, d registered three weeks before the period, e is unknown.
     start = 20_000 * DAY_MS
