@@ -3,14 +3,17 @@
 SMOTE adds m = n0 - n1 synthetic churn rows per fold, each x + u * (y - x)
 with y among the k exact nearest other churners of x. Neighbours are found
 without comparing all pairs: churners are projected on their main direction
-(distances can only grow from the projection), a first guess of each point's
-k-th neighbour distance comes from its neighbours along that projection, and
-only pairs whose projections are closer than that guess are compared. The
-result is the exact k-nearest set.
+(distances can only grow from the projection) and cut into blocks along it. The
+k-th neighbour in a point's own block bounds its reach, and only blocks within
+that reach are compared. The result is the exact k-nearest set.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from retentio.session import materialize
 
+BLOCK_POINTS = 2048  # two blocks are compared at once: about 100 MB
 
 def _unit(seed: int, *cols) -> F.Column:
     """Deterministic uniform number in [0, 1) from a seed and columns."""
@@ -61,9 +65,12 @@ def lowest(rows: DataFrame, score: str, key: str, n: int, buckets: int = 4096) -
     return ranked.filter(off + F.col("__r") <= F.lit(n)).drop("__b", "__r")
 
 
-def _squared_distance(a: str, b: str) -> F.Column:
-    return F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y)), F.lit(0.0),
-                       lambda acc, v: acc + v)
+def _squared_distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Squared distance of every row of x to every row of y, summed in the order of the columns."""
+    total = np.zeros((len(x), len(y)))
+    for a, b in zip(x.T, y.T):
+        total += (a[:, None] - b[None, :]) ** 2
+    return total
 
 
 def _points(churners: DataFrame, k: int) -> DataFrame:
@@ -77,14 +84,37 @@ def _points(churners: DataFrame, k: int) -> DataFrame:
     return churners.groupBy("fold", "x").agg(F.count("*").alias("total")).join(members, ["fold", "x"])
 
 
+def _reach(block: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Each point of a block with its distance to the k-th nearest other one in it, infinite where there are fewer."""
+    x = np.stack(block["x"].to_numpy())
+    kth = np.sqrt(np.partition(_squared_distances(x, x), k, axis=1)[:, k]) if len(x) > k else np.full(len(x), np.inf)
+    return block.assign(radius=kth * (1 + 1e-9) + 1e-9 * (1 + block["p"].abs()))
+
+
+def _nearest_in(points: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFrame:
+    """(fold, userId, d2, y_user): the k nearest churners among `others` for each churner of `points`."""
+    found = []
+    if len(points) and len(others):
+        d2 = _squared_distances(np.stack(points["x"].to_numpy()), np.stack(others["x"].to_numpy()))
+        names = others["members"].to_numpy()
+        # One more than k, since a point may be among the others itself.
+        limits = np.partition(d2, k, axis=1)[:, k] if len(others) > k else np.full(len(d2), np.inf)
+        for fold, members, row, limit in zip(points["fold"], points["members"], d2, limits):
+            near = sorted((row[i], name) for i in np.flatnonzero(row <= limit) for name in names[i])
+            for user in members:
+                found += [(fold, user, d, name) for d, name in near[:k + 1] if name != user][:k]
+    return pd.DataFrame(found, columns=["fold", "userId", "d2", "y_user"])
+
+
 def nearest_churners(churners: DataFrame, k: int) -> DataFrame:
     """(fold, userId, neighbours): the k nearest other churners of each churner, exact, ties by userId.
 
     `churners` holds (fold, userId, x array<double>). Equal churners are one
     point: where there are more than k of them, they are each other's neighbours,
-    and elsewhere they are searched once. Points are compared within a band of
-    their projection on the fold's main direction, whose width bounds the
-    distance of the k-th neighbour.
+    and elsewhere they are searched once. Points are cut into blocks along the
+    fold's main direction. The k-th neighbour within a point's own block bounds
+    how far along that direction its neighbours can lie, and only blocks within
+    that reach are compared with it, two at a time.
     """
     if k <= 0:
         return churners.select("fold", "userId", F.array().cast("array<string>").alias("neighbours"))
@@ -103,32 +133,19 @@ def nearest_churners(churners: DataFrame, k: int) -> DataFrame:
                                           for x in (F.lit(f), F.array(*[F.lit(float(v)) for v in d]))]),
                            F.col("fold"))
     proj = points.withColumn("p", F.aggregate(F.zip_with("x", dir_col, lambda a, b: a * b), F.lit(0.0),
-                                              lambda acc, v: acc + v)).withColumn("point", F.col("members")[0])
-    # Projection bins of about eight points each, per fold.
-    spread = proj.groupBy("fold").agg((F.max("p") - F.min("p")).alias("span"), F.count("*").alias("n"))
-    width = F.greatest(F.col("span") / F.greatest(F.col("n"), F.lit(1)) * F.lit(8.0), F.lit(1e-9))
-    binned = (proj.join(F.broadcast(spread), "fold").withColumn("w", width)
-              .withColumn("bin", F.floor(F.col("p") / F.col("w"))))
-    sparse = binned.filter(F.col("total") <= k)
-    # First guess of each point's k-th neighbour distance: exact distances to the
-    # points of its own and the two adjacent bins; with fewer than k of them the
-    # guess is the fold's whole projection span, which bounds every pair.
-    near = binned.select("fold", F.col("bin").alias("nb"), F.col("point").alias("n_point"), F.col("x").alias("n_x"))
-    guesses = (sparse.select("fold", "point", "x",
-                             F.explode(F.array(F.col("bin") - 1, F.col("bin"), F.col("bin") + 1)).alias("nb"))
-               .join(near, ["fold", "nb"]).filter(F.col("n_point") != F.col("point"))
-               .withColumn("d2", _squared_distance("x", "n_x"))
-               .groupBy("fold", "point").agg(F.array_sort(F.collect_list("d2")).alias("d2s")))
-    guess = F.when(F.size("d2s") >= k, F.sqrt(F.element_at("d2s", k)) * F.lit(1.0 + 1e-9) + F.lit(1e-12))
-    # Band join on the projection: |p(x) - p(y)| <= radius(x) holds for every true neighbour.
-    left = (sparse.join(guesses, ["fold", "point"], "left")
-            .withColumn("radius", F.coalesce(guess, F.col("span") + F.lit(1e-9)))
-            .withColumn("bin", F.explode(F.sequence(F.floor((F.col("p") - F.col("radius")) / F.col("w")),
-                                                    F.floor((F.col("p") + F.col("radius")) / F.col("w"))))))
-    right = binned.select("fold", "bin", F.col("members").alias("y_members"), F.col("x").alias("y_x"), F.col("p").alias("y_p"))
-    cands = (left.join(right, ["fold", "bin"]).filter(F.abs(F.col("y_p") - F.col("p")) <= F.col("radius"))
-             .select("fold", "y_members", _squared_distance("x", "y_x").alias("d2"), F.explode("members").alias("userId"))
-             .select("fold", "userId", "d2", F.explode("y_members").alias("y_user")).filter("y_user <> userId"))
+                                              lambda acc, v: acc + v))
+    blocks = materialize(proj.repartitionByRange(-(-points.count() // BLOCK_POINTS) or 1, "fold", "p", F.col("members")[0])
+                         .withColumn("block", F.spark_partition_id()))
+    reaching = materialize(blocks.groupBy("fold", "block").applyInPandas(
+        lambda block: _reach(block, k), blocks.schema.simpleString()[7:-1] + ", radius double").filter(F.col("total") <= k))
+    ends = blocks.groupBy("fold", F.col("block").alias("other")).agg(F.min("p").alias("low"), F.max("p").alias("high"))
+    left = reaching.join(F.broadcast(ends), "fold").filter("p - radius <= high AND p + radius >= low").select(
+        "fold", "block", "other", "x", "members")
+    right = blocks.select("fold", F.col("block").alias("other"), "x", "members").join(
+        left.select("fold", "block", "other").distinct(), ["fold", "other"]).toDF("fold", "other", "x", "members", "block")
+    pair = ("fold", "block", "other")
+    cands = left.groupBy(*pair).cogroup(right.groupBy(*pair)).applyInPandas(
+        lambda points, others: _nearest_in(points, others, k), "fold int, userId string, d2 double, y_user string")
     best = Window.partitionBy("fold", "userId").orderBy("d2", "y_user")
     top = cands.withColumn("k", F.row_number().over(best)).filter(F.col("k") <= k)
     return crowded.unionByName(top.groupBy("fold", "userId").agg(
@@ -145,31 +162,32 @@ def smote(train: DataFrame, seed: int = 42, k_max: int = 5) -> DataFrame:
                              F.col("x").alias("features"))
     sizes = {r.fold: (r.n0, r.n1) for r in train.groupBy("fold").agg(
         F.count_if(F.col("churn") != 1).alias("n0"), F.count_if(F.col("churn") == 1).alias("n1")).collect()}
-    out = originals
+    parts = []
     for fold, (n0, n1) in sizes.items():
         m = n0 - n1
         if m <= 0 or n1 == 0:
             continue
-        k = min(k_max, n1 - 1)
         churners = train.filter((F.col("fold") == fold) & (F.col("churn") == 1)).select("fold", "userId", "x")
         # Each churner seeds floor(m / n1) rows; the m mod n1 with the lowest seeded hash seed one more.
         scored = churners.select("userId", _unit(seed, F.col("userId")).alias("__h"))
         extra = lowest(scored, "__h", "userId", m % n1).select("userId", F.lit(1).alias("__plus"))
-        per = (churners.join(extra, "userId", "left")
-               .withColumn("copies", F.lit(m // n1) + F.coalesce(F.col("__plus"), F.lit(0))))
-        draws = per.filter(F.col("copies") > 0).select(
-            "fold", "userId", "x", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("j"))
-        if k == 0:
-            synth = draws.select("fold", F.col("x").alias("features"))
-        else:
-            nn = nearest_churners(churners, k)
-            xs = churners.select(F.col("userId").alias("y_user"), F.col("x").alias("y"))
-            pick = (draws.join(nn, ["fold", "userId"])
-                    .withColumn("y_user", F.element_at(
-                        "neighbours", (F.floor(_unit(seed + 1, "userId", "j") * F.size("neighbours")) + 1).cast("int")))
-                    .join(xs, "y_user")
-                    .withColumn("u", _unit(seed + 2, "userId", "j")))
-            synth = pick.select("fold", F.zip_with("x", "y", lambda a, b: a + F.col("u") * (b - a)).alias("features"))
-        out = out.unionByName(synth.select("fold", F.lit(None).cast("string").alias("userId"),
-                                           F.lit(True).alias("synthetic"), F.lit(1).alias("churn"), "features"))
-    return out
+        parts.append(churners.join(extra, "userId", "left")
+                     .withColumn("copies", F.lit(m // n1) + F.coalesce(F.col("__plus"), F.lit(0))).drop("__plus"))
+    if not parts:
+        return originals
+    churners = materialize(reduce(DataFrame.unionByName, parts))
+    draws = churners.filter(F.col("copies") > 0).select(
+        "fold", "userId", "x", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("j"))
+    # A fold's only churner has no neighbour and is copied as it is.
+    several = F.col("fold").isin([fold for fold, (_, n1) in sizes.items() if n1 > 1])
+    found = nearest_churners(churners.filter(several).select("fold", "userId", "x"), k_max)
+    xs = churners.select("fold", F.col("userId").alias("y_user"), F.col("x").alias("y"))
+    pick = (draws.filter(several).join(found, ["fold", "userId"])
+            .withColumn("y_user", F.element_at(
+                "neighbours", (F.floor(_unit(seed + 1, "userId", "j") * F.size("neighbours")) + 1).cast("int")))
+            .join(xs, ["fold", "y_user"])
+            .withColumn("u", _unit(seed + 2, "userId", "j")))
+    synth = pick.select("fold", F.zip_with("x", "y", lambda a, b: a + F.col("u") * (b - a)).alias("features")).unionByName(
+        draws.filter(~several).select("fold", F.col("x").alias("features")))
+    return originals.unionByName(synth.select("fold", F.lit(None).cast("string").alias("userId"),
+                                              F.lit(True).alias("synthetic"), F.lit(1).alias("churn"), "features"))

@@ -197,3 +197,26 @@ def test_most_churners_at_one_place(spark):
         distance = ((points - point) ** 2).sum(axis=1)
         brute = sorted((d, v) for d, (_, v, _) in zip(distance.tolist(), rows) if v != user)[:5]
         assert got[user] == [v for _, v in brute]
+
+
+def test_neighbours_lie_in_other_blocks(spark, monkeypatch):
+    # Made-up points of two folds: most lie at one place of the main direction, a few far away.
+    monkeypatch.setattr(sampling, "BLOCK_POINTS", 16)
+    rng = np.random.default_rng(13)
+    rows = [(1 + i % 2, f"c{i:03d}", [float(rng.choice([0.0, 0.0, 900.0, 5000.0])), *rng.integers(0, 9, size=3).astype(float).tolist()])
+            for i in range(240)]
+    churners = spark.createDataFrame(rows, "fold int, userId string, x array<double>")
+    got = {r.userId: r.neighbours for r in sampling.nearest_churners(churners, 5).collect()}
+    for fold, user, x in rows:
+        brute = sorted((sum((a - b) ** 2 for a, b in zip(x, y)), v) for f, v, y in rows if f == fold and v != user)[:5]
+        assert got[user] == [v for _, v in brute]
+
+
+def test_a_folds_only_churner_is_copied(spark):
+    # Made-up rows: fold 1 has one churner, fold 2 has two.
+    rows = [(f, f"u{i}", int(i < f), [float(i), float(f)]) for f in (1, 2) for i in range(6)]
+    out = sampling.smote(spark.createDataFrame(rows, "fold int, userId string, churn int, x array<double>")).collect()
+    made = [(r.fold, r.features) for r in out if r.synthetic]
+    assert [x for f, x in made if f == 1] == [[0.0, 1.0]] * 4
+    between = [x for f, x in made if f == 2]
+    assert len(between) == 2 and all(0.0 <= a <= 1.0 and b == 2.0 for a, b in between)
