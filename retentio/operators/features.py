@@ -131,8 +131,7 @@ def _hour_values(p: WindowPartials) -> DataFrame:
 def _plays(p: WindowPartials, *by: str) -> DataFrame:
     """Plays per cutoff, user and the given columns, none of them null."""
     played = p.rows.filter(F.col("page") == F.lit(PAGE_SONG)).dropna(subset=list(by))
-    counts = played.groupBy("userId", "interval", *by).agg(F.count("*").alias("plays"))
-    return p.per_cutoff(counts).groupBy(*KEYS, *by).agg(F.sum("plays").alias("plays"))
+    return p.counts_per_cutoff(played, "plays", "userId", *by)
 
 
 def _artist_values(p: WindowPartials) -> DataFrame:

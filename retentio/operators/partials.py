@@ -75,6 +75,18 @@ class WindowPartials:
         containing = cutoffs_containing(F.col("interval"), self.schedule.cutoffs, self.schedule.window_ms, 0)
         return partial.select(F.explode(containing).alias("cutoff"), *[c for c in partial.columns if c != "interval"])
 
+    def counts_per_cutoff(self, rows: DataFrame, name: str, *by: str) -> DataFrame:
+        """Rows in the window of each cutoff per value of `by`, where there are any.
+
+        All windows are counted side by side, so a value that lies in several is moved once.
+        """
+        interval, window = F.col("interval"), self.schedule.window_ms
+        counts = rows.groupBy(*by).agg(*[F.count_if((interval >= F.lit(c - window)) & (interval < F.lit(c))).alias(f"__{c}")
+                                         for c in self.schedule.cutoffs])
+        found = F.explode(F.array(*[F.struct(F.lit(c).cast("bigint").alias("cutoff"), F.col(f"__{c}").alias(name))
+                                    for c in self.schedule.cutoffs])).alias("__found")
+        return counts.select(found, *by).filter(F.col(f"__found.{name}") > 0).select("__found.cutoff", *by, f"__found.{name}")
+
     @cached_property
     def hours(self) -> DataFrame:
         """Counts and times per user, interval, session and hour since 1970; fixed-width buffers only."""

@@ -3,6 +3,8 @@ import os
 
 import pytest
 
+from retentio.config import LOG_COLUMNS, LOG_DDL, ExplicitSchedule
+from retentio.operators.partials import WindowPartials
 from retentio.plans import features as fplans
 from retentio.plans import windows as wplans
 from tests.conftest import data_root
@@ -145,3 +147,16 @@ def test_own_feature_group_and_a_hot_user(spark):
 def test_window_queries_read_only_their_days(spark, sf_small):
     plan = wplans.active_users(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan and "ReadSchema: struct<ts:bigint,userId:string,page:string>" in plan
+
+
+def test_counts_per_cutoff_move_each_value_once(spark):
+    # Made-up plays: one artist in both windows, one in the earlier window only.
+    day = 86_400_000
+    schedule = ExplicitSchedule((10 * day, 12 * day), window_ms=4 * day)
+    blank = {c: None for c, _ in LOG_COLUMNS}
+    rows = [blank | {"seq": i, "ts": d * day, "userId": "u", "page": "NextSong", "artist": a}
+            for i, (d, a) in enumerate([(6, "A"), (9, "A"), (9, "A"), (11, "A"), (7, "B"), (12, "B")])]
+    partials = WindowPartials(spark.createDataFrame([tuple(r.values()) for r in rows], LOG_DDL), schedule)
+    counts = partials.counts_per_cutoff(partials.rows, "plays", "userId", "artist")
+    assert {(r.cutoff // day, r.artist): r.plays for r in counts.collect()} == {(10, "A"): 3, (12, "A"): 3, (10, "B"): 1}
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
