@@ -37,18 +37,21 @@ def fold_summary(pairs: DataFrame, split: DataFrame, cutoffs) -> DataFrame:
 
     `pairs` holds one row per labelled (cutoff, userId) with its churn.
     """
-    spark = pairs.sparkSession
-    j = pairs.join(split, "userId")
+    return side_summary(pairs.join(split, "userId"), cutoffs)
+
+
+def side_summary(pairs: DataFrame, cutoffs) -> DataFrame:
+    """`fold_summary` of pairs that have their side in `split` already."""
     train, test = F.col("split") == "train", F.col("split") == "test"
     churn = F.col("churn") == 1
-    counts = j.groupBy("cutoff").agg(
+    counts = pairs.groupBy("cutoff").agg(
         F.count_if(train).alias("train_size"), F.count_if(test).alias("test_size"),
         F.count_if(train & churn).alias("train_churners"), F.count_if(test & churn).alias("test_churners"))
 
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
-    return (schedule_frame(spark, cutoffs).join(F.broadcast(counts), "cutoff", "left")
+    return (schedule_frame(pairs.sparkSession, cutoffs).join(F.broadcast(counts), "cutoff", "left")
             .select("fold", "cutoff", z("train_size").alias("train_size"), z("test_size").alias("test_size"),
                     z("train_churners").alias("train_churners"), z("test_churners").alias("test_churners"))
             .withColumn("train_churn_rate", F.coalesce(F.try_divide(F.col("train_churners").cast("double"),

@@ -39,7 +39,8 @@ class ModelRun:
         self.design = materialize(design.select(
             "fold", "cutoff", "userId", "split", F.col("churn").cast("int"), F.col("churn").cast("double").alias("label"),
             "features").hint("rebalance"))
-        self.folds = training.fold_summary(self.data.pairs(), self.data.split, config.schedule.cutoffs).collect()
+        # The design matrix holds every labelled pair with its side, so the folds are counted there and not in the log.
+        self.folds = training.side_summary(self.design, config.schedule.cutoffs).collect()
 
     def usable(self) -> list[int]:
         return [r.fold for r in self.folds if r.usable]

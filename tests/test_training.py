@@ -28,3 +28,13 @@ def test_split_size_rule(spark):
     users = spark.createDataFrame([(str(i),) for i in range(90)], "userId string")
     sides = {r.split: r.n for r in user_split(users).groupBy("split").count().withColumnRenamed("count", "n").collect()}
     assert sides == {"train": 62, "test": 28}
+
+
+def test_sides_are_counted_without_the_log(spark):
+    from retentio.operators.training import fold_summary, side_summary
+    pairs = spark.createDataFrame([(c, str(i), int(i % 5 == 0)) for c in (10, 20) for i in range(c)],
+                                  "cutoff bigint, userId string, churn int")
+    split = spark.createDataFrame([(str(i), "test" if i % 3 == 0 else "train") for i in range(20)], "userId string, split string")
+    found = side_summary(pairs.join(split, "userId"), (10, 20, 30)).orderBy("fold").collect()
+    assert found == fold_summary(pairs, split, (10, 20, 30)).orderBy("fold").collect()
+    assert [(r.train_size, r.test_size, r.train_churners, r.usable) for r in found] == [(6, 4, 1, True), (13, 7, 2, True), (0, 0, 0, False)]
