@@ -25,19 +25,22 @@ _AS_TEXT = ", ".join(f"`{name}` string" for name, _ in LOG_COLUMNS)
 
 
 def _trimmed() -> Column:
-    return F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
+    return F.btrim(F.col("line"), F.lit(" \t\n\x0b\f\r"))
 
 
 def classify(lines: DataFrame) -> DataFrame:
     """Lines with `reason` (null for good lines) and the trimmed text `__text`."""
-    text = _trimmed()
-    digest = F.md5(text.cast("binary"))
-    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT)
-    one_value = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == digest)
-    reason = (F.when(F.col("line").isNull() | (text == ""), F.lit("empty"))
-              .when(~F.coalesce(one_value, F.lit(False)), F.lit("unparsable"))
-              .when(~text.startswith("{"), F.lit("not_object")))
-    return lines.withColumn("__text", text).withColumn("reason", reason)
+    def verdict(text: Column) -> Column:
+        digest = F.md5(text.cast("binary"))
+        parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT)
+        # What follows the first value is the digest and nothing else.
+        one_value = F.slice(parts, 2, 2) == F.array(digest)
+        return (F.when(text.isNull() | (text == ""), F.lit("empty"))
+                .when(~F.coalesce(one_value, F.lit(False)), F.lit("unparsable"))
+                .when(~text.startswith("{"), F.lit("not_object")))
+
+    # As the only element of an array the text is trimmed once, however often the verdict uses it.
+    return lines.withColumn("__text", _trimmed()).withColumn("reason", F.transform(F.array(_trimmed()), verdict)[0])
 
 
 def quarantined(lines: DataFrame) -> DataFrame:

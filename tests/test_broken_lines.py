@@ -27,3 +27,9 @@ def test_profile_keeps_numbers_and_the_last_of_repeated_keys(spark):
     assert rows["song"].first_values == ['a "3" b', "no 2.50"]
     assert rows["seq"].first_values == ["1", "7"]
     assert {r.records for r in rows.values()} == {4}
+
+
+def test_a_line_is_judged_by_one_parse(spark):
+    plan = jsonl.quarantined(_lines(spark).repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and all(line.count("from_json") <= 1 for line in filters)
