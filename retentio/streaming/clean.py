@@ -50,7 +50,8 @@ def clean_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir:
     raw_dir, cancel_dir, index_dir = f"{state_dir}/raw", f"{state_dir}/cancel", f"{state_dir}/user_buckets"
     tagged = batch.select(*LOG_COLUMN_NAMES).withColumn("sbucket", session_bucket(buckets)) \
         .withColumn("batch_id", F.lit(int(batch_id))).persist()
-    replace_partitions(tagged, raw_dir, ["sbucket", "batch_id"])
+    # A bucket's rows are brought together before a write; else every task would add a file to every bucket.
+    replace_partitions(tagged.hint("rebalance", "sbucket"), raw_dir, ["sbucket", "batch_id"])
     index = tagged.select(user_key(F.col("userId")).alias("userId"), "sbucket", "batch_id") \
         .filter(F.col("userId") != "").distinct()
     replace_partitions(index, index_dir, ["batch_id"])
@@ -88,7 +89,7 @@ def clean_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir:
     # dropped out is still replaced (by a partition holding no log row).
     marks = touched.select(*[F.lit(None).cast(t).alias(c) for c, t in _LOG_TYPES], "sbucket",
                            F.lit(True).alias("placeholder"))
-    replace_partitions(clean.unionByName(marks), output_dir, ["sbucket"])
+    replace_partitions(clean.unionByName(marks).hint("rebalance", "sbucket"), output_dir, ["sbucket"])
     tagged.unpersist()
     merged.unpersist()
 

@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from retentio.config import LOG_COLUMNS
 from retentio.operators import cleaning
 from retentio.sources import jsonl
 from retentio.streaming import clean as clean_stream
@@ -40,6 +41,19 @@ def test_clean_stream_equals_batch(spark, sf_small, scratch_dir):
     assert _rows(clean_stream.read_clean(spark, paths["out"])) == _rows(cleaning.clean_log(log))
 
 
+def test_clean_stream_writes_few_files_a_bucket(spark, scratch_dir):
+    rows = spark.range(0, 4000, 1, 16).select(
+        F.col("id").alias("seq"), (F.col("id") + 1).alias("ts"), F.lit("7").alias("userId"), (F.col("id") % 100).alias("sessionId"),
+        F.lit("Logged In").alias("auth"), F.col("id").alias("itemInSession"))
+    batch = rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c) for c, t in LOG_COLUMNS])
+    state, out = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "out")
+    clean_stream.clean_batch(spark, batch, 0, state, out, buckets=8)
+    assert clean_stream.read_clean(spark, out).count() == 4000
+    for folder in (os.path.join(state, "raw"), out):
+        files = [f for _, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+        assert len(files) <= 16, folder
+
+
 def test_daily_stream_counts_each_seq_once(spark, sf_small, scratch_dir):
     log = spark.read.parquet(os.path.join(sf_small, "listen_log.parquet"))
     paths = {k: os.path.join(scratch_dir, k) for k in ("landing", "state", "out", "ckpt")}
