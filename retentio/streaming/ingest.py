@@ -29,6 +29,8 @@ def start_line_ingest(spark: SparkSession, source_dir: str, typed_dir: str, quar
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tag = F.lit(int(batch_id)).alias("batch_id")
+        # A large file may be read by one task only; its lines are parsed by all.
+        batch = batch.repartition(spark.sparkContext.defaultParallelism, "line_id")
         replace_partitions(jsonl.parse(batch).select("*", tag), typed_dir, ["batch_id"])
         replace_partitions(jsonl.quarantined(batch).select("*", tag), quarantine_dir, ["batch_id"])
 
